@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Characters Python's str.strip() treats as white space, as a Java regex class.
 _WS = "[\\s\\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000\\u001c-\\u001f\\u0085]"
@@ -23,7 +24,7 @@ def collapse_ws(c: Column) -> Column:
     return trim_ws(F.regexp_replace(c, f"{_WS}+", " "))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC normalization, batched through Arrow (Spark has no built-in)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)

@@ -74,13 +74,15 @@ def upsert(
     combine: Mapping[str, Callable[[str], Column]] | None = None,
     batch_id: int | None = None,
     partition_by: Sequence[str] = (),
+    replace: bool = False,
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``path`` and return the new version.
 
     Per key the row lowest in ``order()`` wins among the stored row and the
     batch's rows; columns in ``combine`` are instead aggregated over all of
     them (for example a running count).  With ``batch_id``, a batch not newer
-    than the last merged one is skipped.
+    than the last merged one is skipped.  With ``replace``, ``batch`` becomes
+    the new version as it is (the caller merged it already).
     """
     done = _committed(spark, path)
     current = spark.read.parquet(f"{path}/{done[-1][2]}") if done else None
@@ -91,7 +93,10 @@ def upsert(
     combine = dict(combine or {})
     values = [c for c in cols if c not in keys and c not in combine]
     extra = [fn(c).alias(c) for c, fn in combine.items()]
-    merged = first_per_key(merged_input, keys, values, order=list(order()), extra_aggs=extra).select(*cols)
+    if replace:
+        merged = batch.select(*cols)
+    else:
+        merged = first_per_key(merged_input, keys, values, order=list(order()), extra_aggs=extra).select(*cols)
     version = (done[-1][0] if done else 0) + 1
     bid = batch_id if batch_id is not None else (done[-1][1] + 1 if done else 0)
     target = f"{path}/v={version:06d}_b={bid}"
