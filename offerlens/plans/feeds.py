@@ -188,3 +188,38 @@ def dedupe_offer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         per_crawl, ["store", "line"], ["path", "line_no"],
         extra_aggs=[F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("n_crawls")],
     ).select("store", "line", "n", "n_crawls", F.col("path").alias("first_path"), F.col("line_no").alias("first_line_no"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over the tables (as views named after them) for some jobs above.
+
+# Line status by the rules of offerlens.functions.lines, as a CASE expression.
+LINE_STATUS_SQL = r"""CASE
+  WHEN regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '[ \r]+$', '') = 'ID+TITLE+AUTHOR+URL+PRICE' THEN 'header'
+  WHEN regexp_full_match(line, '[ \r]*') THEN 'blank'
+  WHEN len(string_split(line, '+')) <> 5 THEN 'bad_field_count'
+  WHEN NOT regexp_full_match(regexp_replace(string_split(line, '+')[5], '^[ \r]+|[ \r]+$', '', 'g'), '-?[0-9]+')
+       OR TRY_CAST(regexp_replace(string_split(line, '+')[5], '^[ \r]+|[ \r]+$', '', 'g') AS BIGINT) IS NULL
+    THEN 'bad_price'
+  ELSE 'ok' END"""
+
+DEDUPE_OFFER_LINES_SQL = """SELECT store, line, count(*) AS n, count(DISTINCT crawl_date) AS n_crawls,
+       arg_min(path, path || chr(1) || lpad(CAST(line_no AS VARCHAR), 20, '0')) AS first_path,
+       arg_min(line_no, path || chr(1) || lpad(CAST(line_no AS VARCHAR), 20, '0')) AS first_line_no
+FROM offer_lines GROUP BY store, line"""
+
+FEED_QUALITY_REPORT_SQL = "SELECT store, crawl_date, " + LINE_STATUS_SQL + """ AS status,
+  count(*) AS n_lines, count(DISTINCT path) AS n_files
+FROM offer_lines GROUP BY ALL"""
+
+CRAWL_FILE_MANIFEST_SQL = """SELECT path, min(store) AS store, min(crawl_date) AS crawl_date,
+  min(written_at) AS written_at, count(*) AS n_lines, max(line_no) AS max_line_no,
+  coalesce(bool_or(line_no = 0 AND """ + LINE_STATUS_SQL + """ = 'header'), false) AS has_header,
+  count(*) FILTER (WHERE """ + LINE_STATUS_SQL + """ = 'ok') AS n_ok
+FROM offer_lines GROUP BY path"""
+
+LATE_FEED_FILES_SQL = """SELECT path, min(store) AS store, min(crawl_date) AS crawl_date,
+  min(written_at) AS written_at, count(*) AS n_lines,
+  (epoch_us(min(written_at)) - epoch_us(CAST(min(crawl_date) AS TIMESTAMP))) / 3600000000.0 AS lag_hours
+FROM offer_lines GROUP BY path
+HAVING epoch_us(min(written_at)) - epoch_us(CAST(min(crawl_date) AS TIMESTAMP)) > 7 * 86400000000"""

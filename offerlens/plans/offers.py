@@ -389,3 +389,113 @@ def approx_price_quantiles_per_store(spark: SparkSession, data_dir: str, accurac
     return offers(spark, data_dir).groupBy("store").agg(F.count(F.lit(1)).alias("n_lines"), q.alias("_q")).select(
         "store", "n_lines", F.col("_q")[0].alias("p50_cents"), F.col("_q")[1].alias("p90_cents"), F.col("_q")[2].alias("p99_cents")
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over the tables (as views named after them) that states what
+# some jobs above return; the tests compare each job with its statement.
+
+# Parsed ok offers: not the header, five '+' fields, an integer price.
+OK_OFFERS_SQL = r"""ok_offers AS (
+  SELECT store, path, line_no, crawl_date, written_at,
+         p[1] AS item_id, p[2] AS title, p[3] AS author, p[4] AS url,
+         TRY_CAST(regexp_replace(p[5], '^[ \r]+|[ \r]+$', '', 'g') AS BIGINT) AS price_cents
+  FROM (SELECT *, string_split(line, '+') AS p FROM offer_lines)
+  WHERE regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '[ \r]+$', '') <> 'ID+TITLE+AUTHOR+URL+PRICE'
+    AND len(p) = 5
+    AND regexp_full_match(regexp_replace(p[5], '^[ \r]+|[ \r]+$', '', 'g'), '-?[0-9]+')
+    AND TRY_CAST(regexp_replace(p[5], '^[ \r]+|[ \r]+$', '', 'g') AS BIGINT) IS NOT NULL)"""
+
+# Each store's first offer per item, lined up per amazon item.
+_LINE_UP_SQL = """,
+firsts AS (
+  SELECT * FROM {source}
+  QUALIFY row_number() OVER (PARTITION BY store, item_id ORDER BY path, line_no) = 1)
+SELECT a.item_id, a.title, a.author,
+       a.price_cents AS amazon_price_cents, a.url AS amazon_url,
+       w.price_cents AS walmart_price_cents, w.url AS walmart_url,
+       e.price_cents AS ebay_price_cents, e.url AS ebay_url
+FROM firsts a
+LEFT JOIN firsts w ON w.item_id = a.item_id AND w.store = 'walmart'
+LEFT JOIN firsts e ON e.item_id = a.item_id AND e.store = 'ebay'
+WHERE a.store = 'amazon'"""
+
+PRICE_COMPARISON_SQL = "WITH " + OK_OFFERS_SQL + """,
+matching AS (
+  SELECT * FROM ok_offers
+  WHERE contains(concat_ws('+', item_id, title, author, url, CAST(price_cents AS VARCHAR)), 'Decorated'))""" \
+    + _LINE_UP_SQL.format(source="matching")
+
+SEARCH_OFFERS_SQL = "WITH " + OK_OFFERS_SQL + """
+SELECT store, path, line_no, item_id, title, author, url, price_cents FROM ok_offers
+WHERE contains(concat_ws('+', item_id, title, author, url, CAST(price_cents AS VARCHAR)), 'Decorated')"""
+
+COMPARE_STORES_SQL = "WITH " + OK_OFFERS_SQL + _LINE_UP_SQL.format(source="ok_offers")
+
+JOIN_STORES_SQL = "SELECT * FROM (" + COMPARE_STORES_SQL + ") WHERE walmart_url IS NOT NULL AND ebay_url IS NOT NULL"
+
+FIRST_OFFER_PER_ITEM_SQL = "WITH " + OK_OFFERS_SQL + """
+SELECT store, item_id, title, author, url, price_cents, path, line_no,
+       count(*) OVER (PARTITION BY store, item_id) AS n_offers,
+       price_cents <= min(price_cents) OVER (PARTITION BY store, item_id) AS first_is_cheapest
+FROM ok_offers
+QUALIFY row_number() OVER (PARTITION BY store, item_id ORDER BY path, line_no) = 1"""
+
+REQUIRE_ANCHOR_STORE_SQL = "WITH " + OK_OFFERS_SQL + """
+SELECT store, path, line_no, item_id, price_cents FROM ok_offers
+WHERE item_id IN (SELECT item_id FROM ok_offers WHERE store = 'amazon')"""
+
+PRICE_IN_DOLLARS_SQL = "WITH " + OK_OFFERS_SQL + """
+SELECT path, line_no, store, item_id, price_cents, price_cents / 100.0 AS price,
+       '$' || CASE WHEN price_cents < 0 THEN '-' ELSE '' END || CAST(abs(price_cents) // 100 AS VARCHAR) || '.'
+           || lpad(CAST(abs(price_cents) % 100 AS VARCHAR), 2, '0') AS price_text
+FROM ok_offers"""
+
+PRICE_HISTORY_SQL = "WITH " + OK_OFFERS_SQL + """
+SELECT store, item_id, crawl_date,
+       arg_min(price_cents, path || chr(1) || lpad(CAST(line_no AS VARCHAR), 20, '0')) AS first_price_cents,
+       min(price_cents) AS min_price_cents, max(price_cents) AS max_price_cents, count(*) AS n_lines
+FROM ok_offers GROUP BY store, item_id, crawl_date"""
+
+PRICE_CHANGES_BETWEEN_CRAWLS_SQL = "WITH h AS (" + PRICE_HISTORY_SQL + """),
+l AS (SELECT *, lag(crawl_date) OVER (PARTITION BY store, item_id ORDER BY crawl_date) AS prev_crawl_date,
+             lag(first_price_cents) OVER (PARTITION BY store, item_id ORDER BY crawl_date) AS old_price_cents
+      FROM h)
+SELECT store, item_id, prev_crawl_date, crawl_date, old_price_cents, first_price_cents AS new_price_cents,
+       first_price_cents - old_price_cents AS change_cents
+FROM l WHERE prev_crawl_date IS NOT NULL AND old_price_cents <> first_price_cents"""
+
+CHEAPEST_STORE_PER_ITEM_SQL = "WITH c AS (" + COMPARE_STORES_SQL + """),
+best AS (
+  SELECT item_id, amazon_price_cents,
+         CASE WHEN (walmart_price_cents IS NULL OR amazon_price_cents <= walmart_price_cents)
+                   AND (ebay_price_cents IS NULL OR amazon_price_cents <= ebay_price_cents) THEN 'amazon'
+              WHEN walmart_price_cents IS NOT NULL
+                   AND (ebay_price_cents IS NULL OR walmart_price_cents <= ebay_price_cents) THEN 'walmart'
+              ELSE 'ebay' END AS best_store,
+         walmart_price_cents, ebay_price_cents
+  FROM c)
+SELECT item_id, best_store,
+       CASE best_store WHEN 'amazon' THEN amazon_price_cents WHEN 'walmart' THEN walmart_price_cents
+                       ELSE ebay_price_cents END AS best_price_cents,
+       amazon_price_cents,
+       amazon_price_cents - CASE best_store WHEN 'amazon' THEN amazon_price_cents
+                                            WHEN 'walmart' THEN walmart_price_cents
+                                            ELSE ebay_price_cents END AS saving_cents
+FROM best"""
+
+PRICE_SPREAD_PER_ITEM_SQL = "WITH " + OK_OFFERS_SQL + """,
+f AS (SELECT * FROM ok_offers QUALIFY row_number() OVER (PARTITION BY store, item_id ORDER BY path, line_no) = 1)
+SELECT item_id, CAST(count(*) AS INTEGER) AS n_stores, min(price_cents) AS min_price_cents,
+       max(price_cents) AS max_price_cents, max(price_cents) - min(price_cents) AS spread_cents
+FROM f GROUP BY item_id"""
+
+STORE_COVERAGE_GAPS_SQL = "WITH " + OK_OFFERS_SQL + """,
+items AS (SELECT DISTINCT crawl_date, store, item_id FROM ok_offers),
+base AS (SELECT crawl_date, item_id FROM items WHERE store = 'amazon'),
+s AS (SELECT * FROM (VALUES ('walmart'), ('ebay')) v(store))
+SELECT b.crawl_date, s.store, count(*) AS n_base,
+       count(*) FILTER (WHERE i.item_id IS NULL) AS n_missing
+FROM base b CROSS JOIN s
+LEFT JOIN items i ON i.crawl_date = b.crawl_date AND i.item_id = b.item_id AND i.store = s.store
+GROUP BY b.crawl_date, s.store"""
