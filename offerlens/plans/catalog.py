@@ -14,6 +14,7 @@ from offerlens.operators.catalog import (
 )
 from offerlens.operators.feeds import STORES, ok_offers
 from offerlens.operators.ordering import global_index
+from offerlens.plans.offers import OK_OFFERS_SQL
 from offerlens.session import materialize, run_folder
 from offerlens.sources.stored import upsert
 from offerlens.sources.tables import read_table
@@ -335,3 +336,77 @@ def similar_books(spark: SparkSession, data_dir: str, neighbours: int = 3, top:
     ranked = scored.select("*", F.row_number().over(w).cast("int").alias("rank")).where(F.col("rank") <= top)
     titles = latest_books(_t(spark, data_dir, "books")).select(F.col("asin").alias("similar_asin"), F.col("title").alias("similar_title"))
     return ranked.join(titles, "similar_asin", "left").select("asin", "rank", "similar_asin", "similar_title", "score")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over the tables (as views named after them) for some jobs above.
+
+# Each asin's latest lookup.
+LATEST_BOOKS_SQL = """latest AS (
+  SELECT * FROM books QUALIFY row_number() OVER (PARTITION BY asin ORDER BY fetched_at DESC) = 1)"""
+
+# Visits of the nodes two edges below root 1000.
+VISITS_SQL = """visits AS (
+  SELECT c2.node_id, c2.name, c2.parent_id, CAST(c1.pos AS INTEGER) AS pos1, CAST(c2.pos AS INTEGER) AS pos2
+  FROM categories c1 JOIN categories c2 ON c2.parent_id = c1.node_id WHERE c1.parent_id = 1000)"""
+
+# Lowest price of a new copy per asin.
+LOWEST_NEW_SQL = """SELECT asin, min(price_cents) AS price_cents, count(*) AS n_new FROM offer_summaries
+  WHERE lower(trim(item_condition)) = 'new' AND price_cents IS NOT NULL GROUP BY asin"""
+
+EXPAND_CATEGORIES_SQL = "WITH " + VISITS_SQL + " SELECT node_id, name, parent_id, pos1, pos2 FROM visits"
+
+LOWEST_NEW_PRICE_SQL = LOWEST_NEW_SQL
+
+BOOKS_BY_CATEGORY_SQL = "WITH " + VISITS_SQL + ", " + LATEST_BOOKS_SQL + """
+SELECT v.node_id, v.pos1, v.pos2, cb.pos, cb.asin, l.title, l.author, l.detail_url
+FROM visits v JOIN category_books cb ON cb.node_id = v.node_id JOIN latest l ON l.asin = cb.asin"""
+
+ATTACH_PRICES_SQL = "WITH b AS (" + BOOKS_BY_CATEGORY_SQL + "), p AS (" + LOWEST_NEW_SQL + """)
+SELECT b.*, p.price_cents FROM b LEFT JOIN p ON p.asin = b.asin"""
+
+KEEP_COMPLETE_BOOKS_SQL = "SELECT * FROM (" + ATTACH_PRICES_SQL + """)
+WHERE asin IS NOT NULL AND title IS NOT NULL AND author IS NOT NULL AND detail_url IS NOT NULL
+  AND price_cents IS NOT NULL"""
+
+LIMIT_ORDERED_BOOKS_SQL = "SELECT * FROM (" + KEEP_COMPLETE_BOOKS_SQL + ") ORDER BY pos1, pos2, pos LIMIT 5000"
+
+LIMIT_WHOLE_CATEGORIES_SQL = "WITH k AS (" + KEEP_COMPLETE_BOOKS_SQL + """),
+v AS (SELECT pos1, pos2, count(*) AS n FROM k GROUP BY pos1, pos2),
+c AS (SELECT pos1, pos2, coalesce(sum(n) OVER (ORDER BY pos1, pos2 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM v)
+SELECT k.* FROM k JOIN c USING (pos1, pos2) WHERE c.before < 5000"""
+
+LIST_CATEGORIES_SQL = "WITH " + VISITS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY pos1, pos2) AS INTEGER) AS rank, node_id, name,
+       name || ' (' || CAST(node_id AS VARCHAR) || ')' AS label
+FROM visits ORDER BY pos1, pos2 LIMIT 500"""
+
+CATEGORY_PRICE_SUMMARY_SQL = "WITH " + VISITS_SQL + ", p AS (" + LOWEST_NEW_SQL + """),
+b AS (SELECT DISTINCT node_id, asin FROM category_books WHERE node_id IN (SELECT node_id FROM visits))
+SELECT b.node_id, count(*) AS n_books, count(p.price_cents) AS n_priced, min(p.price_cents) AS min_price_cents,
+       max(p.price_cents) AS max_price_cents, avg(p.price_cents) AS mean_price_cents
+FROM b LEFT JOIN p ON p.asin = b.asin GROUP BY b.node_id"""
+
+CATEGORY_DESCENDANTS_SQL = """WITH RECURSIVE e AS (
+  SELECT DISTINCT parent_id AS a, node_id AS d FROM categories WHERE parent_id IS NOT NULL),
+r(a, d, distance) AS (
+  SELECT a, d, 1 FROM e
+  UNION SELECT r.a, e.d, r.distance + 1 FROM r JOIN e ON r.d = e.a WHERE r.distance < 64)
+SELECT a AS ancestor_id, d AS descendant_id, CAST(min(distance) AS INTEGER) AS distance
+FROM r WHERE a <> d GROUP BY a, d"""
+
+CATEGORY_PATHS_SQL = """WITH RECURSIVE e AS (
+  SELECT DISTINCT parent_id, node_id, name FROM categories WHERE parent_id IS NOT NULL),
+p(node_id, depth, path_ids, path_names) AS (
+  SELECT CAST(1000 AS BIGINT), 0, [CAST(1000 AS BIGINT)], [min(name)] FROM categories WHERE node_id = 1000
+  UNION ALL
+  SELECT e.node_id, p.depth + 1, list_append(p.path_ids, e.node_id), list_append(p.path_names, e.name)
+  FROM p JOIN e ON e.parent_id = p.node_id WHERE NOT list_contains(p.path_ids, e.node_id))
+SELECT node_id, CAST(depth AS INTEGER) AS depth, path_ids, path_names FROM p"""
+
+BOOKS_PER_AUTHOR_SQL = "WITH " + LATEST_BOOKS_SQL + """
+SELECT trim(author) AS author, count(*) AS n_books, max(fetched_at) AS last_fetched_at
+FROM latest WHERE author IS NOT NULL GROUP BY trim(author)"""
+
+BOOKS_WITHOUT_OFFERS_SQL = "WITH " + LATEST_BOOKS_SQL + ", " + OK_OFFERS_SQL + """
+SELECT asin, title, author FROM latest WHERE asin NOT IN (SELECT item_id FROM ok_offers)"""
