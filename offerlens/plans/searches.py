@@ -15,6 +15,7 @@ from offerlens.operators.compare import line_up_stores
 from offerlens.operators.feeds import BASE_STORE, ok_offers
 from offerlens.operators.ordering import global_index
 from offerlens.operators.search import substring_matches
+from offerlens.plans.offers import OK_OFFERS_SQL
 from offerlens.session import run_folder
 from offerlens.sources.stored import upsert
 from offerlens.sources.tables import read_table
@@ -293,3 +294,94 @@ def answer_keyword_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reqs.join(hits, "term", "left").select(
         "request_id", "requested_at", F.coalesce("n_hits", F.lit(0)).cast("bigint").alias("n_hits"), "first_hit"
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over the tables (as views named after them) for some jobs above.
+# Searched terms are matched by a plain nested-loop join here: fine for a
+# check on small tables, which is exactly what the jobs above avoid.
+
+TOP_SEARCH_TERMS_SQL = """WITH c AS (
+  SELECT lower(trim(term)) AS term, count(DISTINCT request_id) AS n_requests FROM search_requests
+  WHERE term IS NOT NULL AND trim(term) <> '' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n_requests DESC, term) AS INTEGER) AS rank, term, n_requests
+FROM c ORDER BY n_requests DESC, term LIMIT 20"""
+
+SEARCHES_PER_DAY_SQL = """SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, mode,
+  count(DISTINCT request_id) AS n_requests, count(*) AS n_rows, count(DISTINCT trim(term)) AS n_terms
+FROM search_requests GROUP BY 1, 2"""
+
+CLEAN_SEARCH_LOG_SQL = """SELECT request_id, trim(min(term)) AS term_clean, min(mode) AS mode,
+  min(requested_at) AS requested_at, coalesce(trim(min(term)) = '', true) AS blank, count(*) AS n_copies
+FROM search_requests GROUP BY request_id"""
+
+# Distinct trimmed non-empty terms of the whole log.
+_KEYS_SQL = """keys AS (SELECT DISTINCT trim(term) AS hit_id FROM search_requests
+  WHERE term IS NOT NULL AND trim(term) <> '')"""
+
+LOOKUP_OFFERS_EXACT_SQL = "WITH " + OK_OFFERS_SQL + ", " + _KEYS_SQL + """
+SELECT k.hit_id, o.store, o.path, o.line_no, o.item_id, o.price_cents
+FROM ok_offers o JOIN keys k ON o.item_id = k.hit_id"""
+
+LOOKUP_OFFERS_CONTAINS_SQL = "WITH " + OK_OFFERS_SQL + ", " + _KEYS_SQL + """
+SELECT k.hit_id, o.store, o.path, o.line_no, o.item_id, o.price_cents
+FROM ok_offers o JOIN keys k ON contains(o.item_id, k.hit_id)"""
+
+COUNT_MATCHES_SQL = "WITH " + OK_OFFERS_SQL + """,
+keys AS (SELECT trim(term) AS hit_id, count(*) AS n_requests FROM search_requests
+  WHERE term IS NOT NULL AND trim(term) <> '' GROUP BY 1),
+amazon AS (SELECT item_id FROM ok_offers WHERE store = 'amazon')
+SELECT k.hit_id, count(a.item_id) AS n_offers, min(k.n_requests) AS n_requests
+FROM keys k LEFT JOIN amazon a ON contains(a.item_id, k.hit_id) GROUP BY k.hit_id"""
+
+# Every logged term's comparison, by nested loop.
+_TERM_RESULTS_SQL = "WITH " + OK_OFFERS_SQL + """,
+terms AS (SELECT DISTINCT trim(term) AS term FROM search_requests
+  WHERE mode = 'term' AND term IS NOT NULL AND trim(term) <> ''),
+m AS (SELECT t.term, o.* FROM ok_offers o JOIN terms t
+  ON contains(concat_ws('+', o.item_id, o.title, o.author, o.url, CAST(o.price_cents AS VARCHAR)), t.term)),
+f AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY term, store, item_id ORDER BY path, line_no) = 1),
+r AS (SELECT a.term, a.item_id, a.price_cents AS amazon_price_cents,
+             w.price_cents AS walmart_price_cents, e.price_cents AS ebay_price_cents
+      FROM f a
+      LEFT JOIN f w ON w.term = a.term AND w.item_id = a.item_id AND w.store = 'walmart'
+      LEFT JOIN f e ON e.term = a.term AND e.item_id = a.item_id AND e.store = 'ebay'
+      WHERE a.store = 'amazon')"""
+
+SEARCH_TERM_RESULTS_SQL = _TERM_RESULTS_SQL + " SELECT * FROM r"
+
+ZERO_RESULT_SEARCHES_SQL = _TERM_RESULTS_SQL + """,
+q AS (SELECT request_id, min(term) AS term, min(requested_at) AS requested_at FROM search_requests
+      WHERE mode = 'term' GROUP BY request_id)
+SELECT trim(term) AS term, count(*) AS n_requests, min(requested_at) AS first_at, max(requested_at) AS last_at
+FROM q WHERE term IS NOT NULL AND trim(term) <> '' AND trim(term) NOT IN (SELECT term FROM r)
+GROUP BY trim(term)"""
+
+ANSWER_SEARCH_REQUESTS_SQL = _TERM_RESULTS_SQL + """,
+per_term AS (SELECT term, count(*) AS n_items,
+    count(*) FILTER (WHERE walmart_price_cents IS NOT NULL AND ebay_price_cents IS NOT NULL) AS n_complete
+  FROM r GROUP BY term),
+q AS (SELECT request_id, min(term) AS term, min(requested_at) AS requested_at FROM search_requests
+      WHERE mode = 'term' GROUP BY request_id)
+SELECT q.request_id, q.requested_at,
+       CASE WHEN q.term IS NULL OR trim(q.term) = '' THEN 'rejected' ELSE 'ok' END AS status,
+       CASE WHEN q.term IS NULL OR trim(q.term) = '' THEN 0 ELSE coalesce(p.n_items, 0) END AS n_items,
+       CASE WHEN q.term IS NULL OR trim(q.term) = '' THEN 0 ELSE coalesce(p.n_complete, 0) END AS n_complete
+FROM q LEFT JOIN per_term p ON p.term = trim(q.term)"""
+
+# Catalog hits for the default keywords 'decorated lantern'.
+_HITS_SQL = """latest AS (
+  SELECT * FROM books QUALIFY row_number() OVER (PARTITION BY asin ORDER BY fetched_at DESC) = 1),
+hits AS (
+  SELECT asin, title, author FROM latest
+  WHERE (coalesce(contains(lower(title), 'decorated'), false) OR coalesce(contains(lower(author), 'decorated'), false))
+    AND (coalesce(contains(lower(title), 'lantern'), false) OR coalesce(contains(lower(author), 'lantern'), false))
+    AND asin IN (SELECT asin FROM offer_summaries WHERE lower(trim(item_condition)) = 'new' AND available))"""
+
+SEARCH_CATALOG_SQL = "WITH " + _HITS_SQL + """
+SELECT row_number() OVER (ORDER BY asin) AS rank, asin, title, author FROM hits"""
+
+ALL_OFFERS_FOR_HITS_SQL = "WITH " + OK_OFFERS_SQL + ", " + _HITS_SQL + """
+SELECT o.item_id AS hit_asin, o.store, o.path, o.line_no, o.title, o.author, o.url, o.price_cents
+FROM ok_offers o JOIN hits h ON h.asin = o.item_id
+WHERE o.item_id IN (SELECT item_id FROM ok_offers WHERE store = 'amazon')"""
