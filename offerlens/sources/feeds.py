@@ -12,7 +12,8 @@ from pyspark.sql.window import Window
 
 from offerlens.functions.lines import FEED_HEADER, offer_text
 
-STORE_FROM_PATH = r"(?:^|/)(amazon|walmart|ebay)\.(?:csv|txt)"
+# A store's feed: <store>.csv, <store>.txt/part-NNNNN, or a store=<store> folder.
+STORE_FROM_PATH = r"(?:^|/)(?:store=)?(amazon|walmart|ebay)(?:\.csv|\.txt|/)"
 CRAWL_FROM_PATH = r"dt=(\d{4}-\d{2}-\d{2})"
 
 
@@ -42,12 +43,12 @@ def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
     blocks = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
     root_uri = F.regexp_replace(F.lit(root.rstrip("/")), "^file:", "")
     rel = F.regexp_replace(F.regexp_replace(F.col("_file"), "^file:(//)?", ""), F.concat(F.lit("^"), root_uri, F.lit("/?")), "")
-    return raw.join(blocks, ["_file", "_block"]).select(
+    return raw.join(blocks, ["_file", "_block"]).withColumn("_day", F.regexp_extract(rel, CRAWL_FROM_PATH, 1)).select(
         F.regexp_extract(rel, STORE_FROM_PATH, 1).alias("store"),
         rel.alias("path"),
         (F.col("_id") - F.col("_first") + F.col("_before")).alias("line_no"),
         "line",
-        F.to_date(F.regexp_extract(rel, CRAWL_FROM_PATH, 1)).alias("crawl_date"),
+        F.when(F.col("_day") != "", F.to_date(F.col("_day"))).alias("crawl_date"),
         "written_at",
     )
 
