@@ -27,6 +27,12 @@ FEED_FIELDS = ("item_id", "title", "author", "url", "price_cents")
 STATUSES = ("header", "blank", "bad_field_count", "bad_price", "ok")
 
 _BOM = "﻿"
+# An ok line as one pattern: four fields without '+', then a price field that
+# is an optional '-' and digits between spaces and carriage returns.  The
+# header and blank lines never match it.  Possessive quantifiers keep the
+# match linear.
+OK_LINE = "^[^+]*+\\+[^+]*+\\+[^+]*+\\+[^+]*+\\+[ \\r]*+(-?[0-9]++)[ \\r]*+\\z"
+HEADER_LINE = "^" + _BOM + "?ID\\+TITLE\\+AUTHOR\\+URL\\+PRICE[ \\r]*+\\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,8 +41,7 @@ def _col(c: Column | str) -> Column:
 
 def is_header(line: Column | str) -> Column:
     """True for the header line, after one leading BOM and trailing spaces/CR."""
-    stripped = F.regexp_replace(F.regexp_replace(_col(line), "^" + _BOM, ""), "[ \\r]+\\z", "")
-    return stripped == F.lit(FEED_HEADER)
+    return _col(line).rlike(HEADER_LINE)
 
 
 def is_blank(line: Column | str) -> Column:
@@ -44,8 +49,21 @@ def is_blank(line: Column | str) -> Column:
 
 
 def line_fields(line: Column | str) -> Column:
-    """All '+'-separated fields of a line, trailing empty fields kept."""
-    return F.split(_col(line), "[+]", -1)
+    """All '+'-separated fields of a line, trailing empty fields kept.
+
+    The escaped single-character pattern takes Java's split fast path, which
+    compiles no regex per row."""
+    return F.split(_col(line), "\\+", -1)
+
+
+def is_ok(line: Column | str) -> Column:
+    """True for an ok line: the ok pattern, and a price that fits a BIGINT."""
+    return _col(line).rlike(OK_LINE) & ok_price(line).isNotNull()
+
+
+def ok_price(line: Column | str) -> Column:
+    """The price of a line shaped like an ok line (NULL when it overflows)."""
+    return F.regexp_extract(_col(line), OK_LINE, 1).try_cast("bigint")
 
 
 def parse_price(text: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.functions.lines import line_fields, line_status, parse_price
+from offerlens.functions.lines import is_ok, line_fields, line_status, ok_price
 
 STORES = ("amazon", "walmart", "ebay")
 BASE_STORE = "amazon"
@@ -32,7 +32,7 @@ def label_lines(lines: DataFrame) -> DataFrame:
         F.when(ok, F.get(parts, 1)).alias("title"),
         F.when(ok, F.get(parts, 2)).alias("author"),
         F.when(ok, F.get(parts, 3)).alias("url"),
-        F.when(ok, parse_price(F.get(parts, 4))).alias("price_cents"),
+        F.when(ok, ok_price("line")).alias("price_cents"),
     )
 
 
@@ -40,14 +40,14 @@ def ok_offers(lines: DataFrame) -> DataFrame:
     """Parsed offers: only ok lines, with ``item_id`` .. ``price_cents``.
 
     Keeps ``store``, ``path``, ``line_no``, ``crawl_date`` and ``written_at``.
-    The status test is a filter on the scan's projection, so Spark evaluates it
-    in the same code-generated stage as the read.
+    The status test is one anchored pattern plus the overflow check, a
+    filter in the same code-generated stage as the read.
     """
     parts = line_fields("line")
-    price = parse_price(F.get(parts, 4))
+    price = ok_price("line")
     keep = [c for c in ("store", "path", "line_no", "crawl_date", "written_at") if c in lines.columns]
     return (
-        lines.where(line_status("line") == F.lit("ok"))
+        lines.where(is_ok("line"))
         .select(
             *keep,
             F.get(parts, 0).alias("item_id"),

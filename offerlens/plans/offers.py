@@ -17,6 +17,7 @@ from offerlens.operators.compare import line_up_stores
 from offerlens.operators.feeds import BASE_STORE, STORES, label_lines, ok_offers
 from offerlens.operators.pick import FEED_ORDER, first_per_key, newest_first_order
 from offerlens.operators.search import search_offers as filter_offers
+from offerlens.session import run_folder
 from offerlens.sources.tables import read_table
 
 DEFAULT_TERM = "Decorated"
@@ -171,11 +172,12 @@ def render_report(comparison: DataFrame) -> DataFrame:
 def price_comparison_report(
     spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM, out_dir: str | None = None
 ) -> DataFrame:
-    """The flagship comparison as its printed report; written as a text table
-    (one line per row, in item then slot order) when ``out_dir`` is given."""
+    """The flagship comparison as its printed report, also written as a text
+    table (one line per row, in item then slot order) to ``out_dir`` or a
+    fresh folder under the shared folder."""
     report = render_report(price_comparison(spark, data_dir, term))
-    if out_dir is not None:
-        report.orderBy("item_id", "slot").select("line").write.mode("overwrite").text(out_dir)
+    target = out_dir or run_folder(spark, "report")
+    report.orderBy("item_id", "slot").select("line").write.mode("overwrite").text(target)
     return report
 
 

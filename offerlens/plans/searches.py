@@ -16,7 +16,7 @@ from offerlens.operators.feeds import BASE_STORE, ok_offers
 from offerlens.operators.ordering import global_index
 from offerlens.operators.search import substring_matches
 from offerlens.plans.offers import OK_OFFERS_SQL
-from offerlens.session import run_folder
+from offerlens.session import materialize, run_folder
 from offerlens.sources.stored import upsert
 from offerlens.sources.tables import read_table
 
@@ -76,13 +76,14 @@ def approx_top_search_terms(spark: SparkSession, data_dir: str, share: float = 0
     """Heavy-hitter terms: every normalized term with at least ``share`` of
     all log rows that carry a term, with its row count.
 
-    One pass over the log: counts per term are combined on the map side, and
-    the total is summed from those counts, so the counts are exact.
+    One pass over the log: counts per term are combined on the map side and
+    written once; the total is summed from those counts (a single number
+    brought to the driver), so the counts are exact.
     """
     terms = _requests(spark, data_dir).select(_norm_term(F.col("term")).alias("term")).where(F.col("term") != "")
-    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_est"))
-    total = counts.agg(F.sum("n_est").alias("_n"))
-    return counts.join(F.broadcast(total), how="inner").where(F.col("n_est") >= F.col("_n") * F.lit(share)).select("term", "n_est")
+    counts = materialize(terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_est")), "term_counts")
+    total = counts.agg(F.sum("n_est")).first()[0] or 0
+    return counts.where(F.col("n_est") >= F.lit(total * share)).select("term", "n_est")
 
 
 def approx_distinct_terms_per_day(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
@@ -190,7 +191,9 @@ def lookup_offers_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     the matching ids are joined back to their offers.
     """
     o = ok_offers(read_table(spark, data_dir, "offer_lines"))
-    pairs = _id_matches(o.select("item_id").distinct(), _keys(spark, data_dir))
+    # Distinct ids are few next to lines; written once, read by both gram passes.
+    ids = materialize(o.select("item_id").distinct(), "item_ids")
+    pairs = _id_matches(ids, _keys(spark, data_dir))
     return o.join(pairs, "item_id").select("hit_id", "store", "path", "line_no", "item_id", "price_cents")
 
 
@@ -199,7 +202,7 @@ def count_matches(spark: SparkSession, data_dir: str, store: str = BASE_STORE) -
     (zero included) and log rows that searched it.  Offers are counted per
     item id before the match, so a best-seller costs one row."""
     o = ok_offers(read_table(spark, data_dir, "offer_lines")).where(F.col("store") == store)
-    per_item = o.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    per_item = materialize(o.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")), "item_counts")
     t = trim_ws(F.col("term"))
     keys = _requests(spark, data_dir).where(t != "").groupBy(t.alias("hit_id")).agg(F.count(F.lit(1)).alias("n_requests"))
     found = _id_matches(per_item, keys.select("hit_id")).groupBy("hit_id").agg(F.sum("n").alias("n_offers"))
@@ -284,6 +287,8 @@ def answer_keyword_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = catalog.select("asin", F.lower("title").alias("text")).unionByName(
         catalog.select("asin", F.lower("author").alias("text"))
     ).where(F.col("text").isNotNull())
+    # One row per book and attribute: written once, read by both gram passes.
+    docs = materialize(docs, "catalog_text")
     tok_hits = substring_matches(docs, "text", term_tokens.select("tok").distinct(), "tok").select("tok", "asin").distinct()
     hits = (
         term_tokens.join(tok_hits, "tok")

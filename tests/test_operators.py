@@ -142,5 +142,5 @@ def test_no_python_in_flagship_plan(spark):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     plan = P.price_comparison(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
     assert "ReadSchema: struct<store:string,path:string,line_no:bigint,line:string>" in plan
