@@ -410,3 +410,71 @@ FROM latest WHERE author IS NOT NULL GROUP BY trim(author)"""
 
 BOOKS_WITHOUT_OFFERS_SQL = "WITH " + LATEST_BOOKS_SQL + ", " + OK_OFFERS_SQL + """
 SELECT asin, title, author FROM latest WHERE asin NOT IN (SELECT item_id FROM ok_offers)"""
+
+CURRENT_BOOK_ATTRIBUTES_SQL = """SELECT asin, title, author, detail_url, fetched_at,
+       min(fetched_at) OVER (PARTITION BY asin) AS first_fetched_at, count(*) OVER (PARTITION BY asin) AS n_lookups
+FROM books QUALIFY row_number() OVER (PARTITION BY asin ORDER BY fetched_at DESC) = 1"""
+
+CATEGORY_BOOK_ROLLUP_SQL = """WITH RECURSIVE e AS (
+  SELECT DISTINCT parent_id AS a, node_id AS d FROM categories WHERE parent_id IS NOT NULL),
+r(a, d, distance) AS (
+  SELECT a, d, 1 FROM e
+  UNION SELECT r.a, e.d, r.distance + 1 FROM r JOIN e ON r.d = e.a WHERE r.distance < 64),
+nodes AS (SELECT DISTINCT node_id FROM categories),
+scope AS (
+  SELECT node_id AS anc, node_id FROM nodes
+  UNION SELECT a, d FROM r WHERE a IN (SELECT node_id FROM nodes) AND d IN (SELECT node_id FROM nodes)),
+l AS (SELECT DISTINCT node_id, asin FROM category_books)
+SELECT n.node_id,
+       (SELECT count(*) FROM l WHERE l.node_id = n.node_id) AS n_direct,
+       (SELECT count(DISTINCT l.asin) FROM scope s JOIN l ON l.node_id = s.node_id WHERE s.anc = n.node_id) AS n_total
+FROM nodes n"""
+
+CATEGORY_STORE_COVERAGE_SQL = "WITH " + VISITS_SQL + ", " + OK_OFFERS_SQL + """,
+l AS (SELECT DISTINCT node_id, asin FROM category_books WHERE node_id IN (SELECT node_id FROM visits)),
+newest AS (SELECT DISTINCT store, item_id FROM ok_offers WHERE crawl_date = (SELECT max(crawl_date) FROM offer_lines)),
+s AS (SELECT * FROM (VALUES ('amazon'), ('walmart'), ('ebay')) v(store))
+SELECT l.node_id, s.store, count(*) AS n_listed, count(n.item_id) AS n_offered
+FROM l CROSS JOIN s LEFT JOIN newest n ON n.store = s.store AND n.item_id = l.asin
+GROUP BY l.node_id, s.store"""
+
+DUPLICATE_TITLES_ACROSS_ASINS_SQL = "WITH " + LATEST_BOOKS_SQL + """,
+k AS (SELECT asin, lower(trim(regexp_replace(nfc_normalize(title), '\\s+', ' ', 'g'))) AS norm_title,
+             lower(trim(regexp_replace(nfc_normalize(author), '\\s+', ' ', 'g'))) AS norm_author
+      FROM latest WHERE title IS NOT NULL AND author IS NOT NULL)
+SELECT norm_title, norm_author, CAST(count(DISTINCT asin) AS INTEGER) AS n_asins, list_sort(list(DISTINCT asin)) AS asins
+FROM k GROUP BY norm_title, norm_author HAVING count(DISTINCT asin) >= 2"""
+
+VALIDATE_BOOK_RECORDS_SQL = """WITH c AS (
+  SELECT asin, fetched_at,
+    NOT (
+      (regexp_full_match(asin, '[0-9]{9}[0-9X]') AND
+       (list_sum(list_transform(range(9), lambda i: TRY_CAST(substr(asin, CAST(i AS INTEGER) + 1, 1) AS INTEGER) * (10 - i)))
+        + CASE WHEN substr(asin, 10, 1) = 'X' THEN 10 ELSE TRY_CAST(substr(asin, 10, 1) AS INTEGER) END) % 11 = 0)
+      OR regexp_full_match(asin, 'B0[A-Z0-9]{8}')) AS bad_asin,
+    title IS NULL OR trim(title) = '' AS no_title,
+    author IS NULL OR trim(author) = '' AS no_author,
+    detail_url IS NULL OR trim(detail_url) = '' AS no_url
+  FROM books)
+SELECT asin, fetched_at, NOT (bad_asin OR no_title OR no_author OR no_url) AS valid,
+  list_filter([CASE WHEN bad_asin THEN 'bad_asin' END, CASE WHEN no_title THEN 'no_title' END,
+               CASE WHEN no_author THEN 'no_author' END, CASE WHEN no_url THEN 'no_url' END],
+              lambda x: x IS NOT NULL) AS reasons
+FROM c"""
+
+NORMALIZE_OFFER_SUMMARIES_SQL = """WITH d AS (SELECT DISTINCT * FROM offer_summaries),
+c AS (SELECT *, CASE lower(trim(item_condition)) WHEN 'new' THEN 'New' WHEN 'used' THEN 'Used'
+        WHEN 'collectible' THEN 'Collectible' WHEN 'refurbished' THEN 'Refurbished' END AS condition FROM d)
+SELECT asin, condition, available, price_cents, fetched_at FROM c
+WHERE condition IS NOT NULL AND price_cents IS NOT NULL"""
+
+OFFER_CATALOG_RECONCILIATION_SQL = "WITH " + OK_OFFERS_SQL + ", " + LATEST_BOOKS_SQL + """,
+g AS (
+  SELECT o.store, o.item_id, count(*) AS n_lines, bool_or(l.asin IS NULL) AS missing,
+         bool_or(NOT coalesce(trim(nfc_normalize(o.title)) = trim(nfc_normalize(l.title)), false)) AS t_bad,
+         bool_or(NOT coalesce(trim(nfc_normalize(o.author)) = trim(nfc_normalize(l.author)), false)) AS a_bad
+  FROM ok_offers o LEFT JOIN latest l ON l.asin = o.item_id GROUP BY o.store, o.item_id)
+SELECT store, item_id, n_lines,
+       CASE WHEN missing THEN 'not_in_catalog' WHEN t_bad THEN 'title_mismatch' WHEN a_bad THEN 'author_mismatch'
+            ELSE 'match' END AS issue
+FROM g"""

@@ -13,7 +13,7 @@ from offerlens.functions.lines import is_header
 from offerlens.functions.timeparts import MICROS_PER_DAY, utc_midnight
 from offerlens.operators.feeds import label_lines, ok_offers
 from offerlens.operators.pick import FEED_ORDER, first_per_key, newest_first_order
-from offerlens.plans.offers import offer_lines
+from offerlens.plans.offers import OK_OFFERS_SQL, offer_lines
 from offerlens.session import run_folder
 from offerlens.sources.stored import upsert
 
@@ -223,3 +223,20 @@ LATE_FEED_FILES_SQL = """SELECT path, min(store) AS store, min(crawl_date) AS cr
   (epoch_us(min(written_at)) - epoch_us(CAST(min(crawl_date) AS TIMESTAMP))) / 3600000000.0 AS lag_hours
 FROM offer_lines GROUP BY path
 HAVING epoch_us(min(written_at)) - epoch_us(CAST(min(crawl_date) AS TIMESTAMP)) > 7 * 86400000000"""
+
+INGEST_OFFER_FEEDS_SQL = "WITH l AS (SELECT *, " + LINE_STATUS_SQL + """ AS status, string_split(line, '+') AS p
+  FROM offer_lines)
+SELECT store, path, line_no, crawl_date, status,
+       CASE WHEN status = 'ok' THEN p[1] END AS item_id, CASE WHEN status = 'ok' THEN p[2] END AS title,
+       CASE WHEN status = 'ok' THEN p[3] END AS author, CASE WHEN status = 'ok' THEN p[4] END AS url,
+       CASE WHEN status = 'ok' THEN TRY_CAST(regexp_replace(p[5], '^[ \\r]+|[ \\r]+$', '', 'g') AS BIGINT) END
+         AS price_cents
+FROM l"""
+
+PUBLISH_SNAPSHOT_SQL = "WITH " + OK_OFFERS_SQL + """
+SELECT store, path, line_no, item_id, title, author, url, price_cents FROM ok_offers
+WHERE crawl_date = (SELECT max(crawl_date) FROM offer_lines)"""
+
+CURRENT_OFFERS_UPSERT_SQL = "WITH " + OK_OFFERS_SQL + """
+SELECT store, item_id, title, author, url, price_cents, crawl_date, written_at, path, line_no FROM ok_offers
+QUALIFY row_number() OVER (PARTITION BY store, item_id ORDER BY written_at DESC, crawl_date DESC, path, line_no) = 1"""

@@ -501,3 +501,70 @@ SELECT b.crawl_date, s.store, count(*) AS n_base,
 FROM base b CROSS JOIN s
 LEFT JOIN items i ON i.crawl_date = b.crawl_date AND i.item_id = b.item_id AND i.store = s.store
 GROUP BY b.crawl_date, s.store"""
+
+JOINED_SEARCH_SQL = "WITH " + OK_OFFERS_SQL + """,
+f AS (SELECT *, concat_ws('+', item_id, title, author, url, CAST(price_cents AS VARCHAR)) AS text FROM ok_offers
+      QUALIFY row_number() OVER (PARTITION BY store, item_id ORDER BY path, line_no) = 1)
+SELECT a.item_id, a.title, a.author, a.price_cents AS amazon_price_cents, a.url AS amazon_url,
+       w.price_cents AS walmart_price_cents, w.url AS walmart_url, e.price_cents AS ebay_price_cents, e.url AS ebay_url
+FROM f a JOIN f w ON w.item_id = a.item_id AND w.store = 'walmart'
+         JOIN f e ON e.item_id = a.item_id AND e.store = 'ebay'
+WHERE a.store = 'amazon'
+  AND (contains(a.text, 'Decorated') OR contains(w.text, 'Decorated') OR contains(e.text, 'Decorated'))"""
+
+CURRENT_PRICE_COMPARISON_SQL = "WITH " + OK_OFFERS_SQL + """,
+f AS (SELECT * FROM ok_offers QUALIFY row_number() OVER (
+        PARTITION BY store, item_id ORDER BY written_at DESC, crawl_date DESC, path, line_no) = 1)
+SELECT a.item_id, a.title, a.author, a.price_cents AS amazon_price_cents, a.url AS amazon_url,
+       a.crawl_date AS amazon_crawl_date, w.price_cents AS walmart_price_cents, w.url AS walmart_url,
+       w.crawl_date AS walmart_crawl_date, e.price_cents AS ebay_price_cents, e.url AS ebay_url,
+       e.crawl_date AS ebay_crawl_date
+FROM f a LEFT JOIN f w ON w.item_id = a.item_id AND w.store = 'walmart'
+         LEFT JOIN f e ON e.item_id = a.item_id AND e.store = 'ebay'
+WHERE a.store = 'amazon'"""
+
+DERIVE_STORE_OFFERS_SQL = "WITH " + OK_OFFERS_SQL + """,
+base AS (SELECT * FROM ok_offers WHERE store = 'amazon')
+SELECT 'amazon' AS store, path AS source_path, line_no AS source_line_no, item_id, title, author, url, price_cents FROM base
+UNION ALL
+SELECT 'walmart', path, line_no, item_id, title, author, replace(url, 'amazon', 'walmart'), price_cents FROM base
+UNION ALL
+SELECT 'ebay', path, line_no, item_id, title, author, replace(replace(url, 'amazon', 'walmart'), 'walmart', 'ebay'),
+       price_cents FROM base"""
+
+UNION_OFFER_BATCHES_SQL = "WITH " + OK_OFFERS_SQL + """
+SELECT CAST(dense_rank() OVER (ORDER BY crawl_date) - 1 AS INTEGER) AS batch_index, store, path, line_no,
+       item_id, title, author, url, price_cents
+FROM ok_offers"""
+
+ITEMS_ADDED_AND_DROPPED_SQL = "WITH " + OK_OFFERS_SQL + """,
+s AS (SELECT DISTINCT store, crawl_date, item_id FROM ok_offers),
+c AS (SELECT store, crawl_date, lag(crawl_date) OVER (PARTITION BY store ORDER BY crawl_date) AS prev_date
+      FROM (SELECT DISTINCT store, crawl_date FROM s))
+SELECT c.store, c.crawl_date,
+       (SELECT count(*) FROM s x WHERE x.store = c.store AND x.crawl_date = c.crawl_date) AS n_items,
+       (SELECT count(*) FROM s x WHERE x.store = c.store AND x.crawl_date = c.crawl_date
+          AND NOT EXISTS (SELECT 1 FROM s y WHERE y.store = c.store AND y.crawl_date = c.prev_date
+                          AND y.item_id = x.item_id)) AS n_added,
+       (SELECT count(*) FROM s y WHERE y.store = c.store AND y.crawl_date = c.prev_date
+          AND NOT EXISTS (SELECT 1 FROM s x WHERE x.store = c.store AND x.crawl_date = c.crawl_date
+                          AND x.item_id = y.item_id)) AS n_dropped
+FROM c"""
+
+STORE_PRICE_DIFFERENCE_SUMMARY_SQL = "WITH h AS (" + PRICE_HISTORY_SQL + """),
+a AS (SELECT * FROM h WHERE store = 'amazon')
+SELECT d.crawl_date, d.store, count(*) AS n_items,
+       avg(CAST(d.first_price_cents - a.first_price_cents AS DOUBLE)) AS mean_diff_cents,
+       count(*) FILTER (WHERE d.first_price_cents < a.first_price_cents) AS n_cheaper
+FROM h d JOIN a ON a.crawl_date = d.crawl_date AND a.item_id = d.item_id
+WHERE d.store IN ('walmart', 'ebay')
+GROUP BY d.crawl_date, d.store"""
+
+DERIVED_PRICE_AUDIT_SQL = "WITH " + OK_OFFERS_SQL + """,
+r AS (SELECT crawl_date, item_id, store, min(price_cents) AS lo, max(price_cents) AS hi FROM ok_offers
+      GROUP BY ALL)
+SELECT d.crawl_date, d.item_id, d.store, a.lo AS base_min_cents, a.hi AS base_max_cents,
+       d.lo AS min_price_cents, d.hi AS max_price_cents,
+       a.lo - 100 <= d.lo AND d.hi <= a.hi + 100 AS within
+FROM r d JOIN r a ON a.crawl_date = d.crawl_date AND a.item_id = d.item_id AND a.store = 'amazon'
+WHERE d.store IN ('walmart', 'ebay')"""

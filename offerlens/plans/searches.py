@@ -390,3 +390,27 @@ ALL_OFFERS_FOR_HITS_SQL = "WITH " + OK_OFFERS_SQL + ", " + _HITS_SQL + """
 SELECT o.item_id AS hit_asin, o.store, o.path, o.line_no, o.title, o.author, o.url, o.price_cents
 FROM ok_offers o JOIN hits h ON h.asin = o.item_id
 WHERE o.item_id IN (SELECT item_id FROM ok_offers WHERE store = 'amazon')"""
+
+ANSWER_KEYWORD_REQUESTS_SQL = """WITH latest AS (
+  SELECT * FROM books QUALIFY row_number() OVER (PARTITION BY asin ORDER BY fetched_at DESC) = 1),
+cat AS (SELECT * FROM latest WHERE asin IN (
+  SELECT asin FROM offer_summaries WHERE lower(trim(item_condition)) = 'new' AND available)),
+q AS (SELECT request_id, min(term) AS term, min(requested_at) AS requested_at FROM search_requests
+      WHERE mode = 'keywords' GROUP BY request_id),
+t AS (SELECT DISTINCT term, list_filter(string_split_regex(lower(trim(term)), '\\s+'), lambda x: x <> '') AS toks
+      FROM q WHERE term IS NOT NULL),
+h AS (SELECT t.term, c.asin FROM t JOIN cat c ON len(t.toks) > 0 AND list_bool_and(list_transform(t.toks,
+        lambda k: coalesce(contains(lower(c.title), k), false) OR coalesce(contains(lower(c.author), k), false)))),
+g AS (SELECT term, count(*) AS n_hits, min(asin) AS first_hit FROM h GROUP BY term)
+SELECT q.request_id, q.requested_at, coalesce(g.n_hits, 0) AS n_hits, g.first_hit
+FROM q LEFT JOIN g ON g.term = q.term"""
+
+TOP_HITS_COMPARISON_SQL = "WITH " + OK_OFFERS_SQL + ", " + _HITS_SQL + """,
+top AS (SELECT CAST(row_number() OVER (ORDER BY asin) AS INTEGER) AS hit_rank, asin FROM hits ORDER BY asin LIMIT 10),
+f AS (SELECT * FROM ok_offers WHERE item_id IN (SELECT asin FROM top)
+      QUALIFY row_number() OVER (PARTITION BY store, item_id ORDER BY path, line_no) = 1)
+SELECT t.hit_rank, a.item_id, a.title, a.author, a.price_cents AS amazon_price_cents, a.url AS amazon_url,
+       w.price_cents AS walmart_price_cents, w.url AS walmart_url, e.price_cents AS ebay_price_cents, e.url AS ebay_url
+FROM top t JOIN f a ON a.item_id = t.asin AND a.store = 'amazon'
+LEFT JOIN f w ON w.item_id = t.asin AND w.store = 'walmart'
+LEFT JOIN f e ON e.item_id = t.asin AND e.store = 'ebay'"""
