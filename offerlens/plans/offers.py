@@ -16,6 +16,7 @@ from offerlens.functions.noise import row_hash, uniform_offset
 from offerlens.operators.compare import line_up_stores
 from offerlens.operators.feeds import BASE_STORE, STORES, label_lines, ok_offers
 from offerlens.operators.pick import FEED_ORDER, first_per_key, newest_first_order
+from offerlens.operators.search import prefilter_lines
 from offerlens.operators.search import search_offers as filter_offers
 from offerlens.session import run_folder
 from offerlens.sources.tables import read_table
@@ -36,9 +37,15 @@ def offers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- search
 
 
+def matching_offers(spark: SparkSession, data_dir: str, term: str) -> DataFrame:
+    """Parsed offers whose rebuilt text contains ``term`` (raw lines are
+    pre-filtered where that is exact, see ``prefilter_lines``)."""
+    return filter_offers(ok_offers(prefilter_lines(offer_lines(spark, data_dir), term)), term)
+
+
 def search_offers(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Every parsed offer whose rebuilt text contains ``term``, repeats kept."""
-    return filter_offers(offers(spark, data_dir), term).select(
+    return matching_offers(spark, data_dir, term).select(
         "store", "path", "line_no", "item_id", "title", "author", "url", "price_cents"
     )
 
@@ -46,7 +53,7 @@ def search_offers(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM)
 def price_comparison(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Flagship search: offers matching ``term``, each store's first match per
     item, lined up per item the base store matched (other stores NULL)."""
-    return line_up_stores(filter_offers(offers(spark, data_dir), term))
+    return line_up_stores(matching_offers(spark, data_dir, term))
 
 
 def compare_stores(spark: SparkSession, data_dir: str) -> DataFrame:

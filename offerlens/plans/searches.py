@@ -105,8 +105,11 @@ def term_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _searchable_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed offers with their rebuilt text, written once: the multi-term
+    search reads them in several passes (gram statistics, candidates, short
+    terms), which then do not parse the feed lines again."""
     o = ok_offers(read_table(spark, data_dir, "offer_lines"))
-    return o.select("store", "item_id", "path", "line_no", "price_cents", offer_text().alias("text"))
+    return materialize(o.select("store", "item_id", "path", "line_no", "price_cents", offer_text().alias("text")), "offer_text")
 
 
 def comparisons_for_terms(offers_text: DataFrame, terms: DataFrame) -> DataFrame:
