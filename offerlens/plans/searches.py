@@ -12,8 +12,8 @@ from offerlens.functions.text import trim_ws
 from offerlens.functions.timeparts import utc_date
 from offerlens.operators.catalog import latest_books, new_and_available
 from offerlens.operators.compare import line_up_stores
-from offerlens.operators.feeds import BASE_STORE, ok_offers
-from offerlens.operators.ordering import global_index
+from offerlens.operators.feeds import BASE_STORE, STORES, ok_offers
+from offerlens.operators.ordering import feed_sequence, global_index
 from offerlens.operators.search import substring_matches
 from offerlens.plans.offers import OK_OFFERS_SQL
 from offerlens.session import materialize, run_folder
@@ -105,21 +105,36 @@ def term_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _searchable_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed offers with their rebuilt text, written once: the multi-term
-    search reads them in several passes (gram statistics, candidates, short
-    terms), which then do not parse the feed lines again."""
-    o = ok_offers(read_table(spark, data_dir, "offer_lines"))
-    return materialize(o.select("store", "item_id", "path", "line_no", "price_cents", offer_text().alias("text")), "offer_text")
+    """Distinct offer texts per store and item, with the feed order ``seq`` of
+    their first line and their price, written once.
+
+    Lines with the same text match the same terms, and only the first of them
+    can be a store's first match, so later repeats are dropped before the
+    search.  The multi-term search reads the result in several passes (gram
+    statistics, candidates, short terms) without parsing feed lines again.
+    """
+    o = ok_offers(read_table(spark, data_dir, "offer_lines")).select(
+        "store", "item_id", "path", "line_no", "price_cents", offer_text().alias("text")
+    )
+    firsts = feed_sequence(o).groupBy("store", "item_id", "text").agg(
+        F.min("seq").alias("seq"), F.min("price_cents").alias("price_cents")
+    )
+    return materialize(firsts, "offer_text")
 
 
 def comparisons_for_terms(offers_text: DataFrame, terms: DataFrame) -> DataFrame:
     """The flagship comparison for every term at once: (term, item_id) with
-    each store's first matching price, for items with an amazon match."""
+    each store's first matching price, for items with an amazon match.
+
+    Per store, the first match is the least ``seq``; ``min_by`` over numbers
+    is a hash aggregate with a map-side partial step."""
     matches = substring_matches(offers_text, "text", terms, "term", distinct_pairs=False)
-    aligned = line_up_stores(
-        matches.withColumn("title", F.lit(None).cast("string")).withColumn("author", F.lit(None).cast("string")),
-        fields=("price_cents",), keys=("term", "item_id"),
-    )
+    aggs = []
+    for s in STORES:
+        in_store = F.col("store") == F.lit(s)
+        aggs.append(F.min_by(F.when(in_store, F.col("price_cents")), F.when(in_store, F.col("seq"))).alias(f"{s}_price_cents"))
+        aggs.append(F.min(F.when(in_store, F.col("seq"))).alias(f"_{s}"))
+    aligned = matches.groupBy("term", "item_id").agg(*aggs).where(F.col(f"_{BASE_STORE}").isNotNull())
     return aligned.select("term", "item_id", "amazon_price_cents", "walmart_price_cents", "ebay_price_cents")
 
 
