@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 # The header line every feed file may start with.
 FEED_HEADER = "ID+TITLE+AUTHOR+URL+PRICE"
-# Field names of a feed line, in order.
-FEED_FIELDS = ("item_id", "title", "author", "url", "price_cents")
 # Line labels, in the order their rules are tried.
 STATUSES = ("header", "blank", "bad_field_count", "bad_price", "ok")
 

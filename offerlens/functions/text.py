@@ -28,17 +28,3 @@ def collapse_ws(c: Column) -> Column:
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC normalization, batched through Arrow (Spark has no built-in)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
-
-
-def needs_nfc(c: Column) -> Column:
-    """True when a string holds a combining mark and so may change under NFC."""
-    return c.rlike("[\\u0300-\\u036f\\u1ab0-\\u1aff\\u1dc0-\\u1dff\\u20d0-\\u20ff\\ufe20-\\ufe2f\\u3099\\u309a]")
-
-
-def nfc_if_needed(c: Column) -> Column:
-    """NFC only for values with a combining mark; others stay in the JVM."""
-    return F.when(needs_nfc(c), nfc(c)).otherwise(c)
-
-
-def lower(c: Column) -> Column:
-    return F.lower(c)

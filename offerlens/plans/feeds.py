@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.lines import is_header
 from offerlens.functions.timeparts import MICROS_PER_DAY, utc_midnight
 from offerlens.operators.feeds import label_lines, ok_offers
-from offerlens.operators.pick import FEED_ORDER, first_per_key, newest_first_order
+from offerlens.operators.pick import first_per_key, newest_first_order
 from offerlens.plans.offers import OK_OFFERS_SQL, offer_lines
 from offerlens.session import run_folder
 from offerlens.sources.stored import upsert

@@ -14,8 +14,8 @@ from offerlens.functions.lines import offer_text
 from offerlens.functions.money import cents_to_dollars, dollar_text
 from offerlens.functions.noise import row_hash, uniform_offset
 from offerlens.operators.compare import line_up_stores
-from offerlens.operators.feeds import BASE_STORE, STORES, label_lines, ok_offers
-from offerlens.operators.pick import FEED_ORDER, first_per_key, newest_first_order
+from offerlens.operators.feeds import BASE_STORE, STORES, ok_offers
+from offerlens.operators.pick import first_per_key, newest_first_order
 from offerlens.operators.search import prefilter_lines
 from offerlens.operators.search import search_offers as filter_offers
 from offerlens.session import run_folder

@@ -36,16 +36,6 @@ def spark():
     yield s
 
 
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return f"{data_root()}/sf0.01"
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return f"{data_root()}/odd"
-
-
 def duck(data_dir: str):
     import duckdb
 
