@@ -240,3 +240,25 @@ WHERE crawl_date = (SELECT max(crawl_date) FROM offer_lines)"""
 CURRENT_OFFERS_UPSERT_SQL = "WITH " + OK_OFFERS_SQL + """
 SELECT store, item_id, title, author, url, price_cents, crawl_date, written_at, path, line_no FROM ok_offers
 QUALIFY row_number() OVER (PARTITION BY store, item_id ORDER BY written_at DESC, crawl_date DESC, path, line_no) = 1"""
+
+FEED_FILE_REDELIVERIES_SQL = """WITH f AS (
+  SELECT path, min(store) AS store, min(crawl_date) AS crawl_date, min(written_at) AS written_at, count(*) AS n
+  FROM offer_lines GROUP BY path),
+p AS (SELECT o.path, c.path AS copy_path, o.store, o.crawl_date, o.n AS n_lines_original, c.n AS n_lines_copy,
+             o.written_at AS w0, c.written_at AS w1
+      FROM f o JOIN f c ON c.path = o.path || '.1'),
+a AS (SELECT path, line_no, line FROM offer_lines WHERE path IN (SELECT path FROM p)),
+b AS (SELECT p.path, l.line_no, l.line FROM offer_lines l JOIN p ON l.path = p.copy_path),
+d AS (SELECT coalesce(a.path, b.path) AS path, count(*) FILTER (WHERE a.line IS DISTINCT FROM b.line) AS n_diff
+      FROM a FULL JOIN b ON a.path = b.path AND a.line_no = b.line_no GROUP BY 1)
+SELECT p.path, p.copy_path, p.store, p.crawl_date, p.n_lines_original, p.n_lines_copy,
+       p.n_lines_original = p.n_lines_copy AND coalesce(d.n_diff, 0) = 0 AS identical,
+       CAST(floor((epoch_us(p.w1) - epoch_us(p.w0)) / 1000000) AS BIGINT) AS delay_seconds
+FROM p LEFT JOIN d ON d.path = p.path"""
+
+STREAM_OFFER_COUNTS_BY_CRAWL_SQL = """SELECT store, crawl_date,
+  count(*) FILTER (WHERE NOT late AND status = 'ok') AS n_ok, count(*) FILTER (WHERE late) AS n_late
+FROM (SELECT *, """ + LINE_STATUS_SQL + """ AS status,
+        epoch_us(written_at) - epoch_us(CAST(crawl_date AS TIMESTAMP)) > 7 * 86400000000 AS late
+      FROM offer_lines)
+GROUP BY store, crawl_date"""

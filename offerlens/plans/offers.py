@@ -290,24 +290,33 @@ def price_changes_between_crawls(spark: SparkSession, data_dir: str) -> DataFram
 
 def items_added_and_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and crawl: item count, items new since and gone since the
-    store's previous crawl."""
+    store's previous crawl.
+
+    One window per (store, item) over the crawls the item appears in (a
+    handful of rows per key) gives its previous and next appearance; an item
+    is added in a crawl when its previous appearance is not the store's
+    previous crawl, and dropped after a crawl when its next appearance is
+    not the store's next crawl.  The store's crawl sequence is one small
+    table, broadcast by Spark's size check.
+    """
     sets = offers(spark, data_dir).select("store", "crawl_date", "item_id").distinct()
-    crawls = sets.select("store", "crawl_date").distinct()
-    w = Window.partitionBy("store").orderBy("crawl_date")
-    steps = crawls.select("store", "crawl_date", F.lag("crawl_date").over(w).alias("prev_date"),
-                          F.lead("crawl_date").over(w).alias("next_date"))
-    cur = sets.join(steps, ["store", "crawl_date"])
-    prev_items = sets.select("store", "item_id", F.col("crawl_date").alias("prev_date"), F.lit(True).alias("in_prev"))
-    next_items = sets.select("store", "item_id", F.col("crawl_date").alias("next_date"), F.lit(True).alias("in_next"))
-    added = (
-        cur.join(prev_items, ["store", "item_id", "prev_date"], "left")
-        .groupBy("store", "crawl_date")
-        .agg(F.count(F.lit(1)).alias("n_items"), F.count_if(F.col("in_prev").isNull()).alias("n_added"))
+    w_item = Window.partitionBy("store", "item_id").orderBy("crawl_date")
+    seen = sets.select(
+        "store", "crawl_date", "item_id",
+        F.lag("crawl_date").over(w_item).alias("prev_seen"), F.lead("crawl_date").over(w_item).alias("next_seen"),
+    )
+    w_store = Window.partitionBy("store").orderBy("crawl_date")
+    steps = sets.select("store", "crawl_date").distinct().select(
+        "store", "crawl_date", F.lag("crawl_date").over(w_store).alias("prev_date"),
+        F.lead("crawl_date").over(w_store).alias("next_date"),
+    )
+    j = seen.join(steps, ["store", "crawl_date"])
+    added = j.groupBy("store", "crawl_date").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.count_if(F.col("prev_date").isNull() | ~F.coalesce(F.col("prev_seen") == F.col("prev_date"), F.lit(False))).alias("n_added"),
     )
     dropped = (
-        cur.where(F.col("next_date").isNotNull())
-        .join(next_items, ["store", "item_id", "next_date"], "left")
-        .where(F.col("in_next").isNull())
+        j.where(F.col("next_date").isNotNull() & ~F.coalesce(F.col("next_seen") == F.col("next_date"), F.lit(False)))
         .groupBy("store", F.col("next_date").alias("crawl_date"))
         .agg(F.count(F.lit(1)).alias("n_dropped"))
     )
@@ -575,3 +584,21 @@ SELECT d.crawl_date, d.item_id, d.store, a.lo AS base_min_cents, a.hi AS base_ma
        a.lo - 100 <= d.lo AND d.hi <= a.hi + 100 AS within
 FROM r d JOIN r a ON a.crawl_date = d.crawl_date AND a.item_id = d.item_id AND a.store = 'amazon'
 WHERE d.store IN ('walmart', 'ebay')"""
+
+PRICE_COMPARISON_REPORT_SQL = "WITH c AS (" + PRICE_COMPARISON_SQL + """),
+dollars AS (SELECT *,
+  '$' || CASE WHEN amazon_price_cents < 0 THEN '-' ELSE '' END || CAST(abs(amazon_price_cents) // 100 AS VARCHAR) || '.'
+      || lpad(CAST(abs(amazon_price_cents) % 100 AS VARCHAR), 2, '0') AS a_txt,
+  '$' || CASE WHEN walmart_price_cents < 0 THEN '-' ELSE '' END || CAST(abs(walmart_price_cents) // 100 AS VARCHAR) || '.'
+      || lpad(CAST(abs(walmart_price_cents) % 100 AS VARCHAR), 2, '0') AS w_txt,
+  '$' || CASE WHEN ebay_price_cents < 0 THEN '-' ELSE '' END || CAST(abs(ebay_price_cents) // 100 AS VARCHAR) || '.'
+      || lpad(CAST(abs(ebay_price_cents) % 100 AS VARCHAR), 2, '0') AS e_txt
+  FROM c)
+SELECT item_id, 0 AS slot, '+++' || item_id AS line FROM dollars
+UNION ALL SELECT item_id, 1, '***"' || title || '" by "' || author || '"' FROM dollars
+UNION ALL SELECT item_id, 2, chr(9) || 'Amazon' || chr(9) || a_txt || chr(9) || amazon_url FROM dollars
+  WHERE amazon_price_cents IS NOT NULL
+UNION ALL SELECT item_id, 3, chr(9) || 'Walmart' || chr(9) || w_txt || chr(9) || walmart_url FROM dollars
+  WHERE walmart_price_cents IS NOT NULL
+UNION ALL SELECT item_id, 4, chr(9) || 'Ebay' || chr(9) || e_txt || chr(9) || ebay_url FROM dollars
+  WHERE ebay_price_cents IS NOT NULL"""

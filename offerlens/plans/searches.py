@@ -432,3 +432,7 @@ SELECT t.hit_rank, a.item_id, a.title, a.author, a.price_cents AS amazon_price_c
 FROM top t JOIN f a ON a.item_id = t.asin AND a.store = 'amazon'
 LEFT JOIN f w ON w.item_id = t.asin AND w.store = 'walmart'
 LEFT JOIN f e ON e.item_id = t.asin AND e.store = 'ebay'"""
+
+STREAM_SEARCH_COUNTS_HOURLY_SQL = """SELECT to_timestamp(floor(epoch(requested_at) / 3600) * 3600) AS window_start, mode,
+  count(DISTINCT request_id) AS n_requests, count(DISTINCT request_id) FILTER (WHERE term IS NULL) AS n_null_terms
+FROM search_requests GROUP BY 1, 2"""

@@ -110,3 +110,23 @@ def test_count_matches_keeps_zero_counts(spark):
     exact = S.lookup_offers_exact(spark, folder).count()
     contains = S.lookup_offers_contains(spark, folder).count()
     assert (exact, contains) == (0, 7)
+
+
+def test_redeliveries_match_sql(spark):
+    from tests.conftest import rows_of, sql_rows
+
+    lines = feed("amazon", ["A", "B", "C"], written=T0)
+    lines += feed("amazon", ["A", "B", "C", "D"], path="feeds/dt=2026-09-01/amazon.csv.1", written=T0 + dt.timedelta(seconds=5))
+    lines += feed("ebay", ["A", "B"], written=T0)
+    lines += feed("ebay", ["A", "X"], path="feeds/dt=2026-09-01/ebay.csv.1", written=T0 + dt.timedelta(days=1))
+    folder = data_folder(spark, offer_lines=lines)
+    assert rows_of(FJ.feed_file_redeliveries(spark, folder)) == sql_rows(folder, FJ.FEED_FILE_REDELIVERIES_SQL)
+
+
+def test_report_matches_sql(spark):
+    from offerlens.plans import offers as P
+    from tests.builders import golden_lines
+    from tests.conftest import rows_of, sql_rows
+
+    folder = data_folder(spark, offer_lines=golden_lines())
+    assert rows_of(P.price_comparison_report(spark, folder)) == sql_rows(folder, P.PRICE_COMPARISON_REPORT_SQL)
