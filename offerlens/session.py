@@ -62,8 +62,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 def materialize(df, name: str):
     """Write ``df`` as Parquet to a fresh folder in the shared folder and read
-    it back: a lineage cut that survives the loss of any executor."""
+    it back: a lineage cut that survives the loss of any executor.
+
+    A small result may land in few files (adaptive execution merges small
+    shuffle partitions); it is read back spread over the cores, so work that
+    fans out from it (n-gram explosion) does not run in one task."""
+    from offerlens.sources.tables import spread
+
     spark = df.sparkSession
     target = run_folder(spark, name)
     df.write.parquet(target)
-    return spark.read.parquet(target)
+    return spread(spark.read.parquet(target))
