@@ -15,6 +15,7 @@ from offerlens.operators.feeds import label_lines, ok_offers
 from offerlens.operators.pick import first_per_key, newest_first_order
 from offerlens.plans.offers import OK_OFFERS_SQL, offer_lines
 from offerlens.session import run_folder
+from offerlens.sources.feeds import read_feed_files, write_store_feeds
 from offerlens.sources.stored import upsert
 
 LABELLED_COLUMNS = ["store", "path", "line_no", "crawl_date", "status", "item_id", "title", "author", "url", "price_cents"]
@@ -107,6 +108,22 @@ def current_offers_upsert(
     return result
 
 
+def export_offer_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Republish the parsed offers as clean '+' text feeds and scan them back.
+
+    One dataset per crawl and store (``dt=<date>/store=<store>/``), header
+    first, lines in feed order, prices as plain integers; offers whose fields
+    cannot be written unescaped (a carriage return) go to a rejects table.
+    The result is the republished feeds read back as feed lines, so every
+    consumer that reads feed files can be checked against the offers table.
+    """
+    o = ok_offers(offer_lines(spark, data_dir)).withColumn("dt", F.col("crawl_date").cast("string"))
+    target = out_dir or run_folder(spark, "export")
+    rejects = write_store_feeds(o, f"{target}/feeds", ["path", "line_no"], datasets=("dt", "store"))
+    rejects.drop("dt").write.mode("overwrite").parquet(f"{target}/rejects")
+    return read_feed_files(spark, f"{target}/feeds")
+
+
 # ------------------------------------------------------------- health
 
 

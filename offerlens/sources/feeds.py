@@ -67,29 +67,34 @@ def split_exportable(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def write_store_feeds(offers: DataFrame, out_dir: str, order: list[str], single_file: bool = False) -> DataFrame:
-    """Write one text dataset per store (``out_dir/store=<store>/``), header
-    first, rows in ``order``; return the rows that were rejected instead.
+def write_store_feeds(
+    offers: DataFrame, out_dir: str, order: list[str], single_file: bool = False, datasets: tuple[str, ...] = ("store",)
+) -> DataFrame:
+    """Write one text dataset per value of ``datasets`` (folders
+    ``out_dir/<col>=<value>/``), header first, rows in ``order``; return the
+    rows that were rejected instead of written.
 
-    The rows are range-partitioned on (store, header flag, order) and sorted
-    within partitions, so each store's first part file starts with the header
-    and part files follow the order.  ``single_file`` writes one file per
-    store instead (for bounded outputs such as a hard limit).
+    The rows are range-partitioned on (datasets, header flag, order) and
+    sorted within partitions, so each dataset's first part file starts with
+    the header and its part files follow the order.  ``single_file`` writes
+    one file per dataset instead (for bounded outputs such as a hard limit).
     """
     good, bad = split_exportable(offers)
     spark = offers.sparkSession
-    stores = good.select("store").distinct()
-    headers = stores.select("store", F.lit(0).alias("_h"), F.lit(FEED_HEADER).alias("line"), *[F.lit(None).alias(c) for c in order])
+    keys = list(datasets)
+    headers = good.select(*keys).distinct().select(
+        *keys, F.lit(0).alias("_h"), F.lit(FEED_HEADER).alias("line"), *[F.lit(None).alias(c) for c in order]
+    )
     body = good.select(
-        "store", F.lit(1).alias("_h"),
+        *keys, F.lit(1).alias("_h"),
         offer_text("item_id", "title", "author", "url", "price_cents").alias("line"), *order,
     )
     rows = headers.unionByName(body)
-    sort_cols = ["store", "_h", *order]
+    sort_cols = [*keys, "_h", *order]
     if single_file:
-        rows = rows.repartition("store").sortWithinPartitions(*sort_cols)
+        rows = rows.repartition(*keys).sortWithinPartitions(*sort_cols)
     else:
         n = spark.sparkContext.defaultParallelism
         rows = rows.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    rows.select("store", "line").write.mode("overwrite").partitionBy("store").text(out_dir)
+    rows.select(*keys, "line").write.mode("overwrite").partitionBy(*keys).text(out_dir)
     return bad

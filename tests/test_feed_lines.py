@@ -122,3 +122,24 @@ def test_ingest_rerun_leaves_tables_unchanged(spark):
     again = sorted(spark.read.parquet(f"{out}/offers").collect()), sorted(spark.read.parquet(f"{out}/quarantine").collect())
     assert snap == again
     assert len(snap[0]) == 1 and len(snap[1]) == 2
+
+
+def test_export_offer_feeds_round_trip(spark):
+    import os
+
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/odd"
+    back = FJ.export_offer_feeds(spark, data_dir, tempfile.mkdtemp(prefix="export-"))
+    from offerlens.operators.feeds import ok_offers
+    from offerlens.sources.tables import read_table
+
+    cols = ["store", "crawl_date", "item_id", "title", "author", "url", "price_cents"]
+    original = ok_offers(read_table(spark, data_dir, "offer_lines")).where(~F.col("title").rlike("[\\r]")
+                                                                          & ~F.col("author").rlike("[\\r]")
+                                                                          & ~F.col("url").rlike("[\\r]")
+                                                                          & ~F.col("item_id").rlike("[\\r]"))
+    parsed = ok_offers(back)
+    assert sorted(parsed.select(*cols).collect()) == sorted(original.select(*cols).collect())
+    labelled = label_lines(back)
+    headers = labelled.where("status = 'header'").groupBy("store", "crawl_date").count().collect()
+    assert all(r["count"] == 1 for r in headers)
+    assert labelled.where("status NOT IN ('ok', 'header')").count() == 0
