@@ -35,8 +35,9 @@ def local_session(app_name: str = "offerlens", cores: str = "*") -> SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``; a local session without it gets a new
-    temporary folder, which is then also set as the checkpoint folder.
+    Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the context); a local session without either gets a new temporary
+    folder, which is then also set as the checkpoint folder.
     """
     sc = spark.sparkContext
     conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
@@ -44,6 +45,9 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach"
