@@ -64,21 +64,18 @@ def ok_price(line: Column | str) -> Column:
     return F.regexp_extract(_col(line), OK_LINE, 1).try_cast("bigint")
 
 
-def parse_price(text: Column) -> Column:
-    """Integer cents from a price field, NULL unless '-'? digits that fit BIGINT."""
-    trimmed = F.regexp_replace(text, "^[ \\r]+|[ \\r]+\\z", "")
-    return F.when(trimmed.rlike("^-?[0-9]+\\z"), trimmed.try_cast("bigint"))
-
-
 def line_status(line: Column | str) -> Column:
-    """The label of a feed line (see module docstring)."""
-    parts = line_fields(line)
+    """The label of a feed line (see module docstring).
+
+    A line matching the ok pattern with a price that fits has exactly five
+    fields and a valid price, so testing it before the field count gives the
+    same labels with one pattern match for most lines."""
     return (
         F.when(is_header(line), F.lit("header"))
         .when(is_blank(line), F.lit("blank"))
-        .when(F.size(parts) != 5, F.lit("bad_field_count"))
-        .when(parse_price(F.get(parts, 4)).isNull(), F.lit("bad_price"))
-        .otherwise(F.lit("ok"))
+        .when(ok_price(line).isNotNull(), F.lit("ok"))
+        .when(F.size(line_fields(line)) != 5, F.lit("bad_field_count"))
+        .otherwise(F.lit("bad_price"))
     )
 
 
