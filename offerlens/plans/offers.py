@@ -358,6 +358,29 @@ def store_price_difference_summary(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def cheapest_store_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl, how often each store is the cheapest on items at least two
+    stores offer in that crawl, comparing each store's first offer of the
+    crawl; ties go to amazon, then walmart, then ebay."""
+    firsts = _per_crawl_item(offers(spark, data_dir), [
+        F.min(F.when(F.col("store") == s, F.struct("path", "line_no", "price_cents")))["price_cents"].alias(s)
+        for s in STORES
+    ])
+    cands = F.filter(F.array(*[
+        F.when(F.col(s).isNotNull(), F.struct(F.col(s).alias("p"), F.lit(i).alias("r"), F.lit(s).alias("s")))
+        for i, s in enumerate(STORES)
+    ]), lambda x: x.isNotNull())
+    compared = firsts.select("crawl_date", cands.alias("c")).where(F.size("c") >= 2)
+    best = compared.select("crawl_date", F.array_min("c")["s"].alias("store"))
+    per_crawl = best.groupBy("crawl_date").agg(F.count(F.lit(1)).alias("n_items"))
+    wins = best.groupBy("crawl_date", "store").agg(F.count(F.lit(1)).alias("n_cheapest"))
+    stores = per_crawl.select("crawl_date", "n_items", F.explode(F.array(*[F.lit(s) for s in STORES])).alias("store"))
+    return stores.join(wins, ["crawl_date", "store"], "left").select(
+        "crawl_date", "store", "n_items", F.coalesce("n_cheapest", F.lit(0)).cast("bigint").alias("n_cheapest"),
+        (F.coalesce("n_cheapest", F.lit(0)) / F.col("n_items")).alias("share"),
+    )
+
+
 def derived_price_audit(spark: SparkSession, data_dir: str, spread: int = 100) -> DataFrame:
     """Derived-store price ranges per crawl and item against the base range;
     ``within`` is false when a derived price is over ``spread`` cents out."""
@@ -602,3 +625,19 @@ UNION ALL SELECT item_id, 3, chr(9) || 'Walmart' || chr(9) || w_txt || chr(9) ||
   WHERE walmart_price_cents IS NOT NULL
 UNION ALL SELECT item_id, 4, chr(9) || 'Ebay' || chr(9) || e_txt || chr(9) || ebay_url FROM dollars
   WHERE ebay_price_cents IS NOT NULL"""
+
+CHEAPEST_STORE_SHARE_SQL = "WITH h AS (" + PRICE_HISTORY_SQL + """),
+w AS (SELECT crawl_date, item_id,
+        max(first_price_cents) FILTER (WHERE store = 'amazon') AS a,
+        max(first_price_cents) FILTER (WHERE store = 'walmart') AS m,
+        max(first_price_cents) FILTER (WHERE store = 'ebay') AS e
+      FROM h GROUP BY crawl_date, item_id),
+c AS (SELECT crawl_date,
+        CASE WHEN a IS NOT NULL AND (m IS NULL OR a <= m) AND (e IS NULL OR a <= e) THEN 'amazon'
+             WHEN m IS NOT NULL AND (e IS NULL OR m <= e) THEN 'walmart' ELSE 'ebay' END AS store
+      FROM w WHERE (a IS NOT NULL)::INT + (m IS NOT NULL)::INT + (e IS NOT NULL)::INT >= 2),
+n AS (SELECT crawl_date, count(*) AS n_items FROM c GROUP BY crawl_date),
+s AS (SELECT * FROM (VALUES ('amazon'), ('walmart'), ('ebay')) v(store))
+SELECT n.crawl_date, s.store, n.n_items, count(c.store) AS n_cheapest, count(c.store) / n.n_items AS share
+FROM n CROSS JOIN s LEFT JOIN c ON c.crawl_date = n.crawl_date AND c.store = s.store
+GROUP BY n.crawl_date, s.store, n.n_items"""

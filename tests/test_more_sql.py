@@ -20,6 +20,7 @@ CASES = [
     (P.items_added_and_dropped, P.ITEMS_ADDED_AND_DROPPED_SQL),
     (P.store_price_difference_summary, P.STORE_PRICE_DIFFERENCE_SUMMARY_SQL),
     (P.derived_price_audit, P.DERIVED_PRICE_AUDIT_SQL),
+    (P.cheapest_store_share, P.CHEAPEST_STORE_SHARE_SQL),
     (FJ.ingest_offer_feeds, FJ.INGEST_OFFER_FEEDS_SQL),
     (FJ.publish_snapshot, FJ.PUBLISH_SNAPSHOT_SQL),
     (FJ.current_offers_upsert, FJ.CURRENT_OFFERS_UPSERT_SQL),
