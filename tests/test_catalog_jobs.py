@@ -130,3 +130,37 @@ def test_report_matches_sql(spark):
 
     folder = data_folder(spark, offer_lines=golden_lines())
     assert rows_of(P.price_comparison_report(spark, folder)) == sql_rows(folder, P.PRICE_COMPARISON_REPORT_SQL)
+
+
+def test_similar_books_brute_force(spark):
+    import random
+    from collections import Counter
+
+    rng = random.Random(3)
+    listings = []
+    for node in range(6):
+        positions = sorted(rng.sample(range(100), 12 + node * 3))
+        for pos in positions:
+            listings.append((node, f"{rng.randint(0, 14):010d}", pos))
+    folder = data_folder(spark, category_books=listings)
+    got = {(r["asin"], r["rank"]): (r["similar_asin"], r["score"]) for r in C.similar_books(spark, folder).collect()}
+
+    by_node = {}
+    for node, asin, pos in listings:
+        by_node.setdefault(node, []).append((pos, asin))
+    pairs = set()
+    for node, rows in by_node.items():
+        rows.sort()
+        for i, (_, a) in enumerate(rows):
+            for j in range(i + 1, min(i + 4, len(rows))):
+                b = rows[j][1]
+                if a != b:
+                    pairs.add((node, a, b))
+                    pairs.add((node, b, a))
+    score = Counter((a, b) for _, a, b in pairs)
+    want = {}
+    for a in {a for a, _ in score}:
+        ranked = sorted(((b, n) for (x, b), n in score.items() if x == a), key=lambda t: (-t[1], t[0]))[:5]
+        for r, (b, n) in enumerate(ranked, 1):
+            want[(a, r)] = (b, n)
+    assert got == want
