@@ -338,7 +338,7 @@ def similar_books(spark: SparkSession, data_dir: str, neighbours: int = 3, top:
     return ranked.join(titles, "similar_asin", "left").select("asin", "rank", "similar_asin", "similar_title", "score")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements
 # DuckDB SQL over the tables (as views named after them) for some jobs above.
 
 # Each asin's latest lookup.

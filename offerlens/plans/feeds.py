@@ -207,7 +207,7 @@ def dedupe_offer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("store", "line", "n", "n_crawls", F.col("path").alias("first_path"), F.col("line_no").alias("first_line_no"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements
 # DuckDB SQL over the tables (as views named after them) for some jobs above.
 
 # Line status by the rules of offerlens.functions.lines, as a CASE expression.

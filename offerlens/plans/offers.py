@@ -432,7 +432,7 @@ def approx_price_quantiles_per_store(spark: SparkSession, data_dir: str, accurac
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements
 # DuckDB SQL over the tables (as views named after them) that states what
 # some jobs above return; the tests compare each job with its statement.
 

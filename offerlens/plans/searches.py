@@ -319,7 +319,7 @@ def answer_keyword_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements
 # DuckDB SQL over the tables (as views named after them) for some jobs above.
 # Searched terms are matched by a plain nested-loop join here: fine for a
 # check on small tables, which is exactly what the jobs above avoid.

@@ -41,8 +41,7 @@ def feed(store: str, lines: list[str], path: str | None = None, day: dt.date = D
     return [(store, p, i, line, day, written) for i, line in enumerate(lines)]
 
 
-# The two complete comparisons of a saved report of the original service
-# (URLs replaced by example addresses).
+# Two complete comparisons in the printed report format, with example URLs.
 GOLDEN = [
     ("0847847411", "How They Decorated: Inspiration from Great Women of the Twentieth Century", "P. Gaye Tapp",
      {"amazon": 3153, "walmart": 3166, "ebay": 3211}),
