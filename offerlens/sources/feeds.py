@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerlens.functions.lines import FEED_HEADER, offer_text
+from offerlens.session import write_tasks
 
 # A store's feed: <store>.csv, <store>.txt/part-NNNNN, or a store=<store> folder.
 STORE_FROM_PATH = r"(?:^|/)(?:store=)?(amazon|walmart|ebay)(?:\.csv|\.txt|/)"
@@ -94,7 +95,6 @@ def write_store_feeds(
     if single_file:
         rows = rows.repartition(*keys).sortWithinPartitions(*sort_cols)
     else:
-        n = spark.sparkContext.defaultParallelism
-        rows = rows.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+        rows = rows.repartitionByRange(write_tasks(spark), *sort_cols).sortWithinPartitions(*sort_cols)
     rows.select(*keys, "line").write.mode("overwrite").partitionBy(*keys).text(out_dir)
     return bad
