@@ -293,14 +293,16 @@ def keyword_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_keyword_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyword request: the number of catalog hits and the first hit.
 
-    Tokens of all requests are matched against titles and authors in one
-    n-gram join; a book is a hit of a request when it matched every one of
-    the request's distinct tokens.
+    Tokens of all requests are matched against lower-cased titles and authors
+    in one n-gram join.  Each request then takes the books of its rarest
+    token as candidates and keeps those holding every token, so a common
+    token never pairs every request that uses it with every book that has
+    it; the work follows the candidates of the rarest tokens.
     """
     reqs = keyword_requests(spark, data_dir)
     toks = F.array_distinct(F.filter(F.split(F.lower(trim_ws(F.col("term"))), "\\s+"), lambda x: x != ""))
     terms = reqs.select("term").distinct().select("term", toks.alias("toks")).where(F.size("toks") > 0)
-    term_tokens = terms.select("term", F.size("toks").alias("n_toks"), F.explode("toks").alias("tok"))
+    term_tokens = terms.select("term", F.explode("toks").alias("tok"))
     books = read_table(spark, data_dir, "books")
     catalog = latest_books(books).join(new_and_available(read_table(spark, data_dir, "offer_summaries")), "asin", "left_semi")
     docs = catalog.select("asin", F.lower("title").alias("text")).unionByName(
@@ -308,11 +310,28 @@ def answer_keyword_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("text").isNotNull())
     # One row per book and attribute: written once, read by both gram passes.
     docs = materialize(docs, "catalog_text")
-    tok_hits = substring_matches(docs, "text", term_tokens.select("tok").distinct(), "tok").select("tok", "asin").distinct()
+    tok_hits = materialize(
+        substring_matches(docs, "text", term_tokens.select("tok").distinct(), "tok").select("tok", "asin").distinct(),
+        "token_hits",
+    )
+    tok_freq = tok_hits.groupBy("tok").agg(F.count(F.lit(1)).alias("n"))
+    rarest = (
+        term_tokens.join(tok_freq, "tok", "left")
+        .groupBy("term")
+        .agg(F.min(F.struct(F.coalesce(F.col("n"), F.lit(0)).alias("n"), F.col("tok").alias("tok"))).alias("_r"))
+        .where(F.col("_r.n") > 0)  # a token no book holds: the request has no hit
+        .select("term", F.col("_r.tok").alias("tok"))
+    )
+    lowered = catalog.select("asin", F.lower("title").alias("lt"), F.lower("author").alias("la"))
+    every = F.forall(
+        F.col("toks"),
+        lambda t: F.coalesce(F.col("lt").contains(t), F.lit(False)) | F.coalesce(F.col("la").contains(t), F.lit(False)),
+    )
     hits = (
-        term_tokens.join(tok_hits, "tok")
-        .groupBy("term", "asin").agg(F.count(F.lit(1)).alias("m"), F.min("n_toks").alias("n_toks"))
-        .where(F.col("m") == F.col("n_toks"))
+        rarest.join(tok_hits, "tok").select("term", "asin")
+        .join(terms, "term")
+        .join(lowered, "asin")
+        .where(every)
         .groupBy("term").agg(F.count(F.lit(1)).alias("n_hits"), F.min("asin").alias("first_hit"))
     )
     return reqs.join(hits, "term", "left").select(
