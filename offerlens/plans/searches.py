@@ -14,7 +14,7 @@ from offerlens.operators.catalog import latest_books, new_and_available
 from offerlens.operators.compare import line_up_stores
 from offerlens.operators.feeds import BASE_STORE, STORES, ok_offers
 from offerlens.operators.ordering import feed_sequence, global_index
-from offerlens.operators.search import substring_matches
+from offerlens.operators.search import id_fragment_matches, substring_matches
 from offerlens.plans.offers import OK_OFFERS_SQL
 from offerlens.session import materialize, run_folder, write_tasks
 from offerlens.sources.stored import upsert
@@ -200,7 +200,7 @@ def lookup_offers_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _id_matches(items: DataFrame, keys: DataFrame) -> DataFrame:
     """(item_id, hit_id) for every key contained in an item id."""
-    return substring_matches(items, "item_id", keys, "hit_id")
+    return id_fragment_matches(items, "item_id", keys, "hit_id")
 
 
 def lookup_offers_contains(spark: SparkSession, data_dir: str) -> DataFrame:

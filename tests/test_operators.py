@@ -144,3 +144,17 @@ def test_no_python_in_flagship_plan(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
     assert "ReadSchema: struct<store:string,path:string,line_no:bigint,line:string>" in plan
+
+
+def test_id_fragment_matches_equals_brute_force(spark):
+    from offerlens.operators.search import id_fragment_matches
+
+    rng = random.Random(11)
+    ids = sorted({"".join(rng.choice("0123456789XB") for _ in range(rng.randint(1, 10))) for _ in range(200)})
+    ids += ["B" * 40 + "0847", ""]
+    terms = sorted({"".join(rng.choice("0123456789XB") for _ in range(rng.randint(0, 5))) for _ in range(150)} | {"B" * 39})
+    d = spark.createDataFrame([(x,) for x in ids], "item_id string")
+    t = spark.createDataFrame([(x,) for x in terms], "hit_id string")
+    got = sorted((r["item_id"], r["hit_id"]) for r in id_fragment_matches(d, "item_id", t, "hit_id").collect())
+    want = sorted((i, x) for i in ids for x in terms if x in i)
+    assert got == want
