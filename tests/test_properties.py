@@ -41,3 +41,34 @@ def test_first_pick_is_idempotent(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.count() == o.select("store", "item_id").distinct().count()
     assert once.where(F.col("path").isNull()).count() == 0
+
+
+def _jobs():
+    import inspect
+
+    from offerlens.plans import build, feeds
+
+    found = []
+    for module in (P, feeds, C, S, build):
+        for name, fn in vars(module).items():
+            if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
+                params = list(inspect.signature(fn).parameters.values())
+                if [p.name for p in params[:2]] == ["spark", "data_dir"] and all(
+                    p.default is not inspect.Parameter.empty for p in params[2:]
+                ):
+                    found.append(fn)
+    return found
+
+
+# Jobs that normalize Unicode (NFC) through an Arrow-batched pandas UDF.
+USES_PYTHON = {"duplicate_titles_across_asins", "offer_catalog_reconciliation"}
+
+
+@pytest.mark.parametrize("job", _jobs(), ids=lambda j: j.__name__)
+def test_plans_have_no_nested_loops(spark, job):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "BatchEvalPython" not in plan
+    if job.__name__ not in USES_PYTHON:
+        assert "ArrowEvalPython" not in plan
