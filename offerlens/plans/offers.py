@@ -26,6 +26,7 @@ DERIVED_STORES = ("walmart", "ebay")
 
 
 def offer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed lines, one row per line of every feed file."""
     return read_table(spark, data_dir, "offer_lines")
 
 

@@ -284,6 +284,7 @@ def all_offers_for_hits(spark: SparkSession, data_dir: str, keywords: str = DEFA
 
 
 def keyword_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword-mode requests, one row per request id."""
     return (
         _requests(spark, data_dir).where(F.col("mode") == "keywords")
         .groupBy("request_id").agg(F.min("term").alias("term"), F.min("requested_at").alias("requested_at"))
