@@ -35,11 +35,15 @@ def build_offers(entries: DataFrame, seed: int = 42, spread: int = 100) -> DataF
 
 
 def _build(spark: SparkSession, entries: DataFrame, seed: int, out_dir: str | None, single_file: bool, name: str) -> DataFrame:
-    built = build_offers(entries, seed)
     target = out_dir or run_folder(spark, name)
+    # Built once into the output folder; the feeds, the rejects and the
+    # returned rows all read that table.
+    built = build_offers(entries, seed)
+    built.write.mode("overwrite").parquet(f"{target}/offers")
+    built = spark.read.parquet(f"{target}/offers")
     rejects = write_store_feeds(built, f"{target}/feeds", ORDER, single_file=single_file)
     rejects.write.mode("overwrite").parquet(f"{target}/rejects")
-    return built
+    return built.select(*BUILT_COLUMNS)
 
 
 def build_store_feeds(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None, root: int = ROOT) -> DataFrame:

@@ -157,8 +157,9 @@ def answer_search_requests(spark: SparkSession, data_dir: str, out_dir: str | No
     )
     answers = answer_requests(term_requests(spark, data_dir), per_term)
     target = out_dir or run_folder(spark, "answers")
-    upsert(spark, target, answers, ["request_id"], lambda: [F.col("requested_at")])
-    return answers
+    # The stored table read back: the search runs once, for the write.
+    stored = upsert(spark, target, answers, ["request_id"], lambda: [F.col("requested_at")])
+    return stored.select("request_id", "requested_at", "status", "n_items", "n_complete")
 
 
 def answer_requests(requests: DataFrame, per_term: DataFrame) -> DataFrame:
