@@ -14,7 +14,7 @@ from offerlens.functions.timeparts import MICROS_PER_DAY, utc_midnight
 from offerlens.operators.feeds import label_lines, ok_offers
 from offerlens.operators.pick import first_per_key, newest_first_order
 from offerlens.plans.offers import OK_OFFERS_SQL, offer_lines
-from offerlens.session import run_folder, write_tasks
+from offerlens.session import run_folder
 from offerlens.sources.feeds import read_feed_files, write_store_feeds
 from offerlens.sources.stored import upsert
 
@@ -30,8 +30,9 @@ def write_ingested(labelled: DataFrame, offers_dir: str, quarantine_dir: str) ->
     Partitions are overwritten dynamically, so ingesting the same crawl again
     replaces its partitions and a rerun leaves both tables unchanged.  Rows
     are range-partitioned on (store, crawl_date, path, line_no) before the
-    write: each task writes a few partition folders, and a large crawl is
-    split over many tasks instead of landing in one.
+    write (into the session's shuffle partition count, merged by adaptive
+    execution when small): each task writes a few partition folders, and a
+    large crawl is split over many tasks instead of landing in one.
     """
     ok = labelled.where(F.col("status") == "ok").select(
         "store", "crawl_date", "path", "line_no", "item_id", "title", "author", "url", "price_cents", "written_at"
@@ -39,9 +40,8 @@ def write_ingested(labelled: DataFrame, offers_dir: str, quarantine_dir: str) ->
     bad = labelled.where(F.col("status").isin(*QUARANTINED)).select(
         "store", "crawl_date", "path", "line_no", "line", "status", "written_at"
     )
-    n = write_tasks(labelled.sparkSession)
     for df, target in ((ok, offers_dir), (bad, quarantine_dir)):
-        (df.repartitionByRange(n, "store", "crawl_date", "path", "line_no").write.mode("overwrite")
+        (df.repartitionByRange("store", "crawl_date", "path", "line_no").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("store", "crawl_date").parquet(target))
 
 

@@ -16,7 +16,7 @@ from offerlens.operators.feeds import BASE_STORE, STORES, ok_offers
 from offerlens.operators.ordering import feed_sequence, global_index
 from offerlens.operators.search import id_fragment_matches, substring_matches
 from offerlens.plans.offers import OK_OFFERS_SQL
-from offerlens.session import materialize, run_folder, write_tasks
+from offerlens.session import materialize, run_folder
 from offerlens.sources.stored import upsert
 from offerlens.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def clean_search_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     out = out_dir or run_folder(spark, "search_log")
     (clean.withColumn("day", utc_date(F.col("requested_at")))
-     .repartitionByRange(write_tasks(spark), "day", "request_id")
+     .repartitionByRange("day", "request_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
     return clean
 

@@ -78,8 +78,3 @@ def materialize(df, name: str):
     df.write.parquet(target)
     return spread(spark.read.parquet(target))
 
-
-def write_tasks(spark: SparkSession) -> int:
-    """Tasks for a sorted write: the session's shuffle partition count, which
-    a cluster sizes to its data."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerlens.functions.lines import FEED_HEADER, offer_text
-from offerlens.session import write_tasks
 
 # A store's feed: <store>.csv, <store>.txt/part-NNNNN, or a store=<store> folder.
 STORE_FROM_PATH = r"(?:^|/)(?:store=)?(amazon|walmart|ebay)(?:\.csv|\.txt|/)"
@@ -81,7 +80,6 @@ def write_store_feeds(
     one file per dataset instead (for bounded outputs such as a hard limit).
     """
     good, bad = split_exportable(offers)
-    spark = offers.sparkSession
     keys = list(datasets)
     headers = good.select(*keys).distinct().select(
         *keys, F.lit(0).alias("_h"), F.lit(FEED_HEADER).alias("line"), *[F.lit(None).alias(c) for c in order]
@@ -95,6 +93,6 @@ def write_store_feeds(
     if single_file:
         rows = rows.repartition(*keys).sortWithinPartitions(*sort_cols)
     else:
-        rows = rows.repartitionByRange(write_tasks(spark), *sort_cols).sortWithinPartitions(*sort_cols)
+        rows = rows.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
     rows.select(*keys, "line").write.mode("overwrite").partitionBy(*keys).text(out_dir)
     return bad
