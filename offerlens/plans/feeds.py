@@ -47,9 +47,14 @@ def write_ingested(labelled: DataFrame, offers_dir: str, quarantine_dir: str) ->
 
 def ingest_offer_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label every feed line, write ok offers and quarantined lines, and
-    return one labelled row per line (parsed fields NULL unless ok)."""
-    labelled = label_lines(offer_lines(spark, data_dir))
+    return one labelled row per line (parsed fields NULL unless ok).
+
+    Lines are labelled once into ``labelled`` (overwritten on a rerun); the
+    offers and quarantine tables and the result are read from it."""
     out = out_dir or run_folder(spark, "ingest")
+    labelled = label_lines(offer_lines(spark, data_dir))
+    labelled.write.mode("overwrite").parquet(f"{out}/labelled")
+    labelled = spark.read.parquet(f"{out}/labelled")
     write_ingested(labelled, f"{out}/offers", f"{out}/quarantine")
     return labelled.select(*LABELLED_COLUMNS)
 
