@@ -75,12 +75,12 @@ def closure(categories: DataFrame, max_rounds: int = 64) -> DataFrame:
     Breadth-first: each round extends the newest pairs by one edge and keeps
     pairs not seen before, so the first time a pair appears is its shortest
     distance.  Stops when a round adds nothing, which always happens because
-    pairs are finite.  Each round's result is written to the shared folder,
-    which cuts the lineage.
+    pairs are finite.  The edges and each round's new pairs are written to
+    the shared folder, which cuts the lineage.
     """
-    e = categories.where(F.col("parent_id").isNotNull()).select(
+    e = materialize(categories.where(F.col("parent_id").isNotNull()).select(
         F.col("parent_id").alias("a"), F.col("node_id").alias("d")
-    ).distinct()
+    ).distinct(), "edges")
     known = materialize(e.select("a", "d", F.lit(1).alias("distance")), "closure")
     frontier = known
     for step in range(2, max_rounds + 2):
@@ -94,6 +94,7 @@ def closure(categories: DataFrame, max_rounds: int = 64) -> DataFrame:
         nxt = materialize(nxt, "closure")
         if nxt.isEmpty():
             break
-        known = materialize(known.unionByName(nxt), "closure")
+        # Every round is a written table, so their union recomputes nothing.
+        known = known.unionByName(nxt)
         frontier = nxt
     return known.where(F.col("a") != F.col("d")).select(F.col("a").alias("ancestor_id"), F.col("d").alias("descendant_id"), F.col("distance").cast("int"))
