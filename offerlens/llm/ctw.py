@@ -23,11 +23,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.text import documents, keep
+from offerlens.llm.text import documents, keep, slices
 
 DEPTH = 5
 SHARE = 1 << 16  # a context is kept if it holds at least 1 / SHARE of the training bytes
 STRETCH = 512
+MOST_HELD = 2_000_000  # counts a task holds before it passes them on
 END = b"\n"  # closes a text; never part of a word
 
 
@@ -36,10 +37,10 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
-def lay_out(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts as one run of bytes, each after ``DEPTH`` end marks as its
     context, with the first and last position that count for each text."""
-    bodies = [END * DEPTH + b" ".join(words) + END for words in texts]
+    bodies = [END * DEPTH + text + END for text in texts]
     ends = np.cumsum([len(b) for b in bodies])
     return np.frombuffer(b"".join(bodies), np.uint8), ends - [len(b) - DEPTH for b in bodies], ends
 
@@ -49,18 +50,27 @@ def count_stretches(training: DataFrame) -> DataFrame:
     its count ``n`` over all training texts."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            run, starts, ends = lay_out([words_of(t) for t in batch.column("text").to_pylist()])
-            if not len(run):
-                continue
+        held, size = [], 0
+
+        def counted() -> pa.RecordBatch:
+            grams, place = np.unique(np.concatenate([g for g, _ in held] or [np.empty(0, np.int64)]), return_inverse=True)
+            n = np.bincount(place, np.concatenate([n for _, n in held] or [np.empty(0)]), len(grams))
+            return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n.astype(np.int64))], ["gram", "n"])
+
+        for texts in slices(batches):
+            run, starts, ends = lay_out([b" ".join(words_of(t)) for t in texts.column("text").to_pylist()])
             gram = np.zeros(len(run) - DEPTH, np.int64)
             for k in range(DEPTH + 1):
                 gram = (gram << 8) | run[k:k + len(gram)]
             padding = np.zeros(len(run) + 1, np.int8)
             np.add.at(padding, np.append(0, ends[:-1]), 1)
             np.add.at(padding, starts, -1)
-            gram, n = np.unique(gram[np.cumsum(padding)[DEPTH:-1] == 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], ["gram", "n"])
+            held.append(np.unique(gram[np.cumsum(padding, dtype=np.int8)[DEPTH:-1] == 0], return_counts=True))
+            size += len(held[-1][0])
+            if size > MOST_HELD:
+                yield counted()
+                held, size = [], 0
+        yield counted()
 
     return documents(training).mapInArrow(tally, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -95,40 +105,51 @@ def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([s[:, ::2] for s in levels], axis=1), np.concatenate([s[:, 1::2] for s in levels], axis=1)
 
 
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """From contexts (sorted integers) and their byte counts for each depth, the
-    walking table: for state and byte, the next state and the log10 probability.
-
-    Level 0 has the empty context; the parent of a kept context is kept too.
-    """
-    parents = [np.zeros(1, int)] + [
-        np.searchsorted(levels[d - 1][0], levels[d][0] & ((1 << 8 * (d - 1)) - 1)) for d in range(1, len(levels))]
+def _mix(decisions: list[tuple[np.ndarray, np.ndarray]], parents: list[np.ndarray]) -> list[np.ndarray]:
+    """For each depth, context and decision, the mixed probability of a one
+    when no deeper context is known.  Decisions do not depend on each other."""
     # From the deepest contexts up: evidence of the subtree, and the share of a context's own estimate in it.
     own, below = [], None
-    for d in range(len(levels) - 1, -1, -1):
-        zeros, ones = _decisions(levels[d][1])
+    for (zeros, ones), parent in zip(reversed(decisions), reversed(parents)):
+        zeros, ones = zeros.astype(float), ones.astype(float)
         alone = _evidence(zeros, ones)
         rest0, rest1 = zeros.copy(), ones.copy()
         if below is None:
             weight, total = np.ones_like(alone), alone
         else:
-            up, total_below, z, o = below
-            np.subtract.at(rest0, up, z)
-            np.subtract.at(rest1, up, o)
+            up, total_below, zeros_below, ones_below = below
+            np.subtract.at(rest0, up, zeros_below)
+            np.subtract.at(rest1, up, ones_below)
             split = _evidence(rest0, rest1)
             np.add.at(split, up, total_below)
             total = np.logaddexp(alone, split) - np.log(2)
             weight = np.exp(alone - np.log(2) - total)
-        own.append((weight.astype(np.float32), ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32),
-                    ((rest1 + 0.5) / (rest0 + rest1 + 1)).astype(np.float32)))
-        below = parents[d], total, zeros, ones
-    own.reverse()
+        own.append((weight, (ones + 0.5) / (zeros + ones + 1), (rest1 + 0.5) / (rest0 + rest1 + 1)))
+        below = parent, total, zeros, ones
     # From the root down: mix the estimates along each path; what is left goes to the "other" context.
+    found, mixed, left = [], np.zeros((1, 1)), np.ones((1, 1))
+    for (weight, estimate, other), parent in zip(reversed(own), parents):
+        mixed, left = mixed[parent] + left[parent] * weight * estimate, left[parent] * (1 - weight)
+        found.append(mixed + left * other)
+    return found
+
+
+def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """From contexts (sorted integers) and their byte counts for each depth, the
+    walking table: for state and byte, the next state and the log10 probability.
+
+    Level 0 has the empty context; the parent of a kept context is kept too.
+    """
+    parents = [np.zeros(1, int)] + [
+        np.searchsorted(levels[d - 1][0], levels[d][0] & ((1 << 8 * (d - 1)) - 1)) for d in range(1, len(levels))]
+    decisions = [_decisions(counts) for _, counts in levels]
+    ones = [np.empty((len(contexts), 255), np.float32) for contexts, _ in levels]
+    for k in range(0, 255, 15):
+        for one, part in zip(ones, _mix([(z[:, k:k + 15], o[:, k:k + 15]) for z, o in decisions], parents)):
+            one[:, k:k + 15] = part
     first = np.cumsum([0] + [len(c) for c, _ in levels])
-    steps, logs, mixed, left = [], [], np.zeros((1, 255), np.float32), np.ones((1, 255), np.float32)
-    for d, ((contexts, _), (weight, estimate, other)) in enumerate(zip(levels, own)):
-        mixed, left = mixed[parents[d]] + left[parents[d]] * weight * estimate, left[parents[d]] * (1 - weight)
-        one = mixed + left * other
+    steps, logs = [], []
+    for d, ((contexts, _), one) in enumerate(zip(levels, ones)):
         log = np.zeros((len(contexts), 1), np.float32)
         for k in range(8):
             p = one[:, (1 << k) - 1:(2 << k) - 1]
@@ -158,13 +179,13 @@ def learn_tree(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         kept = by_context.where(F.col("total") >= total / SHARE).select("context", F.explode("bytes").alias("b")).select(
             "context", "b.byte", "b.n").toPandas()
         contexts, row = np.unique(kept["context"].to_numpy(np.int64), return_inverse=True)
-        table = np.zeros((max(len(contexts), d == 0), 256))
+        table = np.zeros((max(len(contexts), d == 0), 256), np.int64)
         table[row, kept["byte"].to_numpy(int)] = kept["n"]
         levels.append((contexts if len(contexts) or d else np.zeros(1, np.int64), table))
     return build_tree(levels[::-1])
 
 
-def walk(steps: np.ndarray, logs: np.ndarray, texts: list[list[bytes]]) -> np.ndarray:
+def walk(steps: np.ndarray, logs: np.ndarray, texts: list[bytes]) -> np.ndarray:
     """log10 probability of each text: its bytes and the end mark."""
     run, starts, ends = lay_out(texts)
     n = -(-len(run) // STRETCH)
@@ -187,8 +208,8 @@ def count_words(training: DataFrame) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = Counter()
-            for text in batch.column("text").to_pylist():
-                found.update(words_of(text))
+            for text in batch.column("text"):
+                found.update(words_of(text.as_py()))
                 found[END] += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
@@ -216,7 +237,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
         known, steps, logs = model.value
         known = {w: float(np.log10(n + 0.1)) for w, n in known.items()}
         part, row = TaskContext.get().partitionId() << 33, 0
-        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
+        for batch in slices(batches):
             texts = [words_of(t) for t in batch.column("text").to_pylist()]
             rare = [[w for w in words if w not in known] for words in texts]
             common = [sum(map(known.get, filter(known.__contains__, words))) for words in texts]
@@ -224,7 +245,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(part + row + np.arange(len(texts))), pa.array(sizes + 1),
                  pa.array(sizes - [len(r) for r in rare]), pa.array([float(c) for c in common]),
-                 pa.array(walk(steps, logs, texts)),
+                 pa.array(walk(steps, logs, [b" ".join(w) for w in texts])),
                  pa.array([sum(map(len, w)) + max(len(w), 1) for w in texts], pa.int64()),
                  pa.array(rare, pa.list_(pa.binary()))],
                 ["doc_id", "row", "n_tokens", "common", "common_log", "score", "n_bytes", "rare"])

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.text import documents
+from offerlens.llm.text import documents, slices
 
 SEPARATOR = re.compile(r"[\W_]+")
 CLASS_RATIO = 1.15  # longest to shortest item hashed with windows of one size
@@ -150,7 +150,7 @@ def find_passages(
 
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             matcher = Matcher(items.value, share, recall)
-            for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
+            for batch in slices(batches):
                 ids = batch.column("doc_id").to_pylist()
                 rows = [{"doc_id": ids[text], "item_id": item_id, "edits": edits, "at": at}
                         for text, i, edits, at in matcher.find(batch.column("text").to_pylist())

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.llm.text import slices
+
 STRETCH = 256  # letters read in one go; a phrase ends where a stretch does
 UNKNOWN = "und"
 
@@ -150,21 +152,19 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parse = parser(shared.value)
         bits = np.array(parse.bits)
-        for batch in batches:
-            for i in range(0, batch.num_rows, 2000):
-                part = batch.slice(i, 2000)
-                cost, letters = parse.phrases([t or "" for t in part.column("text").to_pylist()])
-                if len(bits):
-                    cost = cost * bits
-                    best, two = cost.argmin(axis=1), np.sort(cost, axis=1)[:, :2]
-                    score = 1 - two[:, 0] / np.maximum(two[:, -1], 1e-9) if len(bits) > 1 else np.ones(len(cost))
-                else:
-                    letters[:] = False
-                    best, score = np.zeros(len(letters), int), np.zeros(len(letters))
-                names = [parse.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc"), pa.array(names, pa.string()), pa.array(np.where(letters, score, 0.0))],
-                    ["doc", "lang_pred", "score"])
+        for batch in slices(batches):
+            cost, letters = parse.phrases([t or "" for t in batch.column("text").to_pylist()])
+            if len(bits):
+                cost = cost * bits
+                best, two = cost.argmin(axis=1), np.sort(cost, axis=1)[:, :2]
+                score = 1 - two[:, 0] / np.maximum(two[:, -1], 1e-9) if len(bits) > 1 else np.ones(len(cost))
+            else:
+                letters[:] = False
+                best, score = np.zeros(len(letters), int), np.zeros(len(letters))
+            names = [parse.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), pa.array(names, pa.string()), pa.array(np.where(letters, score, 0.0))],
+                ["doc", "lang_pred", "score"])
 
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("text"))
     kind = whole.schema["doc"].dataType.simpleString()

@@ -7,6 +7,10 @@ start, so further columns of any name pass by without clashing.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,20 @@ def id_remainder(modulus: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % modulus
 
 
+def slices(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Each batch of documents in slices of about ``size`` bytes of text, or
+    one document, so that the memory of a task does not depend on batch sizes."""
+    for batch in batches:
+        start, held = 0, 0
+        for i, n in enumerate(pc.binary_length(batch.column("text")).to_pylist()):
+            if held and held + (n or 0) > size:
+                yield batch.slice(start, i - start)
+                start, held = i, 0
+            held += (n or 0) + 1
+        if held:
+            yield batch.slice(start)
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back: work done once, and
     still there when executors are lost."""
