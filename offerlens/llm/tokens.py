@@ -17,6 +17,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 CUT = re.compile(r" (?=\S)(?<=\S )")
+# Latin letters without a decomposed form to compose, and signs that never join a letter in one token.
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+SIGNS = "!#$%&()*+,-./:;<=>?@[]^_{|}~"
 
 
 class PieceEncoder:
@@ -25,18 +28,44 @@ class PieceEncoder:
     ``remembered`` bounds the pieces kept between batches (memory, not results).
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 400_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 600_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         # Marker strings inside a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
+        self.spelling = {ord(c): self._spell(c) for c in LETTERS}
+        self.space = self._spell(" a").removesuffix(self._spell("a"))
         self.remembered = remembered
         self.ids: dict[str, bytes] = {}
 
     def _learn(self, pieces: Iterable[str]) -> None:
-        new = [p for p in pieces if p not in self.ids]
-        for piece, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        """Add the ids of ``pieces``.  Most are a word of plain letters, perhaps
+        with signs after it: the tokenizer would always split these alike, so
+        they go to its merging model directly, which is several times faster."""
+        others = []
+        for piece in pieces:
+            if piece in self.ids:
+                continue
+            start = piece[:1] == " "
+            word = piece.rstrip(SIGNS)
+            signs, letters = piece[len(word):], word[start:]
+            if not letters or letters.strip(LETTERS) or (signs and signs not in self.ids):
+                others.append(piece)
+                continue
+            bare = piece[:len(word)]
+            if bare not in self.ids:
+                code = self.merge((self.space if start else "") + letters.translate(self.spelling))
+                self.ids[bare] = np.array([t.id for t in code], "<u4").tobytes()
+            if signs:
+                self.ids[piece] = self.ids[bare] + self.ids[signs]
+        for piece, code in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.ids[piece] = np.array(code.ids, "<u4").tobytes()
 
+    def _spell(self, text: str) -> str:
+        """How the merging model gets to see ``text``."""
+        plain = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         out = []
         # Groups of texts bound how many pieces are new at once.
@@ -47,7 +76,9 @@ class PieceEncoder:
                 cut.append([first, *[" " + p for p in rest]])
             if len(self.ids) > self.remembered:
                 self.ids = {}
-            self._learn({p for pieces in cut for p in pieces})
+            new = {p for pieces in cut for p in pieces}
+            self._learn({p[len(p.rstrip(SIGNS)):] for p in new} - {""})
+            self._learn(new)
             out += [b"".join(map(self.ids.__getitem__, pieces)) for pieces in cut]
         return out
 
