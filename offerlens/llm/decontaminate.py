@@ -81,40 +81,55 @@ class Matcher:
             hashes = []
             for _ in range(rounds):
                 steps = np.sort(rng.choice(2 * low - 1, min(SAMPLED, 2 * low - 1), replace=False))
-                turns = rng.integers(1, 2**31, 2 * low) * 2 + 1
-                keys = self.hash(flat.ravel(), np.arange(len(members)) * 2 * low, steps, turns)
+                turns = rng.integers(0, 2, (int(steps[-1]) + 1, len(vocabulary) + 1), dtype=np.int8)
+                shown = np.zeros((len(steps), len(vocabulary) + 1), bool)
+                starts = np.arange(len(members)) * 2 * low
+                keys, _ = self.hash(flat.ravel(), starts, steps, turns, shown, True)
                 order = np.argsort(keys, kind="stable")
-                hashes.append((steps, turns, keys[order], np.array(members)[order]))
+                hashes.append((steps, turns, shown, keys[order], np.array(members)[order]))
             self.classes.append((low, math.ceil(low - 2 * share * longest), hashes))
+        self.room = np.zeros(2 * max((low for low, _, _ in self.classes), default=0) + 1, np.int32)
 
     @staticmethod
-    def hash(words: np.ndarray, at: np.ndarray, steps: np.ndarray, turns: np.ndarray) -> np.ndarray:
-        """The words that walks from the positions ``at`` show at ``steps``, as one number each."""
-        key, at, last = np.zeros(len(at), np.uint64), at.copy(), len(words) - 1
-        for step in range(int(steps[-1]) + 1):
-            shown = words[np.minimum(at, last)].astype(np.uint64)
-            if step in steps:
-                key = (key ^ shown) * np.uint64(0x9E3779B97F4A7C15)
+    def hash(
+        words: np.ndarray, at: np.ndarray, steps: np.ndarray, turns: np.ndarray, seen: np.ndarray, note: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The words that walks from the positions ``at`` show at ``steps``, as
+        one number each, and which walks these are.
+
+        ``seen`` has the words that items show at these steps.  With ``note``
+        it is filled in, else walks that show any other word end early.
+        """
+        walks, key, k, at = np.arange(len(at)), np.zeros(len(at), np.uint64), 0, at.copy()
+        for step, turn in enumerate(turns):
+            shown = words[at]
+            if step == steps[k]:
+                if note:
+                    seen[k][shown] = True
+                else:
+                    on = np.flatnonzero(seen[k][shown])
+                    walks, key, at, shown = walks[on], key[on], at[on], shown[on]
+                key = (key ^ shown.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
                 key ^= key >> np.uint64(29)
-            at += ((shown * np.uint64(turns[step]) >> np.uint64(17)) & np.uint64(1)).astype(at.dtype)
-        return key
+                k += 1
+            at += turn[shown]
+        return key, walks
 
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int]]:
         """(text, item, edits, first word of the window) for every item in every text."""
         coded = [np.fromiter(map(self.ids.get, w, [0] * len(w)), np.int32, len(w)) for w in map(words_of, texts)]
         ends = np.cumsum([len(c) for c in coded])
-        words = np.concatenate([*coded, np.zeros(1, np.int32)])
+        words = np.concatenate([*coded, self.room])
         known = np.append(0, np.cumsum(words > 0))
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for low, least, hashes in self.classes:
-            start = np.arange(len(words) - 1)
-            start = start[known[np.minimum(start + low, len(words))] - known[start] >= max(least, 1)]
+            start = np.flatnonzero(known[low:] - known[:-low] >= max(least, 1))
             tried = set()
-            for steps, turns, keys, members in hashes if len(start) else []:
-                made = self.hash(words, start, steps, turns)
+            for steps, turns, seen, keys, members in hashes if len(start) else []:
+                made, walks = self.hash(words, start, steps, turns, seen)
                 left, right = np.searchsorted(keys, made), np.searchsorted(keys, made, "right")
                 for k in np.flatnonzero(right > left):
-                    tried.update((int(start[k]), int(i)) for i in members[left[k]:right[k]])
+                    tried.update((int(start[walks[k]]), int(i)) for i in members[left[k]:right[k]])
             for at, i in sorted(tried):
                 text, item = int(np.searchsorted(ends, at, "right")), self.coded[i]
                 reach = int(self.share * len(item))
