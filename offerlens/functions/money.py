@@ -13,14 +13,9 @@ def cents_to_dollars(cents: Column) -> Column:
 def dollar_text(cents: Column) -> Column:
     """'$' and the amount with two decimals, no thousands separator: -5 -> '$-0.05'.
 
-    Built from integer parts, so it is exact for every BIGINT and NULL stays NULL.
+    Built from the digits, so it is exact for every BIGINT and NULL stays NULL.
     """
-    mag = F.abs(cents)
+    digits = F.ltrim(cents.cast("string"), F.lit("-"))
+    digits = F.when(F.length(digits) < 3, F.lpad(digits, 3, "0")).otherwise(digits)
     sign = F.when(cents < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.when(
-        cents.isNotNull(),
-        F.concat(
-            F.lit("$"), sign, (mag / 100).cast("bigint").cast("string"), F.lit("."),
-            F.lpad((mag % 100).cast("string"), 2, "0"),
-        ),
-    )
+    return F.concat(F.lit("$"), sign, F.regexp_replace(digits, "(..)$", ".$1"))

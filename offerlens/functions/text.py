@@ -11,17 +11,17 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 # Characters Python's str.strip() treats as white space, as a Java regex class.
-_WS = "[\\s\\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000\\u001c-\\u001f\\u0085]"
+WHITE_SPACE = "[\\s\\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000\\u001c-\\u001f\\u0085]"
 
 
 def trim_ws(c: Column) -> Column:
     """Remove leading and trailing white space (Unicode-aware), NULL stays NULL."""
-    return F.regexp_replace(c, f"^{_WS}+|{_WS}+\\z", "")
+    return F.regexp_replace(c, f"^{WHITE_SPACE}+|{WHITE_SPACE}+\\z", "")
 
 
 def collapse_ws(c: Column) -> Column:
     """Trim and collapse inner white-space runs to one space."""
-    return trim_ws(F.regexp_replace(c, f"{_WS}+", " "))
+    return trim_ws(F.regexp_replace(c, f"{WHITE_SPACE}+", " "))
 
 
 @pandas_udf(StringType())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +71,7 @@ def listings_of_visits(visits: DataFrame, category_books: DataFrame, books: Data
     )
 
 
-def closure(categories: DataFrame, max_rounds: int = 64) -> DataFrame:
+def closure(categories: DataFrame) -> DataFrame:
     """All (ancestor, descendant, distance) pairs over parent -> child edges.
 
     Breadth-first: each round extends the newest pairs by one edge and keeps
@@ -83,7 +85,7 @@ def closure(categories: DataFrame, max_rounds: int = 64) -> DataFrame:
     ).distinct(), "edges")
     known = materialize(e.select("a", "d", F.lit(1).alias("distance")), "closure")
     frontier = known
-    for step in range(2, max_rounds + 2):
+    for step in count(2):
         nxt = (
             frontier.alias("f").join(e.alias("e"), F.col("f.d") == F.col("e.a"))
             .select(F.col("f.a").alias("a"), F.col("e.d").alias("d"))

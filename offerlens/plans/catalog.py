@@ -49,7 +49,7 @@ def category_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     return closure(_t(spark, data_dir, "categories"))
 
 
-def category_paths(spark: SparkSession, data_dir: str, root: int = ROOT, max_depth: int = 64) -> DataFrame:
+def category_paths(spark: SparkSession, data_dir: str, root: int = ROOT) -> DataFrame:
     """Every path from the root to each reachable node, as ids and names.
 
     Grown one edge per round from the root; a path never revisits a node, so
@@ -65,7 +65,7 @@ def category_paths(spark: SparkSession, data_dir: str, root: int = ROOT, max_dep
     )
     start = materialize(start, "paths")
     paths, frontier = start, start
-    for _ in range(max_depth):
+    while True:
         nxt = (
             frontier.join(e, F.col("node_id") == F.col("_p"))
             .where(~F.array_contains(F.col("path_ids"), F.col("_c")))
@@ -125,9 +125,10 @@ def category_store_coverage(spark: SparkSession, data_dir: str, root: int = ROOT
         .select("node_id", "asin").distinct()
     )
     lines = read_table(spark, data_dir, "offer_lines")
-    newest = lines.agg(F.max("crawl_date").alias("crawl_date"))
+    # One date, fetched first, so that the scan skips older crawls.
+    newest = lines.agg(F.max("crawl_date")).first()[0]
     offered = (
-        ok_offers(lines.join(newest, "crawl_date", "left_semi"))
+        ok_offers(lines.where(F.col("crawl_date") == F.lit(newest)))
         .groupBy(F.col("item_id").alias("asin"))
         .agg(*[F.max((F.col("store") == s).cast("int")).alias(s) for s in STORES])
     )
@@ -190,8 +191,10 @@ def limit_whole_categories(spark: SparkSession, data_dir: str, n: int = 5000, ro
 
 
 def current_book_attributes(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Upsert the latest lookup per asin into a stored table and return it;
-    lookups are counted and the first lookup time kept across merges."""
+    """Upsert the latest lookup per asin into a stored table and return it.
+
+    Each run reads all lookups, so its row replaces the stored one whole: the
+    lookup count and first lookup time are those of the lookups there are."""
     books = _t(spark, data_dir, "books")
     batch = (
         latest_books(books)
@@ -199,8 +202,7 @@ def current_book_attributes(spark: SparkSession, data_dir: str, table_dir: str |
         .select("asin", "title", "author", "detail_url", "fetched_at", "first_fetched_at", "n_lookups")
     )
     target = table_dir or run_folder(spark, "current_books")
-    return upsert(spark, target, batch, ["asin"], newest_fetch_order,
-                  combine={"first_fetched_at": F.min, "n_lookups": lambda c: F.sum(c).cast("bigint")})
+    return upsert(spark, target, batch, ["asin"], newest_fetch_order, new_wins=True)
 
 
 def books_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,8 +250,11 @@ def validate_book_records(spark: SparkSession, data_dir: str, out_dir: str | Non
         ("no_url", _blank(F.col("detail_url"))),
     ]
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
-    checked = books.select("*", reasons.alias("reasons")).withColumn("valid", F.size("reasons") == 0)
     out = out_dir or run_folder(spark, "validated_books")
+    checked = books.select("*", reasons.alias("reasons")).withColumn("valid", F.size("reasons") == 0)
+    # Checked once; both tables and the result read that.
+    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
     checked.where("valid").drop("valid", "reasons").write.mode("overwrite").parquet(f"{out}/clean")
     checked.where("not valid").drop("valid").write.mode("overwrite").parquet(f"{out}/quarantine")
     return checked.select("asin", "fetched_at", "valid", "reasons")
@@ -270,6 +275,9 @@ def normalize_offer_summaries(spark: SparkSession, data_dir: str, out_dir: str |
         .when(F.col("price_cents").isNull(), F.lit("no_price")).alias("reason"),
     )
     out = out_dir or run_folder(spark, "summaries")
+    # Tagged once; the quarantine and the result read that.
+    tagged.write.mode("overwrite").parquet(f"{out}/tagged")
+    tagged = spark.read.parquet(f"{out}/tagged")
     tagged.where(F.col("reason").isNotNull()).drop("condition").write.mode("overwrite").parquet(f"{out}/quarantine")
     kept = tagged.where(F.col("reason").isNull()).select(
         "asin", "item_condition", "available", "price_cents", "fetched_at", "condition"

@@ -14,49 +14,84 @@ from offerlens.functions.timeparts import MICROS_PER_DAY, utc_midnight
 from offerlens.operators.feeds import label_lines, ok_offers
 from offerlens.operators.pick import first_per_key, newest_first_order
 from offerlens.plans.offers import OK_OFFERS_SQL, offer_lines
-from offerlens.session import run_folder
+from offerlens.session import materialize, run_folder
 from offerlens.sources.feeds import read_feed_files, write_store_feeds
-from offerlens.sources.stored import upsert
+from offerlens.sources.stored import qualified, read_partitioned, upsert
 
 LABELLED_COLUMNS = ["store", "path", "line_no", "crawl_date", "status", "item_id", "title", "author", "url", "price_cents"]
 # Statuses that go to quarantine; headers and blank lines are dropped.
 QUARANTINED = ("bad_field_count", "bad_price")
 
 
+def _with_other_files(spark: SparkSession, target: str, new: DataFrame, delivered: DataFrame) -> DataFrame:
+    """``new`` rows plus what the table at ``target`` holds of other files in
+    the same partitions; rows of the ``delivered`` files give way."""
+    stored = read_partitioned(spark, target)
+    if stored is None:
+        return new
+    touched = delivered.select("store", "crawl_date").distinct()
+    others = stored.join(touched, ["store", "crawl_date"], "left_semi").join(delivered, ["store", "crawl_date", "path"], "left_anti")
+    # Written first: the partitions they come from are about to be replaced.
+    return new.unionByName(materialize(others.select(*new.columns), "other_files"))
+
+
 def write_ingested(labelled: DataFrame, offers_dir: str, quarantine_dir: str) -> None:
     """Write ok rows to the offers table and malformed rows, with the raw line
     and status, to quarantine; both partitioned by store and crawl_date.
 
-    Partitions are overwritten dynamically, so ingesting the same crawl again
-    replaces its partitions and a rerun leaves both tables unchanged.  Rows
-    are range-partitioned on (store, crawl_date, path, line_no) before the
-    write (into the session's shuffle partition count, merged by adaptive
-    execution when small): each task writes a few partition folders, and a
-    large crawl is split over many tasks instead of landing in one.
+    Only the partitions of the delivered files are rewritten, and in them only
+    the rows of these files: a late file joins its crawl, and a file delivered
+    anew replaces its own rows.  Quarantined lines that are no longer malformed
+    stay listed with status ``corrected``.  A file delivered anew without any
+    usable line leaves a crawl's offers in place if they were the only ones.
+
+    Rows are range-partitioned on (store, crawl_date, path, line_no) before the
+    write, so a large crawl is split over many tasks.
     """
+    spark = labelled.sparkSession
     ok = labelled.where(F.col("status") == "ok").select(
         "store", "crawl_date", "path", "line_no", "item_id", "title", "author", "url", "price_cents", "written_at"
     )
     bad = labelled.where(F.col("status").isin(*QUARANTINED)).select(
         "store", "crawl_date", "path", "line_no", "line", "status", "written_at"
     )
+    delivered = labelled.select("store", "crawl_date", "path").distinct()
+    earlier = read_partitioned(spark, quarantine_dir)
+    if earlier is not None:
+        mended = earlier.join(delivered, ["store", "crawl_date", "path"], "left_semi").join(
+            bad, ["store", "crawl_date", "path", "line_no"], "left_anti").withColumn("status", F.lit("corrected"))
+        bad = bad.unionByName(materialize(mended.select(*bad.columns), "corrected_lines"))
     for df, target in ((ok, offers_dir), (bad, quarantine_dir)):
-        (df.repartitionByRange("store", "crawl_date", "path", "line_no").write.mode("overwrite")
+        (_with_other_files(spark, target, df, delivered)
+         .repartitionByRange("store", "crawl_date", "path", "line_no").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("store", "crawl_date").parquet(target))
 
 
+def _ingest(lines: DataFrame, out: str) -> DataFrame:
+    """Label ``lines`` once into ``labelled`` (overwritten on a rerun), write the
+    offers and quarantine tables from it and return it."""
+    label_lines(lines).write.mode("overwrite").parquet(f"{out}/labelled")
+    labelled = lines.sparkSession.read.parquet(f"{out}/labelled")
+    write_ingested(labelled, f"{out}/offers", f"{out}/quarantine")
+    return labelled.select(*LABELLED_COLUMNS)
+
+
 def ingest_offer_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label every feed line, write ok offers and quarantined lines, and
-    return one labelled row per line (parsed fields NULL unless ok).
+    return one labelled row per line (parsed fields NULL unless ok)."""
+    return _ingest(offer_lines(spark, data_dir), out_dir or run_folder(spark, "ingest"))
 
-    Lines are labelled once into ``labelled`` (overwritten on a rerun); the
-    offers and quarantine tables and the result are read from it."""
-    out = out_dir or run_folder(spark, "ingest")
-    labelled = label_lines(offer_lines(spark, data_dir))
-    labelled.write.mode("overwrite").parquet(f"{out}/labelled")
-    labelled = spark.read.parquet(f"{out}/labelled")
-    write_ingested(labelled, f"{out}/offers", f"{out}/quarantine")
-    return labelled.select(*LABELLED_COLUMNS)
+
+def ingest_feed_folder(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest raw feed files as delivered: single ``.csv`` files and folders of
+    part files anywhere under ``feed_dir``.
+
+    Lines may end in LF, CR or both, and a byte-order mark that opens a file is
+    dropped.  Same tables and result as ``ingest_offer_feeds``."""
+    lines = read_feed_files(spark, feed_dir, any_line_end=True)
+    opening = (F.col("line_no") == 0) & F.col("line").startswith("\ufeff")
+    lines = lines.withColumn("line", F.when(opening, F.expr("substring(line, 2)")).otherwise(F.col("line")))
+    return _ingest(lines, out_dir or run_folder(spark, "ingest_folder"))
 
 
 def publish_snapshot(spark: SparkSession, data_dir: str, publish_dir: str | None = None) -> DataFrame:
@@ -64,21 +99,22 @@ def publish_snapshot(spark: SparkSession, data_dir: str, publish_dir: str | None
     crawl and return the published table as read back.
 
     The whole table is overwritten (static mode), so stores absent from the
-    new crawl disappear too.  The input is never read from ``publish_dir``.
+    new crawl disappear too.  A ``publish_dir`` that lies in the input folder
+    or holds it is refused, because publishing would destroy the input.
     """
     target = publish_dir or run_folder(spark, "published")
-    if target.rstrip("/").startswith(data_dir.rstrip("/")):
-        raise ValueError("the published table must not live inside the input folder")
+    source, goal = (qualified(spark, p).rstrip("/") + "/" for p in (data_dir, target))
+    if source.startswith(goal) or goal.startswith(source):
+        raise ValueError("the published table and the input folder must not contain each other")
     lines = offer_lines(spark, data_dir)
-    newest = lines.agg(F.max("crawl_date").alias("crawl_date"))
-    snap = ok_offers(lines.join(newest, "crawl_date", "left_semi")).select(
+    # One date, fetched first, so that the scan skips older crawls.
+    newest = lines.agg(F.max("crawl_date")).first()[0]
+    snap = ok_offers(lines.where(F.col("crawl_date") == F.lit(newest))).select(
         "store", "path", "line_no", "item_id", "title", "author", "url", "price_cents"
     )
     (snap.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("store").parquet(target))
-    return spark.read.parquet(target).select(
-        "store", "path", "line_no", "item_id", "title", "author", "url", "price_cents"
-    )
+    return spark.read.schema(snap.schema).parquet(target).select(*snap.columns)
 
 
 CURRENT_OFFER_COLUMNS = ["store", "item_id", "title", "author", "url", "price_cents", "crawl_date", "written_at", "path", "line_no"]
@@ -95,7 +131,9 @@ def current_offers_upsert(
     spark: SparkSession, data_dir: str, table_dir: str | None = None, n_batches: int = 1
 ) -> DataFrame:
     """Maintain the current-offer table from the feeds, merging files in
-    ``n_batches`` groups in written_at order, and return the stored table."""
+    ``n_batches`` groups in written_at order, and return the stored table.
+    Merging a file again changes nothing, so a later run may bring old and new
+    files together."""
     target = table_dir or run_folder(spark, "current_offers")
     o = ok_offers(offer_lines(spark, data_dir))
     if n_batches <= 1:
@@ -113,7 +151,7 @@ def current_offers_upsert(
             cond = cond & (F.unix_micros("written_at") > F.lit(edges[i]))
         if edges[i + 1] is not None:
             cond = cond & (F.unix_micros("written_at") <= F.lit(edges[i + 1]))
-        result = merge_current_offers(spark, target, o.where(cond), batch_id=i)
+        result = merge_current_offers(spark, target, o.where(cond))
     return result
 
 

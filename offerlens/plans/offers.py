@@ -18,7 +18,7 @@ from offerlens.operators.feeds import BASE_STORE, STORES, ok_offers
 from offerlens.operators.pick import first_per_key, newest_first_order
 from offerlens.operators.search import prefilter_lines
 from offerlens.operators.search import search_offers as filter_offers
-from offerlens.session import run_folder
+from offerlens.session import materialize, run_folder
 from offerlens.sources.tables import read_table
 
 DEFAULT_TERM = "Decorated"
@@ -118,7 +118,7 @@ def cheapest_store_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
         best["s"].alias("best_store"),
         best["p"].alias("best_price_cents"),
         F.col("amazon_price_cents"),
-        (F.col("amazon_price_cents") - best["p"]).alias("saving_cents"),
+        F.try_subtract(F.col("amazon_price_cents"), best["p"]).alias("saving_cents"),
     )
 
 
@@ -129,7 +129,7 @@ def price_spread_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     n = sum((p.isNotNull().cast("int") for p in prices), F.lit(0))
     lo, hi = F.least(*prices), F.greatest(*prices)
     return wide.select("item_id", n.cast("int").alias("n_stores"), lo.alias("min_price_cents"),
-                       hi.alias("max_price_cents"), (hi - lo).alias("spread_cents"))
+                       hi.alias("max_price_cents"), F.try_subtract(hi, lo).alias("spread_cents"))
 
 
 def current_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +185,7 @@ def price_comparison_report(
     fresh folder under the shared folder."""
     report = render_report(price_comparison(spark, data_dir, term))
     target = out_dir or run_folder(spark, "report")
+    report = materialize(report, "report_lines")
     report.orderBy("item_id", "slot").select("line").write.mode("overwrite").text(target)
     return report
 
@@ -235,11 +236,12 @@ def derive_store_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perturb(df: DataFrame, seed: int, spread: int, key_cols: list[str], base_store: str = BASE_STORE) -> DataFrame:
-    """Derived stores get base price + a repeatable offset in [-spread, spread]."""
+    """Derived stores get base price + a repeatable offset in [-spread, spread];
+    NULL where that is no BIGINT."""
     offset = uniform_offset(seed, spread, F.col("store"), *[F.col(c) for c in key_cols])
     return df.withColumn(
         "price_cents",
-        F.when(F.col("store") == base_store, F.col("price_cents")).otherwise(F.col("price_cents") + offset),
+        F.when(F.col("store") == base_store, F.col("price_cents")).otherwise(F.try_add(F.col("price_cents"), offset)),
     )
 
 
@@ -280,7 +282,7 @@ def price_changes(history: DataFrame) -> DataFrame:
         .where(F.col("prev_crawl_date").isNotNull() & (F.col("old_price_cents") != F.col("first_price_cents")))
         .select("store", "item_id", "prev_crawl_date", "crawl_date", "old_price_cents",
                 F.col("first_price_cents").alias("new_price_cents"),
-                (F.col("first_price_cents") - F.col("old_price_cents")).alias("change_cents"))
+                F.try_subtract("first_price_cents", "old_price_cents").alias("change_cents"))
     )
 
 
@@ -289,6 +291,31 @@ def price_changes_between_crawls(spark: SparkSession, data_dir: str) -> DataFram
     return price_changes(price_history(spark, data_dir))
 
 
+def price_alert_digest(
+    spark: SparkSession, data_dir: str, share: str = "0.10", out_dir: str | None = None
+) -> DataFrame:
+    """For a daily review mail: items whose first price in a store moved by
+    more than ``share`` since the crawl that last had them.
+
+    Compared exactly, in decimals; from 0, any change counts.  Each crawl day's
+    digest is a partition of its own in ``out_dir``, and the result is read
+    from there."""
+    firsts = first_per_key(offers(spark, data_dir), ["store", "item_id", "crawl_date"], ["price_cents", "title", "author"])
+    w = Window.partitionBy("store", "item_id").orderBy("crawl_date")
+    old, new = (F.col(c).cast("decimal(20,0)") for c in ("old_price_cents", "price_cents"))
+    moved = firsts.select(
+        "*", F.lag("crawl_date").over(w).alias("prev_crawl_date"), F.lag("price_cents").over(w).alias("old_price_cents"),
+    ).where(F.col("prev_crawl_date").isNotNull() & (F.abs(new - old) > F.abs(old) * F.lit(share).cast("decimal(9,6)")))
+    digest = moved.select(
+        "crawl_date", "store", "item_id", "title", "author", "prev_crawl_date", "old_price_cents",
+        F.col("price_cents").alias("new_price_cents"),
+        F.when(old != 0, (new - old).cast("double") / F.abs(old).cast("double")).alias("change_share"))
+    target = out_dir or run_folder(spark, "price_alerts")
+    (digest.repartitionByRange("crawl_date", "store", "item_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("crawl_date").parquet(target))
+    return spark.read.schema(digest.schema).parquet(target).select(*digest.columns)
+
+
 def items_added_and_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and crawl: item count, items new since and gone since the
     store's previous crawl.
@@ -349,7 +376,7 @@ def store_price_difference_summary(spark: SparkSession, data_dir: str) -> DataFr
         F.min(F.when(F.col("store") == s, F.struct("path", "line_no", "price_cents")))["price_cents"].alias(s)
         for s in STORES
     ])
-    rows = F.array(*[F.struct(F.lit(s).alias("store"), (F.col(s) - F.col(BASE_STORE)).alias("diff")) for s in DERIVED_STORES])
+    rows = F.array(*[F.struct(F.lit(s).alias("store"), (F.col(s).cast("decimal(20,0)") - F.col(BASE_STORE)).alias("diff")) for s in DERIVED_STORES])
     return (
         firsts.select("crawl_date", F.inline(rows))
         .where(F.col("diff").isNotNull())
@@ -396,8 +423,8 @@ def derived_price_audit(spark: SparkSession, data_dir: str, spread: int = 100) -
                  F.col(f"hi_{BASE_STORE}").alias("base_max_cents"), F.inline(rows))
         .where(F.col("min_price_cents").isNotNull())
         .select("crawl_date", "item_id", "store", "base_min_cents", "base_max_cents", "min_price_cents", "max_price_cents",
-                ((F.col("base_min_cents") - spread <= F.col("min_price_cents"))
-                 & (F.col("max_price_cents") <= F.col("base_max_cents") + spread)).alias("within"))
+                ((F.col("base_min_cents").cast("decimal(20,0)") - spread <= F.col("min_price_cents"))
+                 & (F.col("max_price_cents") <= F.col("base_max_cents").cast("decimal(20,0)") + spread)).alias("within"))
     )
 
 

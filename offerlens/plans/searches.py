@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerlens.functions.lines import offer_text
-from offerlens.functions.text import trim_ws
+from offerlens.functions.text import WHITE_SPACE, trim_ws
 from offerlens.functions.timeparts import utc_date
 from offerlens.operators.catalog import latest_books, new_and_available
 from offerlens.operators.compare import line_up_stores
@@ -49,7 +49,36 @@ def clean_search_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     (clean.withColumn("day", utc_date(F.col("requested_at")))
      .repartitionByRange("day", "request_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
-    return clean
+    # Read back, so the log is cleaned once; a reused folder may hold other days too.
+    written = spark.read.parquet(out).select(*clean.columns)
+    return written.join(_requests(spark, data_dir).select("request_id").distinct(), "request_id", "left_semi") if out_dir else written
+
+
+def search_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each client's requests in sessions: a pause of more than ``gap_minutes``
+    starts a new one.
+
+    Requests are ordered within a client's day, and one row per client and day
+    carries the last request and the session count over to the next day, so a
+    busy client's requests spread over many tasks."""
+    clients = read_table(spark, data_dir, "search_clients").where("client_id IS NOT NULL").groupBy("request_id").agg(
+        F.min("client_id").alias("client_id"))
+    asked = _requests(spark, data_dir).groupBy("request_id").agg(
+        F.min(trim_ws(F.col("term"))).alias("term"), F.min("requested_at").alias("at"))
+    asked = asked.join(clients, "request_id").withColumn("day", utc_date(F.col("at")))
+    by_day, days = ["client_id", "day"], Window.partitionBy("client_id").orderBy("day")
+    within = Window.partitionBy(*by_day).orderBy("at", "request_id")
+    last = asked.groupBy(*by_day).agg(F.max("at").alias("last")).select(*by_day, F.lag("last").over(days).alias("day_before"))
+    pause = F.unix_micros("at") - F.unix_micros(F.coalesce(F.lag("at").over(within), "day_before"))
+    starts = materialize(asked.join(last, by_day).withColumn(
+        "starts", F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True)).cast("int")), "session_starts")
+    earlier = starts.groupBy(*by_day).agg(F.sum("starts").alias("n")).select(
+        *by_day, F.coalesce(F.sum("n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    numbered = starts.join(earlier, by_day).withColumn("session_no", F.col("before") + F.sum("starts").over(
+        within.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("client_id", "session_no").agg(
+        F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.count("*").alias("n_requests"),
+        F.countDistinct(F.when(F.col("term") != "", F.col("term"))).alias("n_terms"))
 
 
 def searches_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +187,7 @@ def answer_search_requests(spark: SparkSession, data_dir: str, out_dir: str | No
     answers = answer_requests(term_requests(spark, data_dir), per_term)
     target = out_dir or run_folder(spark, "answers")
     # The stored table read back: the search runs once, for the write.
-    stored = upsert(spark, target, answers, ["request_id"], lambda: [F.col("requested_at")])
+    stored = upsert(spark, target, answers, ["request_id"], lambda: [F.col("requested_at")], new_wins=True)
     return stored.select("request_id", "requested_at", "status", "n_items", "n_complete")
 
 
@@ -302,7 +331,7 @@ def answer_keyword_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     it; the work follows the candidates of the rarest tokens.
     """
     reqs = keyword_requests(spark, data_dir)
-    toks = F.array_distinct(F.filter(F.split(F.lower(trim_ws(F.col("term"))), "\\s+"), lambda x: x != ""))
+    toks = F.array_distinct(F.filter(F.split(F.lower(trim_ws(F.col("term"))), f"{WHITE_SPACE}+"), lambda x: x != ""))
     terms = reqs.select("term").distinct().select("term", toks.alias("toks")).where(F.size("toks") > 0)
     term_tokens = terms.select("term", F.explode("toks").alias("tok"))
     books = read_table(spark, data_dir, "books")

@@ -6,18 +6,21 @@ part files, each line ``ID+TITLE+AUTHOR+URL+PRICE``, with that header first.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerlens.functions.lines import FEED_HEADER, offer_text
+from offerlens.sources.stored import qualified
 
 # A store's feed: <store>.csv, <store>.txt/part-NNNNN, or a store=<store> folder.
 STORE_FROM_PATH = r"(?:^|/)(?:store=)?(amazon|walmart|ebay)(?:\.csv|\.txt|/)"
 CRAWL_FROM_PATH = r"dt=(\d{4}-\d{2}-\d{2})"
 
 
-def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
+def read_feed_files(spark: SparkSession, root: str, any_line_end: bool = False) -> DataFrame:
     """Every line of every feed file under ``root`` in the ``offer_lines``
     shape: store, path (relative to root), line_no, line, crawl_date,
     written_at (file modification time).
@@ -25,10 +28,12 @@ def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
     Files are split like any text input; a line's number is its position
     within its file block plus the line count of the file's earlier blocks,
     so a large file is read by many tasks.  Lines end at '\\n' only, so a
-    trailing carriage return stays part of the line.
+    trailing carriage return stays part of the line; with ``any_line_end``
+    they end at '\\r' and '\\r\\n' too.
     """
+    reader = spark.read if any_line_end else spark.read.option("lineSep", "\n")
     raw = (
-        spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+        reader.option("recursiveFileLookup", "true").text(root)
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("_file"),
@@ -41,8 +46,11 @@ def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
     # One row per file block: the running sum per file is over blocks, not lines.
     w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    root_uri = F.regexp_replace(F.lit(root.rstrip("/")), "^file:", "")
-    rel = F.regexp_replace(F.regexp_replace(F.col("_file"), "^file:(//)?", ""), F.concat(F.lit("^"), root_uri, F.lit("/?")), "")
+    # File names come URL-encoded and qualified; below the root they are compared by length, not by pattern.
+    decoded = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
+    scheme = r"^[A-Za-z0-9+.-]+:(//[^/]*)?"
+    depth = len(re.sub(scheme, "", qualified(spark, root)).rstrip("/"))
+    rel = F.substring(F.regexp_replace(decoded, scheme, ""), F.lit(depth + 2), F.length(decoded))
     return raw.join(blocks, ["_file", "_block"]).withColumn("_day", F.regexp_extract(rel, CRAWL_FROM_PATH, 1)).select(
         F.regexp_extract(rel, STORE_FROM_PATH, 1).alias("store"),
         rel.alias("path"),
@@ -81,7 +89,7 @@ def write_store_feeds(
     """
     good, bad = split_exportable(offers)
     keys = list(datasets)
-    headers = good.select(*keys).distinct().select(
+    headers = offers.select(*keys).distinct().select(
         *keys, F.lit(0).alias("_h"), F.lit(FEED_HEADER).alias("line"), *[F.lit(None).alias(c) for c in order]
     )
     body = good.select(

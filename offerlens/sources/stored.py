@@ -11,46 +11,47 @@ applied twice.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlens.operators.pick import first_per_key
 
 _VERSION = re.compile(r"^v=(\d+)_b=(-?\d+)$")
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return re.sub(r"^file:/*", "/", path)
-    return path if "://" not in path else None
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system and folder it stands for."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+
+
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table partitioned by folders at ``path``, or None if nothing was written yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder) or not any(s.isDirectory() and "=" in s.getPath().getName() for s in fs.listStatus(folder)):
+        return None
+    return spark.read.parquet(path)
 
 
 def _committed(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
-    """Committed (version, batch, folder name) under ``path``, oldest first."""
-    local = _local(path)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        names = [n for n in os.listdir(local) if os.path.exists(os.path.join(local, n, "_SUCCESS"))]
-    else:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            return []
-        names = [
-            s.getPath().getName() for s in fs.listStatus(p)
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-        ]
+    """Committed (version, batch, folder name) under ``path``, oldest first.
+
+    Looked up through the file system Spark writes to, also for a path that
+    names none."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
     found = []
-    for n in names:
-        m = _VERSION.match(n)
-        if m:
-            found.append((int(m.group(1)), int(m.group(2)), n))
+    for status in fs.listStatus(folder):
+        m = _VERSION.match(status.getPath().getName())
+        if m and fs.exists(hadoop.Path(status.getPath(), "_SUCCESS")):
+            found.append((int(m.group(1)), int(m.group(2)), m.group(0)))
     return sorted(found)
 
 
@@ -75,6 +76,7 @@ def upsert(
     batch_id: int | None = None,
     partition_by: Sequence[str] = (),
     replace: bool = False,
+    new_wins: bool = False,
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``path`` and return the new version.
 
@@ -82,21 +84,25 @@ def upsert(
     batch's rows; columns in ``combine`` are instead aggregated over all of
     them (for example a running count).  With ``batch_id``, a batch not newer
     than the last merged one is skipped.  With ``replace``, ``batch`` becomes
-    the new version as it is (the caller merged it already).
+    the new version as it is (the caller merged it already).  With
+    ``new_wins``, a key's stored row gives way to the batch's whatever the order.
     """
     done = _committed(spark, path)
     current = spark.read.parquet(f"{path}/{done[-1][2]}") if done else None
     if batch_id is not None and done and batch_id <= done[-1][1]:
         return current
     cols = batch.columns if current is None else current.columns
-    merged_input = batch.select(*cols) if current is None else current.unionByName(batch.select(*cols))
+    merged_input = batch.select(*cols, F.lit(0).alias("_stored"))
+    if current is not None:
+        merged_input = merged_input.unionByName(current.withColumn("_stored", F.lit(1)))
+    first = [F.col("_stored")] if new_wins else []
     combine = dict(combine or {})
     values = [c for c in cols if c not in keys and c not in combine]
     extra = [fn(c).alias(c) for c, fn in combine.items()]
     if replace:
         merged = batch.select(*cols)
     else:
-        merged = first_per_key(merged_input, keys, values, order=list(order()), extra_aggs=extra).select(*cols)
+        merged = first_per_key(merged_input, keys, values, order=[*first, *order()], extra_aggs=extra).select(*cols)
     version = (done[-1][0] if done else 0) + 1
     bid = batch_id if batch_id is not None else (done[-1][1] + 1 if done else 0)
     target = f"{path}/v={version:06d}_b={bid}"
