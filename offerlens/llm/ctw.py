@@ -153,7 +153,7 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
         log = np.zeros((len(contexts), 1), np.float32)
         for k in range(8):
             p = one[:, (1 << k) - 1:(2 << k) - 1]
-            log = np.stack([log + np.log10(1 - p), log + np.log10(p)], axis=2).reshape(len(contexts), -1)
+            log = np.stack([log + np.log10(1 - p), log + np.log10(p)], axis=2).reshape(len(contexts), 2 << k)
         logs.append(log)
         # The next state is the longest kept context that ends the bytes read.
         size = min(d + 1, len(levels) - 1)
@@ -179,7 +179,7 @@ def learn_tree(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         kept = by_context.where(F.col("total") >= total / SHARE).select("context", F.explode("bytes").alias("b")).select(
             "context", "b.byte", "b.n").toPandas()
         contexts, row = np.unique(kept["context"].to_numpy(np.int64), return_inverse=True)
-        table = np.zeros((max(len(contexts), d == 0), 256), np.int64)
+        table = np.zeros((max(len(contexts), int(d == 0)), 256), np.int64)
         table[row, kept["byte"].to_numpy(int)] = kept["n"]
         levels.append((contexts if len(contexts) or d else np.zeros(1, np.int64), table))
     return build_tree(levels[::-1])
