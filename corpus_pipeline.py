@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm import decontaminate, language, line_dedup, packing, simhash
-from offerlens.llm.text import keep
+from offerlens.llm.text import beside_texts, keep
 from offerlens.sources.tables import read_table
 
 
@@ -34,13 +34,14 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate class."""
     classes = simhash.near_duplicates(docs, shingle=3, distance=2)
-    return docs.join(classes.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    copies = keep(classes.where("doc_id <> component_id").select("doc_id"), "near-copies")
+    return docs.join(beside_texts(copies, F.lit(16)), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
     leaks = keep(decontaminate.find_passages(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(beside_texts(leaks, F.lit(16)), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

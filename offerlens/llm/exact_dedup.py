@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.text import documents, keep
+from offerlens.llm.text import beside_texts, documents, keep
 
 SPACE = r"[\x20\x09-\x0D]+"
 RANGE_SIZE = 1 << 20  # texts per fingerprint range, so that one merged filter fits a task
@@ -107,7 +107,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     light = keep(whole.select("doc_id", "print", F.sha2("body", 256).alias("text_sha256")), "text-fingerprints")
     repeated = keep(repeated_fingerprints(light, light.count()), "repeated-fingerprints")
     # Grouping by the text itself compares bytes; each task first adds up its own equal texts.
-    groups = whole.join(repeated, "print").groupBy("body").agg(
+    groups = whole.join(beside_texts(repeated, F.lit(16)), "print").groupBy("body").agg(
         F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = keep(groups.where("group_size > 1").select(F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"),
                   "equal-texts")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.llm.text import keep
+from offerlens.llm.text import beside_texts, keep
 
 
 def common_blocks(matches: list[tuple[int, int, bool]]) -> list[list[int]]:
@@ -106,6 +106,7 @@ def remove_repeated_lines(docs: DataFrame, block_words: int = 30, link_words: in
     """
     packed = docs.select(F.col("doc_id").cast("bigint").alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     gone = keep(repeated_lines(docs, block_words, link_words).withColumnRenamed("doc_id", "key"), "repeated-lines")
+    gone = beside_texts(gone, 32 + 4 * F.size("lines"))
     parts = F.split("doc.text", "\n")
     rest = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "lines")
     text = F.when(F.col("lines").isNull() | F.col("doc.text").isNull(), F.col("doc.text")).otherwise(

@@ -52,3 +52,13 @@ def keep(df: DataFrame, name: str) -> DataFrame:
 
 def folder(spark: SparkSession, name: str) -> str:
     return run_folder(spark, name)
+
+
+def beside_texts(found: DataFrame, size: Column, most: int = 32 << 20) -> DataFrame:
+    """The written table ``found``, ready to be joined with whole texts.
+
+    If its rows, of ``size`` bytes each, come to less than ``most`` in all, it
+    is sent to every task, which spares shuffling the texts; a larger one is
+    left to a shuffled join."""
+    total = found.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(found) if total < most else found
