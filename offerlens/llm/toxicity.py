@@ -45,7 +45,7 @@ def _beginnings(text: str) -> set[str]:
 
 
 def learn_lexicon(
-    labelled: DataFrame, sample: int = 20_000, support: float = 0.01, least_weight: float = 3.0,
+    labelled: DataFrame, sample: int = 20_000, support: float = 0.02, least_weight: float = 3.0,
     exceptions: Iterable[str] = (),
 ) -> Lexicon:
     """Weighted word beginnings, and exception phrases, from rows with ``text``
@@ -79,7 +79,7 @@ def learn_lexicon(
 
     totals = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
-    floor = max(2, math.ceil(support * n_toxic))
+    floor = max(5, math.ceil(support * n_toxic))
 
     def weight(toxic: int, clean: int) -> float:
         return math.log((toxic + 0.5) / (n_toxic + 1)) - math.log((clean + 0.5) / (n_clean + 1))
