@@ -152,7 +152,8 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parse = parser(shared.value)
         bits = np.array(parse.bits)
-        for batch in slices(batches):
+        whole = (b.append_column("text", b.column("doc").field("text")) for b in batches)
+        for batch in slices(whole):
             cost, letters = parse.phrases([t or "" for t in batch.column("text").to_pylist()])
             if len(bits):
                 cost = cost * bits
@@ -166,6 +167,6 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame
                 [batch.column("doc"), pa.array(names, pa.string()), pa.array(np.where(letters, score, 0.0))],
                 ["doc", "lang_pred", "score"])
 
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("text"))
-    kind = whole.schema["doc"].dataType.simpleString()
-    return whole.mapInArrow(predict, f"doc {kind}, lang_pred string, score double")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    kind = packed.schema["doc"].dataType.simpleString()
+    return packed.mapInArrow(predict, f"doc {kind}, lang_pred string, score double")
