@@ -115,7 +115,7 @@ class Parser:
         return found, np.array([bool((c > 0).any()) for c in codes])
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def parser(samples: tuple[tuple[str, str], ...]) -> Parser:
     return Parser(samples)
 

@@ -30,10 +30,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts, part, before = encoder(tokenizer.value).encode, TaskContext.get().partitionId(), 0
+        pieces, part, before = encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
-            ids = [code + end for code in encode_texts(batch.column("text").to_pylist())]
+            ids = [code + end for code in pieces.encode(batch.column("text").to_pylist())]
             n = np.array([len(x) // 4 for x in ids], np.int64)
             starts = before + np.cumsum(n) - n
             before += int(n.sum())
@@ -42,6 +42,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
                  pa.array(ids, pa.binary())],
                 ["doc_id", "part", "part_start", "doc_tokens", "ids"],
             )
+        pieces.forget()  # workers go on to other stages
 
     return documents(docs).mapInArrow(encode, ENCODED)
 

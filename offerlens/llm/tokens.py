@@ -66,6 +66,10 @@ class PieceEncoder:
         plain = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
         return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
 
+    def forget(self) -> None:
+        """Give the memory of the known pieces back."""
+        self.ids = {}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         out = []
         # Groups of texts bound how many pieces are new at once.
