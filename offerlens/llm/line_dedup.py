@@ -1,103 +1,81 @@
-"""Passages repeated across documents, removed by aligning pairs of documents.
-
-Lines that several documents share lead each document to the earlier ones it
-overlaps with: for every shared line that is the document holding it first, so
-a line in a million documents makes a million pairs and not a million squared.
-A pair is aligned like a patience diff: lines that are unique on both sides,
-in their longest common order, are the anchors, and blocks grow from them over
-neighbouring equal lines.  Long enough blocks are deleted from the later
-document.  A line always stays in the first document that has it.
+"""Passages repeated across documents, removed by hashing short runs of lines.
+
+A passage is a run of consecutive lines.  From every line the shortest run that
+is long enough is hashed, once reading on and once reading back: whatever block
+two documents share, these runs lie inside it and cover all of its lines.  Each
+run leads to the document that holds it first, so the work grows with the number
+of lines, however many documents share one.  Runs an earlier document has are
+deleted from the later ones.  A line always stays in the first document that
+has it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.text import beside_texts, keep
-
-
-def common_blocks(matches: list[tuple[int, int, bool]]) -> list[list[int]]:
-    """Blocks of aligned lines, as line numbers of the later document.
-
-    ``matches`` are (line, line of the earlier document, unique on both sides).
-    """
-    there = {(a, b) for a, b, _ in matches}
-    anchors = sorted((a, b) for a, b, unique in matches if unique)
-    # Longest run of anchors in the same order on both sides.
-    tails, chain, before = [], [], []
-    for k, (_, b) in enumerate(anchors):
-        at = bisect_left(tails, b)
-        tails[at:at + 1] = [b]
-        chain[at:at + 1] = [k]
-        before.append(chain[at - 1] if at else -1)
-    kept, k = [], chain[-1] if chain else -1
-    while k >= 0:
-        kept.append(anchors[k])
-        k = before[k]
-    blocks, done = [], (-1, -1)
-    for a, b in reversed(kept):
-        if a <= done[0] or b <= done[1]:
-            continue
-        first, last = (a, b), (a, b)
-        while (first[0] - 1, first[1] - 1) in there and first[0] - 1 > done[0] and first[1] - 1 > done[1]:
-            first = first[0] - 1, first[1] - 1
-        while (last[0] + 1, last[1] + 1) in there:
-            last = last[0] + 1, last[1] + 1
-        blocks.append(list(range(first[0], last[0] + 1)))
-        done = last
-    return blocks
-
-
-def repeated_lines(docs: DataFrame, block_words: int = 30, link_words: int = 15) -> DataFrame:
+from offerlens.llm.text import beside_texts, documents, keep, slices
+
+
+def shortest_runs(words: list[int], least: int) -> set[tuple[int, int]]:
+    """First and last line of the shortest runs of at least ``least`` words that
+    start or end at each line, given the number of words per line."""
+    runs, start, held = set(), 0, 0
+    for end, n in enumerate(words):
+        held += n
+        while held - words[start] >= least:
+            held -= words[start]
+            start += 1
+        if held >= least:
+            runs.add((start, end))
+    end, held = -1, 0
+    for start, n in enumerate(words):
+        while held < least and end + 1 < len(words):
+            end += 1
+            held += words[end]
+        if held < least:
+            break
+        runs.add((start, end))
+        held -= n
+    return runs
+
+
+def repeated_lines(docs: DataFrame, block_words: int = 30) -> DataFrame:
     """``doc_id`` and ``lines``, the numbers (from 0) of its lines that lie in a
     block of at least ``block_words`` words shared with an earlier document.
 
-    Empty lines do not count as lines here.  Two documents are aligned if the
-    earlier one is the first to hold lines of at least ``link_words`` words of
-    the later one; shorter ones are stock phrases, too common to be a link.
+    Empty lines do not count as lines here; those inside a block go with it.
     """
-    line = F.posexplode(F.split("text", "\n"))
-    lines = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL").select(
-        "doc_id", line.alias("at", "line")).where("trim(line) <> ''")
-    words = F.size(F.split(F.trim("line"), r"\s+"))
-    lines = keep(lines.select("doc_id", "at", F.xxhash64(F.trim("line")).alias("hash"), words.alias("words")), "lines")
-    first = lines.groupBy("hash").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where(
-        "first_doc < last_doc")
-    # Equal lines of one document are told apart by their order, so the k-th there meets the k-th here.
-    turn = Window.partitionBy("doc_id", "hash")
-    shared = keep(lines.join(first, "hash").select(
-        "doc_id", "at", "hash", "words", "first_doc", F.row_number().over(turn.orderBy("at")).alias("turn"),
-        (F.count("*").over(turn) == 1).alias("once")), "shared-lines")
-    pairs = shared.where("first_doc < doc_id").groupBy("doc_id", "first_doc").agg(F.sum("words").alias("linked")).where(
-        F.col("linked") >= link_words).select("doc_id", F.col("first_doc").alias("earlier"))
-    theirs = shared.select(F.col("doc_id").alias("earlier"), F.col("at").alias("their_at"), "hash", "turn",
-                           F.col("once").alias("their_once"))
-    mine = pairs.join(shared.drop("first_doc"), "doc_id")
-    match = F.struct("at", "their_at", (F.col("once") & F.col("their_once")).alias("unique"), "words")
-    matched = mine.join(theirs, ["earlier", "hash", "turn"]).groupBy("doc_id", "earlier").agg(
-        F.collect_list(match).alias("matches"), F.sum("words").alias("shared_words")).where(
-        F.col("shared_words") >= block_words)
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for matches in batch.column("matches").to_pylist():
-                size = {m["at"]: m["words"] for m in matches}
-                blocks = common_blocks([(m["at"], m["their_at"], m["unique"]) for m in matches])
-                found.append([at for block in blocks if sum(size[at] for at in block) >= block_words for at in block])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "lines"])
-
-    aligned = matched.select("doc_id", "matches").mapInArrow(align, "doc_id bigint, lines array<int>")
-    return aligned.where(F.size("lines") > 0).groupBy("doc_id").agg(
-        F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            ids, hashes, firsts, lasts = [], [], [], []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                lines = [(at, line.strip().encode(), len(line.split())) for at, line in enumerate(text.split("\n")) if line.strip()]
+                for start, end in shortest_runs([n for _, _, n in lines], block_words):
+                    run = b"\n".join(line for _, line, _ in lines[start:end + 1])
+                    ids.append(doc_id)
+                    hashes.append(int.from_bytes(blake2b(run, digest_size=8).digest(), "little", signed=True))
+                    firsts.append(lines[start][0])
+                    lasts.append(lines[end][0])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(hashes, pa.int64()), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())],
+                ["doc_id", "hash", "start", "end"])
+
+    runs = keep(documents(docs).where("doc_id IS NOT NULL").mapInArrow(
+        cut, "doc_id bigint, hash bigint, start int, end int"), "runs-of-lines")
+    first = runs.groupBy("hash").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where(
+        "first_doc < last_doc")
+    repeated = runs.join(first, "hash").where("first_doc < doc_id")
+    return repeated.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs")).select(
+        "doc_id", F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["end"])))).alias("lines"))
 
 
-def remove_repeated_lines(docs: DataFrame, block_words: int = 30, link_words: int = 15) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, block_words: int = 30) -> DataFrame:
     """``docs`` with repeated blocks deleted from ``text``, and ``removed_lines``.
 
     All other columns stay as they are.  A text that was repeated as a whole
@@ -105,7 +83,7 @@ def remove_repeated_lines(docs: DataFrame, block_words: int = 30, link_words: in
     count as one document; null ids and null texts stay as they are.
     """
     packed = docs.select(F.col("doc_id").cast("bigint").alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    gone = keep(repeated_lines(docs, block_words, link_words).withColumnRenamed("doc_id", "key"), "repeated-lines")
+    gone = keep(repeated_lines(docs, block_words).withColumnRenamed("doc_id", "key"), "repeated-lines")
     gone = beside_texts(gone, 32 + 4 * F.size("lines"))
     parts = F.split("doc.text", "\n")
     rest = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "lines")

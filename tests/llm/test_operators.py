@@ -174,6 +174,17 @@ def test_repeated_passages_stay_once(spark):
     assert got[2]["at"] == 2 and [got[i]["removed_lines"] for i in range(6)] == [0, 0, 4, 4, 0, 0]
 
 
+def test_blocks_are_found_whichever_earlier_document_holds_them(spark):
+    long, short, other = [prose(500 + i, 25) for i in range(4)], prose(510, 5), prose(511, 5)
+    texts = [
+        [long[0], other, long[1]], [long[0], short, long[1]], [prose(512, 9), long[0], short, "", long[1], prose(513, 9)],
+        [long[2], prose(514, 40)], [long[3], prose(515, 40)], [long[2], long[3]]]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["text"].split("\n") for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got[2] == [texts[2][0], texts[2][-1]]
+    assert [got[i] for i in (0, 3, 4, 5)] == [texts[i] for i in (0, 3, 4, 5)]
+
+
 def test_context_tree_is_a_probability_and_beats_word_counts(spark):
     docs = spark.createDataFrame([*[(i, prose(i, 300)) for i in range(80)], (80, None), (81, "")], "doc_id bigint, text string")
     steps, logs = ctw.learn_tree(docs.where("doc_id < 60"))
