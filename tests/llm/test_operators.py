@@ -185,6 +185,15 @@ def test_blocks_are_found_whichever_earlier_document_holds_them(spark):
     assert [got[i] for i in (0, 3, 4, 5)] == [texts[i] for i in (0, 3, 4, 5)]
 
 
+def test_blocks_of_lines_that_repeat_inside_a_document_are_found(spark):
+    long, a, b = prose(520, 60), prose(521, 18), prose(522, 17)
+    twice = [a, b, a, b]
+    texts = [[long, prose(523, 9)], [prose(524, 9), long, prose(525, 9), long], twice, twice, [a, prose(526, 40), a, b]]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert [got[i] for i in range(5)] == ["\n".join(t) for t in (texts[0], texts[1][::2], twice, [], texts[4][:2])]
+
+
 def test_context_tree_is_a_probability_and_beats_word_counts(spark):
     docs = spark.createDataFrame([*[(i, prose(i, 300)) for i in range(80)], (80, None), (81, "")], "doc_id bigint, text string")
     steps, logs = ctw.learn_tree(docs.where("doc_id < 60"))
