@@ -6,16 +6,20 @@ with the Krichevsky-Trofimov rule, (ones + 1/2) / (all + 1), and the tree mixes
 the estimates of all depths by how well each explains the training text.
 
 Counting covers the whole training text, as a distributed sum over stretches
-of ``DEPTH`` + 1 bytes.  Contexts that hold less than a fixed share of it are
-merged into one "other" context below their parent, which bounds the tree at
-any size of the corpus.  The finished tree is a table of steps, so a text is
-scored by walking from byte to byte.
+of ``DEPTH`` + 1 bytes.  Contexts that hold a fixed share of it form a tree that
+every task has, as a table of steps, so a text is scored by walking from byte to
+byte.  All rarer contexts stay in the distributed counts, which grow with the
+training text.  Where the tree ends before ``DEPTH`` bytes, its estimate is
+refined by them: each longer context mixes its own counts with the estimate so
+far, which weighs as much as the context has different next bytes.  Blocks of
+texts ask for each stretch once, in a join with the counts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +30,23 @@ from pyspark.sql import functions as F
 from offerlens.llm.text import documents, keep, slices
 
 DEPTH = 5
-SHARE = 1 << 16  # a context is kept if it holds at least 1 / SHARE of the training bytes
+SHARE = 1 << 16  # a context is in every task's tree if it holds at least 1 / SHARE of the training bytes
 STRETCH = 512
+BLOCK = 3 << 20  # bytes of text that ask for rarer contexts together
+COUNTS_AT_ONCE = 200_000  # stretches of rarer contexts that are looked up in one go
 MOST_HELD = 2_000_000  # counts a task holds before it passes them on
 END = b"\n"  # closes a text; never part of a word
 
 
+class Tree(NamedTuple):
+    """The frequent contexts: for ``256 * state + byte`` the next state and the
+    log10 probability, and for each state the length of its context."""
+
+    steps: np.ndarray
+    logs: np.ndarray
+    sizes: np.ndarray
+
+
 def words_of(text: str) -> list[bytes]:
     """Words between ASCII white space, A-Z lower-cased."""
     return text.encode().lower().split()
@@ -45,6 +60,14 @@ def lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(bodies), np.uint8), ends - [len(b) - DEPTH for b in bodies], ends
 
 
+def stretches(run: np.ndarray) -> np.ndarray:
+    """Every ``DEPTH`` + 1 bytes of ``run`` as one integer."""
+    gram = np.zeros(len(run) - DEPTH, np.int64)
+    for k in range(DEPTH + 1):
+        gram = (gram << 8) | run[k:k + len(gram)]
+    return gram
+
+
 def count_stretches(training: DataFrame) -> DataFrame:
     """``gram`` (``DEPTH`` bytes and the byte after them, as one integer) and
     its count ``n`` over all training texts."""
@@ -59,9 +82,7 @@ def count_stretches(training: DataFrame) -> DataFrame:
 
         for texts in slices(batches):
             run, starts, ends = lay_out([b" ".join(words_of(t)) for t in texts.column("text").to_pylist()])
-            gram = np.zeros(len(run) - DEPTH, np.int64)
-            for k in range(DEPTH + 1):
-                gram = (gram << 8) | run[k:k + len(gram)]
+            gram = stretches(run)
             padding = np.zeros(len(run) + 1, np.int8)
             np.add.at(padding, np.append(0, ends[:-1]), 1)
             np.add.at(padding, starts, -1)
@@ -166,42 +187,146 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
 
 
 def learn_tree(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The walking table of the tree learned from all ``training`` texts."""
-    grams = keep(count_stretches(training), "byte-stretches")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels, counts = [], grams
-    for d in range(DEPTH, -1, -1):
-        # Dropping the oldest byte of a stretch gives the counts one level up.
-        counts = counts.select((F.col("gram").bitwiseAND((1 << 8 * (d + 1)) - 1)).alias("gram"), "n").groupBy("gram").agg(
-            F.sum("n").alias("n"))
-        by_context = counts.groupBy(F.shiftright("gram", 8).alias("context")).agg(
-            F.sum("n").alias("total"), F.collect_list(F.struct((F.col("gram") % 256).alias("byte"), "n")).alias("bytes"))
-        kept = by_context.where(F.col("total") >= total / SHARE).select("context", F.explode("bytes").alias("b")).select(
-            "context", "b.byte", "b.n").toPandas()
-        contexts, row = np.unique(kept["context"].to_numpy(np.int64), return_inverse=True)
-        table = np.zeros((max(len(contexts), int(d == 0)), 256), np.int64)
-        table[row, kept["byte"].to_numpy(int)] = kept["n"]
-        levels.append((contexts if len(contexts) or d else np.zeros(1, np.int64), table))
-    return build_tree(levels[::-1])
+    """The walking table of the frequent contexts of all ``training`` texts."""
+    tree = frequent_tree(keep(count_stretches(training), "byte-stretches"))
+    return tree.steps.reshape(-1, 256), tree.logs.reshape(-1, 256)
+
+
+def by_size(grams: DataFrame, kept: list[np.ndarray] | None = None) -> DataFrame:
+    """Counts ``n`` of every context (``key``) of each ``size``; with ``kept``
+    (contexts by size, sorted) of these contexts with each next byte instead."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            gram, n = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*held) if held else ((), ())))
+            for size in range(DEPTH + 1):
+                key, m = (gram >> 8) & ((1 << 8 * size) - 1), n
+                if kept is not None:
+                    on = np.isin(key, kept[size])
+                    key, m = key[on] << 8 | gram[on] & 255, n[on]
+                key, place = np.unique(key, return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(key), size, np.int32)), pa.array(key),
+                     pa.array(np.bincount(place, m, len(key)).astype(np.int64))], ["size", "key", "n"])
 
+        for batch in batches:
+            held.append((batch.column("gram").to_numpy(), batch.column("n").to_numpy()))
+            rows += len(batch)
+            if rows > MOST_HELD:
+                yield from counted()
+                held, rows = [], 0
+        yield from counted()
 
-def walk(steps: np.ndarray, logs: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """log10 probability of each text: its bytes and the end mark."""
-    run, starts, ends = lay_out(texts)
+    return grams.mapInArrow(shorten, "size int, key bigint, n bigint").groupBy("size", "key").agg(F.sum("n").alias("n"))
+
+
+def frequent_tree(grams: DataFrame) -> Tree:
+    """The tree of the contexts that hold 1 / ``SHARE`` of the counted stretches."""
+    total = grams.agg(F.sum("n")).first()[0] or 0
+    frequent = by_size(grams).where(F.col("n") >= total / SHARE).select("size", "key").toPandas()
+    kept = [np.sort(frequent["key"][frequent["size"] == d].to_numpy(np.int64)) for d in range(DEPTH + 1)]
+    kept[0] = np.zeros(1, np.int64)
+    counts, levels = by_size(grams, kept).toPandas(), []
+    for d, contexts in enumerate(kept):
+        rows = counts[counts["size"] == d]
+        key, table = rows["key"].to_numpy(np.int64), np.zeros((len(contexts), 256), np.int64)
+        table[np.searchsorted(contexts, key >> 8), key & 255] = rows["n"]
+        levels.append((contexts, table))
+    steps, logs = build_tree(levels)
+    return Tree(steps.ravel(), logs.ravel(), np.repeat(np.arange(DEPTH + 1, dtype=np.int8), [len(c) for c in kept]))
+
+
+def trace(steps: np.ndarray, logs: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of ``run`` its log10 probability and the state before it."""
     n = -(-len(run) // STRETCH)
     padded = np.full(n * STRETCH + DEPTH, END[0], np.uint8)
     padded[DEPTH:DEPTH + len(run)] = run
-    state, found = np.zeros(n, np.int64), np.empty((STRETCH, n), np.float32)
+    state, found, states = np.zeros(n, np.int64), np.empty((STRETCH, n), np.float32), np.empty((STRETCH, n), np.int32)
     # Many stretches at a time; the bytes before a stretch lead to its first state.
     for k in range(-DEPTH, STRETCH):
         at = state * 256 + padded[k + DEPTH:k + DEPTH + (n - 1) * STRETCH + 1:STRETCH]
         if k >= 0:
-            found[k] = logs[at]
-        state = steps[at]
-    total = np.append(0.0, np.cumsum(found.T.ravel(), dtype=float))
+            found[k], states[k] = logs[at], state
+        state = steps[at].astype(np.int64)
+    return found.T.ravel()[:len(run)], states.T.ravel()[:len(run)]
+
+
+def per_text(logs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    total = np.append(0.0, np.cumsum(logs, dtype=float))
     return total[ends] - total[starts]
 
 
+def walk(steps: np.ndarray, logs: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """log10 probability of each text, its bytes and the end mark, by the frequent contexts."""
+    run, starts, ends = lay_out(texts)
+    return per_text(trace(steps, logs, run)[0], starts, ends)
+
+
+def states_of(grams: np.ndarray, tree: Tree) -> np.ndarray:
+    """The state that the first ``DEPTH`` bytes of each stretch lead to."""
+    state = np.zeros(len(grams), np.int64)
+    for k in range(DEPTH, 0, -1):
+        state = tree.steps[state * 256 + ((grams >> 8 * k) & 255)].astype(np.int64)
+    return state
+
+
+def buckets_of(grams: np.ndarray, sizes: np.ndarray, buckets: int) -> np.ndarray:
+    """Where the counts for each stretch lie.  Stretches with the same shortest
+    rare context, one byte longer than in the tree (``sizes``), lie together; it
+    holds less than 1 / ``SHARE`` of the training text, so no bucket grows large."""
+    sizes = sizes.astype(np.int64) + 1
+    context = ((grams >> 8) & ((1 << 8 * sizes) - 1)) * 8 + sizes
+    return ((context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
+
+
+def refine(wanted: np.ndarray, grams: np.ndarray, n: np.ndarray, tree: Tree) -> np.ndarray:
+    """log10 probability of the last byte of each ``wanted`` stretch after the
+    bytes before it, by the tree and the counts ``n`` of rarer contexts."""
+    state = states_of(wanted, tree)
+    p, known = 10.0 ** tree.logs[state * 256 + (wanted & 255)].astype(float), tree.sizes[state]
+    for size in range(1, DEPTH + 1) if len(grams) else ():
+        mask = (1 << 8 * (size + 1)) - 1
+        seen, place = np.unique(grams & mask, return_inverse=True)
+        count = np.bincount(place, n)
+        contexts, place = np.unique(seen >> 8, return_inverse=True)
+        total, kinds = np.bincount(place, count), np.bincount(place)
+        at = np.minimum(np.searchsorted(contexts, (wanted & mask) >> 8), len(contexts) - 1)
+        longer = (contexts[at] == (wanted & mask) >> 8) & (known < size)
+        byte = np.minimum(np.searchsorted(seen, wanted & mask), len(seen) - 1)
+        own = np.where(seen[byte] == wanted & mask, count[byte], 0)
+        p = np.where(longer, (own + kinds[at] * p) / (total[at] + kinds[at]), p)
+    return np.log10(p)
+
+
+def questions(
+    run: np.ndarray, starts: np.ndarray, states: np.ndarray, tree: Tree, buckets: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Positions in ``run`` where the tree is not ``DEPTH`` bytes deep, which of
+    the different stretches each has, and these by bucket, with their buckets."""
+    short = tree.sizes[states] < DEPTH
+    short[(starts[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
+    at = np.flatnonzero(short)
+    grams, first, place = np.unique(stretches(run)[at - DEPTH], return_index=True, return_inverse=True)
+    bucket = buckets_of(grams, tree.sizes[states[at[first]]], buckets)
+    order = np.argsort(bucket, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return at, rank[place], grams[order], bucket[order]
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed byte planes, after their number of bytes."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return values.nbytes.to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def count_words(training: DataFrame) -> DataFrame:
     """``word`` and its count ``n`` over all training texts, ends of texts included."""
 
@@ -222,8 +347,8 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those in
     the training texts), ``train_tokens``, ``base_score`` (log10 probability
-    under smoothed word frequencies), ``score`` (log10 probability under the
-    context tree) and ``bits_per_byte`` (its code length).  Null texts count
+    under smoothed word frequencies), ``score`` (log10 probability under all
+    contexts) and ``bits_per_byte`` (its code length).  Null texts count
     as empty; with no training texts every byte is equally likely.
     """
     spark = docs.sparkSession
@@ -231,29 +356,71 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # Frequent words, at most SHARE of them, go to every task; all others are joined.
     frequent = {bytes(w): n for w, n in words.where(F.col("n") >= max(total / SHARE, 1)).collect()}
-    model = spark.sparkContext.broadcast((frequent, *(t.ravel() for t in learn_tree(training))))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, steps, logs = model.value
-        known = {w: float(np.log10(n + 0.1)) for w, n in known.items()}
-        part, row = TaskContext.get().partitionId() << 33, 0
-        for batch in slices(batches):
-            texts = [words_of(t) for t in batch.column("text").to_pylist()]
-            rare = [[w for w in words if w not in known] for words in texts]
-            common = [sum(map(known.get, filter(known.__contains__, words))) for words in texts]
-            sizes = np.array([len(w) for w in texts])
+    grams = keep(count_stretches(training), "byte-stretches")
+    buckets = 32 + grams.count() // COUNTS_AT_ONCE
+    tree = spark.sparkContext.broadcast(tuple(frequent_tree(grams)))
+    common_words = spark.sparkContext.broadcast({w: float(np.log10(n + 0.1)) for w, n in frequent.items()})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row with the texts of each block (bucket -1), and one with the stretches it asks of each bucket."""
+        model, part, row = Tree(*tree.value), TaskContext.get().partitionId() << 33, 0
+        for batch in slices(batches, BLOCK):
+            whole = [b" ".join(words_of(t)) for t in batch.column("text").to_pylist()]
+            block = pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(whole, pa.binary())], ["doc_id", "text"])
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(block)
+            run, starts, _ = lay_out(whole)
+            _, _, wanted, bucket = questions(run, starts, trace(model.steps, model.logs, run)[1], model, buckets)
+            asked, first = np.unique(bucket, return_index=True)
+            data = [pack(g) for g in np.split(wanted, first[1:])] if len(asked) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part + row] * (len(asked) + 1), pa.int64()), pa.array([-1, *asked.tolist()], pa.int64()),
+                 pa.array([sink.getvalue().to_pybytes(), *data], pa.binary())], ["block", "bucket", "data"])
+            row += len(whole)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Tree(*tree.value)
+        for batch in batches:
+            gram = batch.column("gram").to_numpy()
+            size = model.sizes[states_of(gram, model)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(part + row + np.arange(len(texts))), pa.array(sizes + 1),
-                 pa.array(sizes - [len(r) for r in rare]), pa.array([float(c) for c in common]),
-                 pa.array(walk(steps, logs, [b" ".join(w) for w in texts])),
-                 pa.array([sum(map(len, w)) + max(len(w), 1) for w in texts], pa.int64()),
-                 pa.array(rare, pa.list_(pa.binary()))],
-                ["doc_id", "row", "n_tokens", "common", "common_log", "score", "n_bytes", "rare"])
-            row += len(texts)
-
-    scored = keep(documents(docs).mapInArrow(
-        score, "doc_id bigint, row bigint, n_tokens bigint, common bigint, common_log double, score double, "
-               "n_bytes bigint, rare array<binary>"), "tree-scores")
+                [pa.array(buckets_of(gram, size, buckets)), batch.column("gram"), batch.column("n")],
+                ["bucket", "gram", "n"]).filter(pa.array(size < DEPTH))
+
+    def answer(counts: pa.Table, asked: pa.Table) -> pa.Table:
+        lists = [unpack(d, np.int64) for d in asked.column("data").to_pylist()]
+        wanted, at = np.unique(np.concatenate([*lists, np.empty(0, np.int64)]), return_inverse=True)
+        logs = refine(wanted, counts.column("gram").to_numpy(), counts.column("n").to_numpy(), Tree(*tree.value)).astype(np.float32)[at]
+        parts = np.split(logs, np.cumsum([len(x) for x in lists])[:-1]) if lists else []
+        return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"),
+                         "data": pa.array([pack(p) for p in parts], pa.binary())})
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        model, block = Tree(*tree.value), pa.ipc.open_stream(texts.column("data")[0].as_py()).read_all()
+        whole = block.column("text").to_pylist()
+        run, starts, ends = lay_out(whole)
+        logs, states = trace(model.steps, model.logs, run)
+        at, which, _, _ = questions(run, starts, states, model, buckets)
+        found = dict(zip(answers.column("bucket").to_pylist(), answers.column("data").to_pylist()))
+        logs[at] = np.concatenate([np.empty(0, np.float32), *(unpack(found[k], np.float32) for k in sorted(found))])[which]
+        known, words = common_words.value, [text.split() for text in whole]
+        rare = [[w for w in text if w not in known] for text in words]
+        sizes = np.array([len(w) for w in words])
+        return pa.table({
+            "doc_id": block.column("doc_id"), "row": pa.array(texts.column("block")[0].as_py() + np.arange(len(whole))),
+            "n_tokens": pa.array(sizes + 1), "common": pa.array(sizes - [len(r) for r in rare]),
+            "common_log": pa.array([float(sum(known[w] for w in text if w in known)) for text in words]),
+            "n_bytes": pa.array([sum(map(len, w)) + max(len(w), 1) for w in words], pa.int64()),
+            "rare": pa.array(rare, pa.list_(pa.binary())), "score": pa.array(per_text(logs, starts, ends))})
+
+    blocks = keep(documents(docs).mapInArrow(ask, "block bigint, bucket bigint, data binary"), "text-blocks")
+    counts = grams.mapInArrow(place, "bucket bigint, gram bigint, n bigint")
+    answers = counts.groupBy("bucket").cogroup(blocks.where("bucket >= 0").groupBy("bucket")).applyInArrow(
+        answer, "block bigint, bucket bigint, data binary")
+    scored = keep(blocks.where("bucket < 0").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, "doc_id bigint, row bigint, n_tokens bigint, common bigint, common_log double, n_bytes bigint, "
+               "rare array<binary>, score double"), "tree-scores")
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row").agg(
         F.count("*").alias("rare"), F.sum(F.log10(F.col("n") + 0.1)).alias("rare_log"))
     end = words.where(F.col("word") == F.lit(END)).select("n").first()
