@@ -124,14 +124,14 @@ def sample_languages(
     labelled: DataFrame, texts: int = 150, letters: int = 200
 ) -> tuple[tuple[str, str], ...]:
     """A bounded sample per non-null ``lang``: a stretch of at most ``letters``
-    characters from at most ``texts`` texts, chosen by hash."""
+    characters from at most ``texts`` different texts, chosen by hash."""
     at = F.xxhash64("text")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(at, "text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("at", "text"))
     start = F.pmod(at, F.greatest(F.length("text") - letters + 1, F.lit(1))).cast("int") + 1
     rows = (
         labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
-        .withColumn("rank", rank).where(F.col("rank") <= texts)
-        .select("lang", F.substring("text", start, F.lit(letters)).alias("text")).collect()
+        .select("lang", at.alias("at"), F.substring("text", start, F.lit(letters)).alias("text")).distinct()
+        .withColumn("rank", rank).where(F.col("rank") <= texts).select("lang", "text").collect()
     )
     found: dict[str, list[str]] = {}
     for lang, text in sorted(map(tuple, rows)):

@@ -243,6 +243,12 @@ def test_languages_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify(docs, ()).collect()} == {"und"}
 
 
+def test_copies_do_not_fill_a_language_sample(spark):
+    rows = [("xx", prose(k, 20)) for k in range(6) for _ in range(10)]
+    ((_, sample),) = language.sample_languages(spark.createDataFrame(rows, "lang string, text string"), texts=6, letters=1000)
+    assert all(sample.count(prose(k, 20)) == 1 for k in range(6))
+
+
 def test_toxic_words_are_learned_and_found_in_disguise(spark):
     rows = [(i, f"{prose(i, 80)} {'grumpfel' if i % 4 == 0 else 'flower'} {prose(-i, 40)}", int(i % 4 == 0)) for i in range(400)]
     rows += [(1000 + i, f"{prose(1000 + i, 50)} grumpfel pudding", 0) for i in range(8)]
