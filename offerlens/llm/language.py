@@ -27,6 +27,8 @@ from offerlens.llm.text import slices
 
 STRETCH = 256  # letters read in one go; a phrase ends where a stretch does
 UNKNOWN = "und"
+DIGITS = 64  # codes that spell rare letters, up to three for one
+SPELLED = 255  # stands for a rare letter until it is spelled
 
 
 def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
@@ -64,12 +66,19 @@ class Parser:
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [lang for lang, _ in samples]
         seen = Counter(c for _, text in samples for c in text.lower() if c.isalpha())
-        letters = [c for c, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:252]]
+        letters = [c for c, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0]))]
         # 0: space and all that is no letter, 1: a letter no sample has, 2: filling after a text's end.
-        self.width = len(letters) + 3
+        # With more letters than one byte can tell apart, the rarer ones are spelled in DIGITS codes of their own.
+        letters, rare = (letters, []) if len(letters) <= 252 else (letters[:252 - DIGITS], letters[252 - DIGITS:])
+        self.digit = len(letters) + 3
+        self.width = self.digit + (DIGITS if rare else 0)
+        self.spelled = 1 if len(rare) <= DIGITS else 2 if len(rare) <= DIGITS**2 else 3
+        self.rank = np.zeros(sys.maxunicode + 1 if rare else 0, np.int32)
         self.codes = np.fromiter((chr(i).isalpha() for i in range(sys.maxunicode + 1)), np.uint8, sys.maxunicode + 1)
         for i, c in enumerate(letters):
             self.codes[ord(c)] = i + 3
+        for i, c in enumerate(rare):
+            self.codes[ord(c)], self.rank[ord(c)] = SPELLED, i
         self.tables, self.bits = [], []
         for _, text in samples:
             code = self.encode(text)
@@ -78,7 +87,14 @@ class Parser:
 
     def encode(self, text: str) -> np.ndarray:
         """Letter codes of ``text``, with one 0 for each stretch without letters."""
-        code = self.codes[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")]
+        points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
+        code = self.codes[points]
+        if len(self.rank) and (rare := code == SPELLED).any():
+            size = np.where(rare, self.spelled, 1)
+            first, rank = (np.cumsum(size) - size)[rare], self.rank[points[rare]]
+            code = np.repeat(code, size)
+            for k in range(self.spelled):
+                code[first + k] = self.digit + rank // DIGITS**k % DIGITS
         return code[(code > 0) | (np.append(np.uint8(1), code[:-1]) > 0)]
 
     def _table(self, steps: list[dict[int, int]]) -> np.ndarray:

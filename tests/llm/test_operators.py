@@ -249,6 +249,15 @@ def test_copies_do_not_fill_a_language_sample(spark):
     assert all(sample.count(prose(k, 20)) == 1 for k in range(6))
 
 
+def test_scripts_of_many_letters_are_told_apart():
+    common = "".join(map(chr, range(0x4E00, 0x4E00 + 300))) * 2
+    one, two = ("".join(map(chr, range(start, start + 3000))) for start in (0x5000, 0x6000))
+    parse = language.Parser((("xx", common + one), ("yy", common + two)))
+    (first, second), _ = parse.phrases([one[1000:1100], two[2000:2100]])
+    assert first[0] < first[1] / 5 and second[1] < second[0] / 5
+    assert len({parse.encode(c).tobytes() for c in common[:300] + one + two}) == 6300
+
+
 def test_toxic_words_are_learned_and_found_in_disguise(spark):
     rows = [(i, f"{prose(i, 80)} {'grumpfel' if i % 4 == 0 else 'flower'} {prose(-i, 40)}", int(i % 4 == 0)) for i in range(400)]
     rows += [(1000 + i, f"{prose(1000 + i, 50)} grumpfel pudding", 0) for i in range(8)]
