@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm import (
-    chat, ctw, decontaminate, exact_dedup, language, line_dedup, packing, simhash, token_store, toxicity,
+    chat, ctw, decontaminate, exact_dedup, language, line_dedup, packing, simhash, token_store, toxicity, warc, word_runs,
 )
 from offerlens.llm.text import folder, id_remainder
 from offerlens.sources.tables import read_table
@@ -106,3 +106,27 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = id_remainder(3) == 1
     found = language.identify(docs.select("doc_id", "text"), language.sample_languages(docs.where(~held_out)))
     return found.select("doc.doc_id", "lang_pred", "score").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def digest_word_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs of words it has, the longest one, and
+    digests of all runs and of the text without their repetitions."""
+    found = word_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives and read the records back."""
+    archives = warc.write_archives(read_table(spark, data_dir, "pages"), folder(spark, "web-archives"))
+    records = warc.read_archives(archives.select("path"), payloads=False)
+    page = lambda name: F.expr(f"try_cast(substring_index({name}, ':', -1) AS bigint)")
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "problem")
