@@ -118,7 +118,7 @@ def write_archives(
             for page_id, url, payload, digest, refers_to in zip(*columns[:2], payloads, *columns[3:]):
                 if out is None:
                     name, n = f"pages-{uuid.uuid4().hex}.warc.zst", 0
-                    out = store.open_output_stream(f"{root}/{name}")
+                    out = store.open_output_stream(f"{root}/{name}", compression=None)
                     if dictionary:
                         out.write(DICTIONARY_FRAME.to_bytes(4, "little") + len(dictionary).to_bytes(4, "little") + dictionary)
                 out.write(press.compress(make_record(page_id, url, payload, digest, refers_to, date)))
@@ -227,7 +227,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column("path").to_pylist()):
             store, name = open_store(path)
-            with store.open_input_stream(name) as stream:
+            with store.open_input_stream(name, compression=None) as stream:
                 rows, held, no, frames = [], 0, 0, read_frames(stream)
                 while True:
                     place = {"archive": path, "record_no": no}
