@@ -14,57 +14,32 @@ from offerlens.functions.timeparts import MICROS_PER_DAY, utc_midnight
 from offerlens.operators.feeds import label_lines, ok_offers
 from offerlens.operators.pick import first_per_key, newest_first_order
 from offerlens.plans.offers import OK_OFFERS_SQL, offer_lines
-from offerlens.session import materialize, run_folder
+from offerlens.session import run_folder
 from offerlens.sources.feeds import read_feed_files, write_store_feeds
-from offerlens.sources.stored import qualified, read_partitioned, upsert
+from offerlens.sources.stored import qualified, replace_rows, replace_table, upsert
 
 LABELLED_COLUMNS = ["store", "path", "line_no", "crawl_date", "status", "item_id", "title", "author", "url", "price_cents"]
 # Statuses that go to quarantine; headers and blank lines are dropped.
 QUARANTINED = ("bad_field_count", "bad_price")
 
 
-def _with_other_files(spark: SparkSession, target: str, new: DataFrame, delivered: DataFrame) -> DataFrame:
-    """``new`` rows plus what the table at ``target`` holds of other files in
-    the same partitions; rows of the ``delivered`` files give way."""
-    stored = read_partitioned(spark, target)
-    if stored is None:
-        return new
-    touched = delivered.select("store", "crawl_date").distinct()
-    others = stored.join(touched, ["store", "crawl_date"], "left_semi").join(delivered, ["store", "crawl_date", "path"], "left_anti")
-    # Written first: the partitions they come from are about to be replaced.
-    return new.unionByName(materialize(others.select(*new.columns), "other_files"))
-
-
 def write_ingested(labelled: DataFrame, offers_dir: str, quarantine_dir: str) -> None:
-    """Write ok rows to the offers table and malformed rows, with the raw line
-    and status, to quarantine; both partitioned by store and crawl_date.
-
-    Only the partitions of the delivered files are rewritten, and in them only
-    the rows of these files: a late file joins its crawl, and a file delivered
-    anew replaces its own rows.  Quarantined lines that are no longer malformed
-    stay listed with status ``corrected``.  A file delivered anew without any
-    usable line leaves a crawl's offers in place if they were the only ones.
+    """Write ok rows to the stored offers table and malformed rows, with the raw
+    line and status, to the quarantine table; both partitioned by store and
+    crawl_date.
 
-    Rows are range-partitioned on (store, crawl_date, path, line_no) before the
-    write, so a large crawl is split over many tasks.
+    A late file joins its crawl, and a file delivered anew replaces its own rows
+    in both tables, even if it has no usable line any more.  Only the partitions
+    of the delivered files are written.
     """
-    spark = labelled.sparkSession
     ok = labelled.where(F.col("status") == "ok").select(
         "store", "crawl_date", "path", "line_no", "item_id", "title", "author", "url", "price_cents", "written_at"
     )
     bad = labelled.where(F.col("status").isin(*QUARANTINED)).select(
         "store", "crawl_date", "path", "line_no", "line", "status", "written_at"
     )
-    delivered = labelled.select("store", "crawl_date", "path").distinct()
-    earlier = read_partitioned(spark, quarantine_dir)
-    if earlier is not None:
-        mended = earlier.join(delivered, ["store", "crawl_date", "path"], "left_semi").join(
-            bad, ["store", "crawl_date", "path", "line_no"], "left_anti").withColumn("status", F.lit("corrected"))
-        bad = bad.unionByName(materialize(mended.select(*bad.columns), "corrected_lines"))
-    for df, target in ((ok, offers_dir), (bad, quarantine_dir)):
-        (_with_other_files(spark, target, df, delivered)
-         .repartitionByRange("store", "crawl_date", "path", "line_no").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("store", "crawl_date").parquet(target))
+    for rows, target in ((ok, offers_dir), (bad, quarantine_dir)):
+        replace_rows(target, rows, labelled, ["path"], ["store", "crawl_date"])
 
 
 def _ingest(lines: DataFrame, out: str) -> DataFrame:
@@ -98,9 +73,9 @@ def publish_snapshot(spark: SparkSession, data_dir: str, publish_dir: str | None
     """Replace the published snapshot with the parsed offers of the newest
     crawl and return the published table as read back.
 
-    The whole table is overwritten (static mode), so stores absent from the
-    new crawl disappear too.  A ``publish_dir`` that lies in the input folder
-    or holds it is refused, because publishing would destroy the input.
+    The whole stored table is replaced in one step, so stores absent from the new
+    crawl disappear too, and readers see the old snapshot until the new one is
+    complete.  A ``publish_dir`` that lies in the input folder or holds it is refused.
     """
     target = publish_dir or run_folder(spark, "published")
     source, goal = (qualified(spark, p).rstrip("/") + "/" for p in (data_dir, target))
@@ -112,9 +87,7 @@ def publish_snapshot(spark: SparkSession, data_dir: str, publish_dir: str | None
     snap = ok_offers(lines.where(F.col("crawl_date") == F.lit(newest))).select(
         "store", "path", "line_no", "item_id", "title", "author", "url", "price_cents"
     )
-    (snap.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("store").parquet(target))
-    return spark.read.schema(snap.schema).parquet(target).select(*snap.columns)
+    return replace_table(target, snap, ["store"])
 
 
 CURRENT_OFFER_COLUMNS = ["store", "item_id", "title", "author", "url", "price_cents", "crawl_date", "written_at", "path", "line_no"]

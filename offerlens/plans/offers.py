@@ -19,6 +19,7 @@ from offerlens.operators.pick import first_per_key, newest_first_order
 from offerlens.operators.search import prefilter_lines
 from offerlens.operators.search import search_offers as filter_offers
 from offerlens.session import materialize, run_folder
+from offerlens.sources.stored import replace_table
 from offerlens.sources.tables import read_table
 
 DEFAULT_TERM = "Decorated"
@@ -298,8 +299,8 @@ def price_alert_digest(
     more than ``share`` since the crawl that last had them.
 
     Compared exactly, in decimals; from 0, any change counts.  Each crawl day's
-    digest is a partition of its own in ``out_dir``, and the result is read
-    from there."""
+    digest is a partition of its own in the stored table ``out_dir``, which a
+    later run replaces, days that have no alerts any more included."""
     firsts = first_per_key(offers(spark, data_dir), ["store", "item_id", "crawl_date"], ["price_cents", "title", "author"])
     w = Window.partitionBy("store", "item_id").orderBy("crawl_date")
     old, new = (F.col(c).cast("decimal(20,0)") for c in ("old_price_cents", "price_cents"))
@@ -310,10 +311,7 @@ def price_alert_digest(
         "crawl_date", "store", "item_id", "title", "author", "prev_crawl_date", "old_price_cents",
         F.col("price_cents").alias("new_price_cents"),
         F.when(old != 0, (new - old).cast("double") / F.abs(old).cast("double")).alias("change_share"))
-    target = out_dir or run_folder(spark, "price_alerts")
-    (digest.repartitionByRange("crawl_date", "store", "item_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("crawl_date").parquet(target))
-    return spark.read.schema(digest.schema).parquet(target).select(*digest.columns)
+    return replace_table(out_dir or run_folder(spark, "price_alerts"), digest, ["crawl_date"])
 
 
 def items_added_and_dropped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from offerlens.operators.ordering import feed_sequence, global_index
 from offerlens.operators.search import id_fragment_matches, substring_matches
 from offerlens.plans.offers import OK_OFFERS_SQL
 from offerlens.session import materialize, run_folder
-from offerlens.sources.stored import upsert
+from offerlens.sources.stored import replace_rows, upsert
 from offerlens.sources.tables import read_table
 
 DEFAULT_KEYWORDS = "decorated lantern"
@@ -35,8 +35,10 @@ def _norm_term(c):
 
 
 def clean_search_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One row per request: trimmed term, blank flag, number of log copies;
-    written partitioned by the UTC date of the request."""
+    """One row per request: trimmed term, blank flag, number of log copies.
+
+    Written to a stored table partitioned by the UTC date of the request, where
+    late requests join their day; returned are those of this log."""
     per_request = _requests(spark, data_dir).groupBy("request_id").agg(
         F.min("term").alias("term"), F.min("mode").alias("mode"), F.min("requested_at").alias("requested_at"),
         F.count(F.lit(1)).alias("n_copies"),
@@ -45,13 +47,9 @@ def clean_search_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "request_id", trim_ws(F.col("term")).alias("term_clean"), "mode", "requested_at",
         F.coalesce(trim_ws(F.col("term")) == F.lit(""), F.lit(True)).alias("blank"), "n_copies",
     )
-    out = out_dir or run_folder(spark, "search_log")
-    (clean.withColumn("day", utc_date(F.col("requested_at")))
-     .repartitionByRange("day", "request_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
-    # Read back, so the log is cleaned once; a reused folder may hold other days too.
-    written = spark.read.parquet(out).select(*clean.columns)
-    return written.join(_requests(spark, data_dir).select("request_id").distinct(), "request_id", "left_semi") if out_dir else written
+    days = clean.withColumn("day", utc_date(F.col("requested_at")))
+    stored = replace_rows(out_dir or run_folder(spark, "search_log"), days, days, ["request_id"], ["day"]).select(*clean.columns)
+    return stored.join(_requests(spark, data_dir).select("request_id").distinct(), "request_id", "left_semi") if out_dir else stored
 
 
 def search_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:

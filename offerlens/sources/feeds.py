@@ -16,7 +16,7 @@ from offerlens.functions.lines import FEED_HEADER, offer_text
 from offerlens.sources.stored import qualified
 
 # A store's feed: <store>.csv, <store>.txt/part-NNNNN, or a store=<store> folder.
-STORE_FROM_PATH = r"(?:^|/)(?:store=)?(amazon|walmart|ebay)(?:\.csv|\.txt|/)"
+STORE_FROM_PATH = r"(?:^|/)(?:store=(?=[^/]+/)|(?=[^/]+\.(?:csv|txt)(?:[./]|$)))([^/]+?)(?:\.csv|\.txt|/)"
 CRAWL_FROM_PATH = r"dt=(\d{4}-\d{2}-\d{2})"
 
 
@@ -29,7 +29,8 @@ def read_feed_files(spark: SparkSession, root: str, any_line_end: bool = False)
     within its file block plus the line count of the file's earlier blocks,
     so a large file is read by many tasks.  Lines end at '\\n' only, so a
     trailing carriage return stays part of the line; with ``any_line_end``
-    they end at '\\r' and '\\r\\n' too.
+    they end at '\\r' and '\\r\\n' too.  The store and the crawl date are null if
+    the path names none.
     """
     reader = spark.read if any_line_end else spark.read.option("lineSep", "\n")
     raw = (
@@ -52,7 +53,7 @@ def read_feed_files(spark: SparkSession, root: str, any_line_end: bool = False)
     depth = len(re.sub(scheme, "", qualified(spark, root)).rstrip("/"))
     rel = F.substring(F.regexp_replace(decoded, scheme, ""), F.lit(depth + 2), F.length(decoded))
     return raw.join(blocks, ["_file", "_block"]).withColumn("_day", F.regexp_extract(rel, CRAWL_FROM_PATH, 1)).select(
-        F.regexp_extract(rel, STORE_FROM_PATH, 1).alias("store"),
+        F.nullif(F.regexp_extract(rel, STORE_FROM_PATH, 1), F.lit("")).alias("store"),
         rel.alias("path"),
         (F.col("_id") - F.col("_first") + F.col("_before")).alias("line_no"),
         "line",

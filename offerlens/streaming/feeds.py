@@ -10,7 +10,7 @@ from offerlens.operators.feeds import label_lines, ok_offers
 from offerlens.operators.pick import FEED_ORDER
 from offerlens.plans.feeds import CURRENT_OFFER_COLUMNS, LABELLED_COLUMNS, QUARANTINED, merge_current_offers
 from offerlens.plans.offers import price_changes
-from offerlens.sources.stored import last_batch, read_stored, upsert
+from offerlens.sources.stored import last_batch, read_stored, replace_rows, upsert
 from offerlens.streaming.common import OFFER_LINES_SCHEMA, batch_folder, file_stream, run_until_idle
 
 
@@ -93,11 +93,7 @@ def price_alerts_stream(spark: SparkSession, landing: str, out_dir: str, checkpo
                         lambda: [F.col("path"), F.col("line_no")], batch_id=batch_id)
         touched = firsts_in.select("store", "item_id").distinct()
         fresh = price_changes(firsts.join(touched, ["store", "item_id"], "left_semi")).select(*ALERT_COLUMNS)
-        old = read_stored(spark, alerts_path)
-        kept = fresh if old is None else old.join(touched, ["store", "item_id"], "left_anti").unionByName(fresh)
-        # The alerts table is keyed by (store, item_id, crawl_date); every key occurs once.
-        upsert(spark, alerts_path, kept, ["store", "item_id", "crawl_date"], lambda: [F.lit(0)], batch_id=batch_id,
-               replace=True)
+        replace_rows(alerts_path, fresh, touched, ["store", "item_id"], batch_id=batch_id)
 
     run_until_idle(file_stream(spark, landing, OFFER_LINES_SCHEMA, files_per_batch), handle, checkpoint, "price_alerts")
     alerts = read_stored(spark, alerts_path)

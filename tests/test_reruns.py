@@ -53,9 +53,9 @@ def test_late_and_corrected_files_join_their_crawl(spark):
     corrected = feed("amazon", [line("A1", 90), line("A4")], f"{day}/amazon.txt/part-00000")
     for _ in range(2):
         feeds.ingest_offer_feeds(spark, data_folder(spark, offer_lines=corrected), out)
-        stored = spark.read.parquet(f"{out}/offers").select("item_id", "price_cents").collect()
+        stored = read_stored(spark, f"{out}/offers").select("item_id", "price_cents").collect()
         assert sorted(map(tuple, stored)) == [("A1", 90), ("A2", 100), ("A3", 100), ("A4", 100)]
-        assert [tuple(r) for r in spark.read.parquet(f"{out}/quarantine").select("line", "status").collect()] == [("cut short", "corrected")]
+        assert read_stored(spark, f"{out}/quarantine").count() == 0
 
 
 def test_publishing_spares_the_input(spark):
