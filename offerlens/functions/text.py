@@ -28,3 +28,9 @@ def collapse_ws(c: Column) -> Column:
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC normalization, batched through Arrow (Spark has no built-in)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+
+
+def words(c: Column) -> Column:
+    """The words of a text in order, repeats kept: maximal runs of letters, marks
+    and numbers after NFC and lower-casing.  NULL has none."""
+    return F.regexp_extract_all(F.lower(nfc(F.coalesce(c, F.lit("")))), F.lit(r"([\p{L}\p{M}\p{N}]+)"), F.lit(1))

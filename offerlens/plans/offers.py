@@ -314,6 +314,33 @@ def price_alert_digest(
     return replace_table(out_dir or run_folder(spark, "price_alerts"), digest, ["crawl_date"])
 
 
+def forecast_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each store's first price of an item in the newest crawl from
+    earlier crawls, beside the actual one.
+
+    A forecast lies between the item's last price and the mean of its earlier
+    ones.  How far, is learned per store: of eleven weights, the one with the
+    least total error over all earlier crawls is taken, 0 (the last price) being
+    one of them.  The errors are plain sums, so one row per store is all that
+    leaves the aggregation.  Prices of the newest crawl play no part."""
+    firsts = first_per_key(offers(spark, data_dir), ["store", "item_id", "crawl_date"], ["price_cents"])
+    newest = offer_lines(spark, data_dir).agg(F.max("crawl_date")).first()[0]
+    crawls = Window.partitionBy("store", "item_id").orderBy("crawl_date")
+    known = materialize(firsts.select(
+        "store", "item_id", "crawl_date", "price_cents", F.lag("price_cents").over(crawls).alias("previous_cents"),
+        F.avg(F.col("price_cents").cast("double")).over(crawls.rowsBetween(Window.unboundedPreceding, -1)).alias("mean"),
+    ).where(F.col("previous_cents").isNotNull()), "price_forecasts")
+    previous = F.col("previous_cents").cast("double")
+    forecast = lambda weight: previous + (F.col("mean") - previous) * weight
+    error = lambda weight: F.sum(F.abs(F.col("price_cents").cast("double") - forecast(weight)))
+    weights = known.where(F.col("crawl_date") < F.lit(newest)).groupBy("store").agg(
+        F.array_min(F.array(*[F.struct(error(F.lit(i / 10)).alias("error"), F.lit(i / 10).alias("weight")) for i in range(11)])).alias("best"))
+    return known.where(F.col("crawl_date") == F.lit(newest)).join(
+        weights.select("store", "best.weight"), "store", "left"
+    ).select("store", "item_id", "previous_cents", forecast(F.coalesce("weight", F.lit(0.0))).alias("forecast_cents"),
+             F.col("price_cents").alias("actual_cents"))
+
+
 def items_added_and_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and crawl: item count, items new since and gone since the
     store's previous crawl.

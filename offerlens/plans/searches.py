@@ -52,9 +52,9 @@ def clean_search_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return stored.join(_requests(spark, data_dir).select("request_id").distinct(), "request_id", "left_semi") if out_dir else stored
 
 
-def search_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Each client's requests in sessions: a pause of more than ``gap_minutes``
-    starts a new one.
+def session_requests(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Every request of a known client with its ``session_no``: a pause of more
+    than ``gap_minutes`` starts a new session.
 
     Requests are ordered within a client's day, and one row per client and day
     carries the last request and the session count over to the next day, so a
@@ -72,9 +72,13 @@ def search_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -
         "starts", F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True)).cast("int")), "session_starts")
     earlier = starts.groupBy(*by_day).agg(F.sum("starts").alias("n")).select(
         *by_day, F.coalesce(F.sum("n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    numbered = starts.join(earlier, by_day).withColumn("session_no", F.col("before") + F.sum("starts").over(
-        within.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("client_id", "session_no").agg(
+    return starts.join(earlier, by_day).withColumn("session_no", F.col("before") + F.sum("starts").over(
+        within.rowsBetween(Window.unboundedPreceding, 0))).select("client_id", "session_no", "request_id", "at", "term")
+
+
+def search_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each client's requests in sessions, split at pauses of more than ``gap_minutes``."""
+    return session_requests(spark, data_dir, gap_minutes).groupBy("client_id", "session_no").agg(
         F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.count("*").alias("n_requests"),
         F.countDistinct(F.when(F.col("term") != "", F.col("term"))).alias("n_terms"))
 

@@ -12,7 +12,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ("categories", "books", "category_books", "offer_summaries", "offer_lines", "search_requests")
+TABLES = ("categories", "books", "category_books", "offer_summaries", "offer_lines", "search_requests", "search_clients")
 
 
 def data_root() -> str:
@@ -42,7 +42,8 @@ def duck(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        if os.path.exists(f"{data_dir}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 
 
