@@ -154,13 +154,13 @@ def _searchable_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(firsts, "offer_text")
 
 
-def comparisons_for_terms(offers_text: DataFrame, terms: DataFrame, gram_freq: DataFrame | None = None) -> DataFrame:
+def comparisons_for_terms(offers_text: DataFrame, terms: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """The flagship comparison for every term at once: (term, item_id) with
     each store's first matching price, for items with an amazon match.
 
     Per store, the first match is the least ``seq``; ``min_by`` over numbers
     is a hash aggregate with a map-side partial step."""
-    matches = substring_matches(offers_text, "text", terms, "term", distinct_pairs=False, gram_freq=gram_freq)
+    matches = substring_matches(offers_text, "text", terms, "term", row_col="seq", index=index)
     aggs = []
     for s in STORES:
         in_store = F.col("store") == F.lit(s)

@@ -30,9 +30,9 @@ def test_substring_matches_equals_brute_force(spark):
     got = sorted((r["id"], r["term"]) for r in substring_matches(d, "text", t).collect())
     want = sorted((i, x) for i, text in docs for x in terms if x in text)
     assert got == want
-    from offerlens.operators.search import gram_counts
+    from offerlens.operators.search import gram_index
 
-    again = substring_matches(d, "text", t, gram_freq=gram_counts(d, "text"))
+    again = substring_matches(d, "text", t, row_col="id", index=gram_index(d, "text", "id"))
     assert sorted((r["id"], r["term"]) for r in again.collect()) == want
 
 
