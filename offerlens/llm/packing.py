@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.llm.text import documents, keep, slices
-from offerlens.llm.tokens import encoder, read_tokenizer
+from offerlens.llm.tokens import as_binary, encoder, read_tokenizer
 
 ENCODED = "doc_id bigint, part int, part_start bigint, doc_tokens bigint, ids binary"
 
@@ -31,15 +31,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, part, before = encoder(tokenizer.value), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
-            ids = [code + end for code in pieces.encode(batch.column("text").to_pylist())]
-            n = np.array([len(x) // 4 for x in ids], np.int64)
+            ids, n = pieces.encode(batch.column("text"), end_id)
             starts = before + np.cumsum(n) - n
             before += int(n.sum())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.full(len(n), part, np.int32)), pa.array(starts), pa.array(n),
-                 pa.array(ids, pa.binary())],
+                 as_binary(ids, n)],
                 ["doc_id", "part", "part_start", "doc_tokens", "ids"],
             )
         pieces.forget()  # workers go on to other stages

@@ -21,11 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlens.llm.text import documents
+from offerlens.llm.text import documents, slices
 from offerlens.llm.tokens import encoder, read_tokenizer
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
+CHUNK_BYTES = 1 << 20  # text encoded at once; a chunk holds whole slices of it
 CHUNK = ("shard int, shard_start bigint, n_ids bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
          "plane_sizes array<int>, planes binary")
 
@@ -59,27 +60,26 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, target: str, end_id: int
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts, shard = encoder(tokenizer.value).encode, TaskContext.get().partitionId()
-        end, before, doc_ids, codes, held = np.array([end_id], "<u4").tobytes(), 0, [], [], 0
+        pieces, shard, before = encoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        doc_ids, lengths, codes = [], [], []
 
         def chunk() -> pa.RecordBatch:
-            sizes, planes = to_planes(np.frombuffer(b"".join(codes), "<u4"))
-            row = {"shard": shard, "shard_start": before, "n_ids": held, "doc_ids": doc_ids,
-                   "doc_lengths": [len(c) // 4 for c in codes], "plane_sizes": sizes, "planes": planes}
+            sizes, planes = to_planes(np.concatenate(codes))
+            row = {"shard": shard, "shard_start": before, "n_ids": sum(lengths), "doc_ids": doc_ids,
+                   "doc_lengths": lengths, "plane_sizes": sizes, "planes": planes}
             return pa.RecordBatch.from_pylist([row], CHUNK_ARROW)
 
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                for doc_id, code in zip(part.column("doc_id").to_pylist(), encode_texts(part.column("text").to_pylist())):
-                    doc_ids.append(doc_id)
-                    codes.append(code + end)
-                    held += len(code) // 4 + 1
-                    if held >= CHUNK_IDS:
-                        yield chunk()
-                        before, doc_ids, codes, held = before + held, [], [], 0
+        for batch in slices(batches, CHUNK_BYTES):
+            ids, counts = pieces.encode(batch.column("text"), end_id)
+            doc_ids += batch.column("doc_id").to_pylist()
+            lengths += counts.tolist()
+            codes.append(ids)
+            if sum(map(len, codes)) >= CHUNK_IDS:
+                yield chunk()
+                before, doc_ids, lengths, codes = before + sum(lengths), [], [], []
         if codes:
             yield chunk()
+        pieces.forget()  # workers go on to other stages
 
     ordered = documents(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(write, CHUNK).write.parquet(target)
