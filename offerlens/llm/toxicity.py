@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.text import slices
+from offerlens.llm.text import keep, slices
 
 # Letters of other scripts that look like Latin ones, and digits and signs used as letters.
 LOOK_ALIKES = dict(zip("аеорсухіјѕԁһԛԝкмтвнαβεικνορτυχωıɡ", "aeopcyxijsdhqwkmtbhabeiknoptuxwig"))
@@ -62,9 +62,10 @@ def learn_lexicon(
     rows = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")).where(
         "toxic IN (0, 1)")
     share = min(1.0, sample / max(rows.count(), 1))
-    rows = rows.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000))
+    # Kept, because every count below reads the sample.
+    rows = keep(rows.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000)), "labelled-sample")
 
-    def count(of) -> dict[str, tuple[int, int]]:
+    def count(of, wanted: str) -> dict[str, tuple[int, int]]:
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 toxic, clean = Counter(), Counter()
@@ -77,7 +78,7 @@ def learn_lexicon(
 
         sums = rows.mapInArrow(tally, "term string, toxic bigint, clean bigint").groupBy("term").agg(
             F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        return {t: (a, b) for t, a, b in sums.where((F.col("toxic") >= floor) | (F.col("term") == "")).collect()}
+        return {t: (a, b) for t, a, b in sums.where(wanted).collect()}
 
     totals = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
@@ -86,7 +87,7 @@ def learn_lexicon(
     def weight(toxic: int, clean: int) -> float:
         return math.log((toxic + 0.5) / (n_toxic + 1)) - math.log((clean + 0.5) / (n_clean + 1))
 
-    found = count(_beginnings) if n_toxic and n_clean else {}
+    found = count(_beginnings, f"toxic >= {floor}") if n_toxic and n_clean else {}
     strong = {t: weight(*n) for t, n in found.items() if t and weight(*n) >= least_weight}
     entries = {}
     for term in sorted(strong, key=lambda t: (len(t), t)):
@@ -103,8 +104,7 @@ def learn_lexicon(
         hit = [any(w[:n] in entries for n in range(1, LONGEST + 1)) for w in words]
         return {f"{a} {b}" for a, b, x, y in zip(words, words[1:], hit, hit[1:]) if x or y}
 
-    floor = 0
-    harmless = [p for p, (a, b) in count(phrases).items() if b >= 3 and b > a] if entries else []
+    harmless = count(phrases, "clean >= 3 AND clean > toxic") if entries else {}
     given = [fold(p).strip() for p in exceptions]
     return tuple(sorted(entries.items())), tuple(sorted({*harmless, *given} - {""}))
 
