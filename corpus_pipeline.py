@@ -39,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    leaks = keep(decontaminate.find_passages(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct(), "leaks")
+    """Drops documents that hold a benchmark item of at least 8 words; shorter ones identify no passage."""
+    leaks = keep(decontaminate.find_passages(docs, read_table(spark, data_dir, "benchmark"), least_words=8).select("doc_id").distinct(), "leaks")
     return docs.join(beside_texts(leaks, F.lit(16)), "doc_id", "left_anti").select(*docs.columns)
 
 
