@@ -3,23 +3,25 @@
 Each byte is eight binary decisions.  Every decision has a tree of contexts:
 the bytes before it, up to ``DEPTH`` of them.  A context estimates its decision
 with the Krichevsky-Trofimov rule, (ones + 1/2) / (all + 1), and the tree mixes
-the estimates of all depths by how well each explains the training text.
-
-Counting covers the whole training text, as a distributed sum over stretches
-of ``DEPTH`` + 1 bytes.  Contexts that hold a fixed share of it form a tree that
-every task has, as a table of steps, so a text is scored by walking from byte to
-byte.  All rarer contexts stay in the distributed counts, which grow with the
-training text.  Where the tree ends before ``DEPTH`` bytes, its estimate is
-refined by them: each longer context mixes its own counts with the estimate so
-far, which weighs as much as the context has different next bytes.  Blocks of
-texts ask for each stretch once, in a join with the counts.
+the estimates of all depths by how well each explains the training text.  Where
+a decision was never seen after a context, the longest context that has seen it
+takes the weight of all longer ones.
+
+The model is the count of every stretch of ``DEPTH`` + 1 bytes in the training
+text.  It grows with that text and stays distributed, in buckets that hold all
+stretches of a context of ``SPLIT`` bytes together, at most 256 ** 3 however
+large the text is.  A bucket weighs its contexts by itself; only contexts
+shorter than ``SPLIT`` bytes, at most 256 ** 2 of the longest kind, go to every
+task.  So do the answers for the most frequent stretches and words, at most
+``COMMON_STRETCHES`` and ``COMMON_WORDS`` of them: blocks of texts ask the
+buckets only for the others, for each different one once.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +32,15 @@ from pyspark.sql import functions as F
 from offerlens.llm.text import documents, keep, slices
 
 DEPTH = 5
-SHARE = 1 << 16  # a context is in every task's tree if it holds at least 1 / SHARE of the training bytes
-STRETCH = 512
-BLOCK = 3 << 20  # bytes of text that ask for rarer contexts together
-COUNTS_AT_ONCE = 200_000  # stretches of rarer contexts that are looked up in one go
+SPLIT = 3  # contexts of this many bytes lie in one bucket with all longer ones
+COMMON_STRETCHES = 1 << 20  # a stretch that holds 1 / this share of all is answered in every task
+COMMON_WORDS = 1 << 18
+BLOCK = 3 << 20  # bytes of text that ask for rarer stretches and words together
+BUCKET = 400_000  # different stretches or words in a bucket
 MOST_HELD = 2_000_000  # counts a task holds before it passes them on
 END = b"\n"  # closes a text; never part of a word
 
-
-class Tree(NamedTuple):
-    """The frequent contexts: for ``256 * state + byte`` the next state and the
-    log10 probability, and for each state the length of its context."""
-
-    steps: np.ndarray
-    logs: np.ndarray
-    sizes: np.ndarray
+Level = tuple[np.ndarray, np.ndarray, np.ndarray]  # sorted decisions after contexts of one size, weight and estimate of each
 
 
 def words_of(text: str) -> list[bytes]:
@@ -52,41 +48,33 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
-def lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts as one run of bytes, each after ``DEPTH`` end marks as its
-    context, with the first and last position that count for each text."""
-    bodies = [END * DEPTH + text + END for text in texts]
-    ends = np.cumsum([len(b) for b in bodies])
-    return np.frombuffer(b"".join(bodies), np.uint8), ends - [len(b) - DEPTH for b in bodies], ends
-
-
-def stretches(run: np.ndarray) -> np.ndarray:
-    """Every ``DEPTH`` + 1 bytes of ``run`` as one integer."""
+def stretches(texts: list[bytes]) -> np.ndarray:
+    """For each byte of each text and its end mark, the ``DEPTH`` bytes before
+    it and the byte itself as one integer.  End marks stand before a text."""
+    run = np.frombuffer(b"".join(END * DEPTH + text + END for text in texts) + END * DEPTH, np.uint8)
     gram = np.zeros(len(run) - DEPTH, np.int64)
     for k in range(DEPTH + 1):
         gram = (gram << 8) | run[k:k + len(gram)]
-    return gram
+    # The last DEPTH stretches of each text reach into the marks before the next.
+    sizes = np.array([len(text) + 1 for text in texts], np.int64)
+    inside = np.ones(len(gram), bool)
+    inside[(np.cumsum(sizes + DEPTH)[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
+    return gram[inside]
 
 
 def count_stretches(training: DataFrame) -> DataFrame:
-    """``gram`` (``DEPTH`` bytes and the byte after them, as one integer) and
-    its count ``n`` over all training texts."""
+    """Every stretch (``gram``) of all training texts and its count ``n``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def counted() -> pa.RecordBatch:
-            grams, place = np.unique(np.concatenate([g for g, _ in held] or [np.empty(0, np.int64)]), return_inverse=True)
-            n = np.bincount(place, np.concatenate([n for _, n in held] or [np.empty(0)]), len(grams))
+            grams, place = np.unique(np.concatenate([np.empty(0, np.int64), *(g for g, _ in held)]), return_inverse=True)
+            n = np.bincount(place, np.concatenate([np.empty(0), *(n for _, n in held)]), len(grams))
             return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n.astype(np.int64))], ["gram", "n"])
 
         for texts in slices(batches):
-            run, starts, ends = lay_out([b" ".join(words_of(t)) for t in texts.column("text").to_pylist()])
-            gram = stretches(run)
-            padding = np.zeros(len(run) + 1, np.int8)
-            np.add.at(padding, np.append(0, ends[:-1]), 1)
-            np.add.at(padding, starts, -1)
-            held.append(np.unique(gram[np.cumsum(padding, dtype=np.int8)[DEPTH:-1] == 0], return_counts=True))
+            held.append(np.unique(stretches([b" ".join(words_of(t)) for t in texts.column("text").to_pylist()]), return_counts=True))
             size += len(held[-1][0])
             if size > MOST_HELD:
                 yield counted()
@@ -96,6 +84,21 @@ def count_stretches(training: DataFrame) -> DataFrame:
     return documents(training).mapInArrow(tally, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def count_words(training: DataFrame) -> DataFrame:
+    """``word`` and its count ``n`` over all training texts, ends of texts included."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for text in batch.column("text"):
+                found.update(words_of(text.as_py()))
+                found[END] += 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+
+    return documents(training).mapInArrow(tally, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def _log_half_gamma(n: np.ndarray) -> np.ndarray:
     """log(gamma(n + 1/2) / gamma(1/2)) for whole numbers ``n``."""
     small = np.append(0.0, np.cumsum(np.log(np.arange(256) + 0.5)))
@@ -116,204 +119,80 @@ def _evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_half_gamma(zeros) + _log_half_gamma(ones) - _log_factorial(zeros + ones)
 
 
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts per byte (rows of 256) as zeros and ones at each of the 255
-    decisions, in the order of a binary heap."""
-    sums = [counts]
-    while sums[-1].shape[1] > 1:
-        sums.append(sums[-1][:, ::2] + sums[-1][:, 1::2])
-    levels = sums[-2::-1]
-    return np.concatenate([s[:, ::2] for s in levels], axis=1), np.concatenate([s[:, 1::2] for s in levels], axis=1)
-
-
-def _mix(decisions: list[tuple[np.ndarray, np.ndarray]], parents: list[np.ndarray]) -> list[np.ndarray]:
-    """For each depth, context and decision, the mixed probability of a one
-    when no deeper context is known.  Decisions do not depend on each other."""
-    # From the deepest contexts up: evidence of the subtree, and the share of a context's own estimate in it.
-    own, below = [], None
-    for (zeros, ones), parent in zip(reversed(decisions), reversed(parents)):
-        zeros, ones = zeros.astype(float), ones.astype(float)
-        alone = _evidence(zeros, ones)
-        rest0, rest1 = zeros.copy(), ones.copy()
-        if below is None:
-            weight, total = np.ones_like(alone), alone
-        else:
-            up, total_below, zeros_below, ones_below = below
-            np.subtract.at(rest0, up, zeros_below)
-            np.subtract.at(rest1, up, ones_below)
-            split = _evidence(rest0, rest1)
-            np.add.at(split, up, total_below)
-            total = np.logaddexp(alone, split) - np.log(2)
-            weight = np.exp(alone - np.log(2) - total)
-        own.append((weight, (ones + 0.5) / (zeros + ones + 1), (rest1 + 0.5) / (rest0 + rest1 + 1)))
-        below = parent, total, zeros, ones
-    # From the root down: mix the estimates along each path; what is left goes to the "other" context.
-    found, mixed, left = [], np.zeros((1, 1)), np.ones((1, 1))
-    for (weight, estimate, other), parent in zip(reversed(own), parents):
-        mixed, left = mixed[parent] + left[parent] * weight * estimate, left[parent] * (1 - weight)
-        found.append(mixed + left * other)
-    return found
-
-
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """From contexts (sorted integers) and their byte counts for each depth, the
-    walking table: for state and byte, the next state and the log10 probability.
-
-    Level 0 has the empty context; the parent of a kept context is kept too.
-    """
-    parents = [np.zeros(1, int)] + [
-        np.searchsorted(levels[d - 1][0], levels[d][0] & ((1 << 8 * (d - 1)) - 1)) for d in range(1, len(levels))]
-    decisions = [_decisions(counts) for _, counts in levels]
-    ones = [np.empty((len(contexts), 255), np.float32) for contexts, _ in levels]
-    for k in range(0, 255, 15):
-        for one, part in zip(ones, _mix([(z[:, k:k + 15], o[:, k:k + 15]) for z, o in decisions], parents)):
-            one[:, k:k + 15] = part
-    first = np.cumsum([0] + [len(c) for c, _ in levels])
-    steps, logs = [], []
-    for d, ((contexts, _), one) in enumerate(zip(levels, ones)):
-        log = np.zeros((len(contexts), 1), np.float32)
-        for k in range(8):
-            p = one[:, (1 << k) - 1:(2 << k) - 1]
-            log = np.stack([log + np.log10(1 - p), log + np.log10(p)], axis=2).reshape(len(contexts), 2 << k)
-        logs.append(log)
-        # The next state is the longest kept context that ends the bytes read.
-        size = min(d + 1, len(levels) - 1)
-        wanted = ((contexts[:, None] << 8) | np.arange(256)) & ((1 << 8 * size) - 1)
-        known = levels[size][0]
-        at = np.minimum(np.searchsorted(known, wanted), max(len(known) - 1, 0))
-        fall_back = steps[-1][parents[d]] if d else np.zeros((1, 256), np.int32)
-        steps.append(np.where(known[at] == wanted, at + first[size], fall_back).astype(np.int32) if len(known) else fall_back)
-    return np.concatenate(steps), np.concatenate(logs)
-
-
-def learn_tree(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The walking table of the frequent contexts of all ``training`` texts."""
-    tree = frequent_tree(keep(count_stretches(training), "byte-stretches"))
-    return tree.steps.reshape(-1, 256), tree.logs.reshape(-1, 256)
-
-
-def by_size(grams: DataFrame, kept: list[np.ndarray] | None = None) -> DataFrame:
-    """Counts ``n`` of every context (``key``) of each ``size``; with ``kept``
-    (contexts by size, sorted) of these contexts with each next byte instead."""
-
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            gram, n = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*held) if held else ((), ())))
-            for size in range(DEPTH + 1):
-                key, m = (gram >> 8) & ((1 << 8 * size) - 1), n
-                if kept is not None:
-                    on = np.isin(key, kept[size])
-                    key, m = key[on] << 8 | gram[on] & 255, n[on]
-                key, place = np.unique(key, return_inverse=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(key), size, np.int32)), pa.array(key),
-                     pa.array(np.bincount(place, m, len(key)).astype(np.int64))], ["size", "key", "n"])
-
-        for batch in batches:
-            held.append((batch.column("gram").to_numpy(), batch.column("n").to_numpy()))
-            rows += len(batch)
-            if rows > MOST_HELD:
-                yield from counted()
-                held, rows = [], 0
-        yield from counted()
-
-    return grams.mapInArrow(shorten, "size int, key bigint, n bigint").groupBy("size", "key").agg(F.sum("n").alias("n"))
-
-
-def frequent_tree(grams: DataFrame) -> Tree:
-    """The tree of the contexts that hold 1 / ``SHARE`` of the counted stretches."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    frequent = by_size(grams).where(F.col("n") >= total / SHARE).select("size", "key").toPandas()
-    kept = [np.sort(frequent["key"][frequent["size"] == d].to_numpy(np.int64)) for d in range(DEPTH + 1)]
-    kept[0] = np.zeros(1, np.int64)
-    counts, levels = by_size(grams, kept).toPandas(), []
-    for d, contexts in enumerate(kept):
-        rows = counts[counts["size"] == d]
-        key, table = rows["key"].to_numpy(np.int64), np.zeros((len(contexts), 256), np.int64)
-        table[np.searchsorted(contexts, key >> 8), key & 255] = rows["n"]
-        levels.append((contexts, table))
-    steps, logs = build_tree(levels)
-    return Tree(steps.ravel(), logs.ravel(), np.repeat(np.arange(DEPTH + 1, dtype=np.int8), [len(c) for c in kept]))
-
-
-def trace(steps: np.ndarray, logs: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of ``run`` its log10 probability and the state before it."""
-    n = -(-len(run) // STRETCH)
-    padded = np.full(n * STRETCH + DEPTH, END[0], np.uint8)
-    padded[DEPTH:DEPTH + len(run)] = run
-    state, found, states = np.zeros(n, np.int64), np.empty((STRETCH, n), np.float32), np.empty((STRETCH, n), np.int32)
-    # Many stretches at a time; the bytes before a stretch lead to its first state.
-    for k in range(-DEPTH, STRETCH):
-        at = state * 256 + padded[k + DEPTH:k + DEPTH + (n - 1) * STRETCH + 1:STRETCH]
-        if k >= 0:
-            found[k], states[k] = logs[at], state
-        state = steps[at].astype(np.int64)
-    return found.T.ravel()[:len(run)], states.T.ravel()[:len(run)]
-
-
-def per_text(logs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    total = np.append(0.0, np.cumsum(logs, dtype=float))
-    return total[ends] - total[starts]
-
-
-def walk(steps: np.ndarray, logs: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """log10 probability of each text, its bytes and the end mark, by the frequent contexts."""
-    run, starts, ends = lay_out(texts)
-    return per_text(trace(steps, logs, run)[0], starts, ends)
-
-
-def states_of(grams: np.ndarray, tree: Tree) -> np.ndarray:
-    """The state that the first ``DEPTH`` bytes of each stretch lead to."""
-    state = np.zeros(len(grams), np.int64)
-    for k in range(DEPTH, 0, -1):
-        state = tree.steps[state * 256 + ((grams >> 8 * k) & 255)].astype(np.int64)
-    return state
-
-
-def buckets_of(grams: np.ndarray, sizes: np.ndarray, buckets: int) -> np.ndarray:
-    """Where the counts for each stretch lie.  Stretches with the same shortest
-    rare context, one byte longer than in the tree (``sizes``), lie together; it
-    holds less than 1 / ``SHARE`` of the training text, so no bucket grows large."""
-    sizes = sizes.astype(np.int64) + 1
-    context = ((grams >> 8) & ((1 << 8 * sizes) - 1)) * 8 + sizes
-    return ((context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
-
-
-def refine(wanted: np.ndarray, grams: np.ndarray, n: np.ndarray, tree: Tree) -> np.ndarray:
-    """log10 probability of the last byte of each ``wanted`` stretch after the
-    bytes before it, by the tree and the counts ``n`` of rarer contexts."""
-    state = states_of(wanted, tree)
-    p, known = 10.0 ** tree.logs[state * 256 + (wanted & 255)].astype(float), tree.sizes[state]
-    for size in range(1, DEPTH + 1) if len(grams) else ():
-        mask = (1 << 8 * (size + 1)) - 1
-        seen, place = np.unique(grams & mask, return_inverse=True)
-        count = np.bincount(place, n)
-        contexts, place = np.unique(seen >> 8, return_inverse=True)
-        total, kinds = np.bincount(place, count), np.bincount(place)
-        at = np.minimum(np.searchsorted(contexts, (wanted & mask) >> 8), len(contexts) - 1)
-        longer = (contexts[at] == (wanted & mask) >> 8) & (known < size)
-        byte = np.minimum(np.searchsorted(seen, wanted & mask), len(seen) - 1)
-        own = np.where(seen[byte] == wanted & mask, count[byte], 0)
-        p = np.where(longer, (own + kinds[at] * p) / (total[at] + kinds[at]), p)
-    return np.log10(p)
-
-
-def questions(
-    run: np.ndarray, starts: np.ndarray, states: np.ndarray, tree: Tree, buckets: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Positions in ``run`` where the tree is not ``DEPTH`` bytes deep, which of
-    the different stretches each has, and these by bucket, with their buckets."""
-    short = tree.sizes[states] < DEPTH
-    short[(starts[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
-    at = np.flatnonzero(short)
-    grams, first, place = np.unique(stretches(run)[at - DEPTH], return_index=True, return_inverse=True)
-    bucket = buckets_of(grams, tree.sizes[states[at[first]]], buckets)
-    order = np.argsort(bucket, kind="stable")
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    return at, rank[place], grams[order], bucket[order]
+def decisions(grams: np.ndarray, size: int, bit: int) -> np.ndarray:
+    """The last ``size`` bytes before the byte of each stretch, and its first ``bit`` bits."""
+    return (grams & ((1 << 8 * (size + 1)) - 1)) >> (8 - bit)
+
+
+def weigh(
+    found: np.ndarray, ones: np.ndarray, total: np.ndarray, below: np.ndarray | None, sizes: range, bit: int
+) -> tuple[list[Level], tuple[np.ndarray, ...]]:
+    """The levels of one bit's tree for the context ``sizes``, longest first, and
+    the sums that the next shorter contexts continue from.
+
+    ``found`` are decisions after contexts of the longest size, in any order and
+    repeated; ``below`` is the evidence of the contexts longer than that."""
+    levels = []
+    for size in [*sizes, None]:
+        found, place = np.unique(found, return_inverse=True)
+        ones, total = np.bincount(place, ones, len(found)), np.bincount(place, total, len(found))
+        below = None if below is None else np.bincount(place, below, len(found))
+        if size is None:
+            break
+        evidence = _evidence(total - ones, ones)
+        weight = np.ones(len(found))
+        if below is not None:
+            both = np.logaddexp(evidence, below) - np.log(2)
+            weight, evidence = np.exp(evidence - np.log(2) - both), both
+        levels.append((found, weight, (ones + 0.5) / (total + 1)))
+        found, below = found & ((1 << 8 * max(size - 1, 0) + bit) - 1), evidence
+    return levels, (found, ones, total, below)
+
+
+def weigh_long(grams: np.ndarray, n: np.ndarray) -> tuple[list[list[Level]], list[tuple[np.ndarray, ...]]]:
+    """For each bit, the levels of contexts of ``SPLIT`` bytes and more, and the sums for shorter ones."""
+    trees = [weigh(decisions(grams, DEPTH, bit), n * (grams >> (7 - bit) & 1), n, None, range(DEPTH, SPLIT - 1, -1), bit)
+             for bit in range(8)]
+    return [levels for levels, _ in trees], [rest for _, rest in trees]
+
+
+def probabilities(wanted: np.ndarray, short: list[list[Level]], long: list[list[Level]]) -> np.ndarray:
+    """log10 probability of the last byte of each ``wanted`` stretch after the bytes before it."""
+    logs = np.zeros(len(wanted))
+    for bit in range(8):
+        mixed, left, last = np.zeros(len(wanted)), np.ones(len(wanted)), np.full(len(wanted), 0.5)
+        for size, (known, weight, estimate) in enumerate([*short[bit][::-1], *long[bit][::-1]]):
+            if not len(known):
+                break
+            key = decisions(wanted, size, bit)
+            at = np.minimum(np.searchsorted(known, key), len(known) - 1)
+            share = np.where(known[at] == key, left * weight[at], 0)
+            last = np.where(known[at] == key, estimate[at], last)
+            mixed, left = mixed + share * last, left - share
+        one = mixed + left * last
+        logs += np.log10(np.where(wanted >> (7 - bit) & 1, one, 1 - one))
+    return logs
+
+
+def weigh_short(grams: DataFrame) -> list[list[Level]]:
+    """For each bit, the levels of contexts shorter than ``SPLIT`` bytes, from
+    the counted stretches (``bucket``, ``gram``, ``n``)."""
+
+    def sums(counts: pa.Table) -> pa.Table:
+        _, rest = weigh_long(counts.column("gram").to_numpy(), counts.column("n").to_numpy())
+        return pa.concat_tables([pa.table({
+            "bit": pa.array(np.full(len(found), bit, np.int32)), "found": pa.array(found), "ones": pa.array(ones),
+            "total": pa.array(total), "below": pa.array(below)}) for bit, (found, ones, total, below) in enumerate(rest)])
+
+    rest = grams.groupBy("bucket").applyInArrow(sums, "bit int, found bigint, ones double, total double, below double").groupBy(
+        "bit", "found").agg(*[F.sum(c).alias(c) for c in ("ones", "total", "below")]).toPandas()
+    return [weigh(*(rest.loc[rest["bit"] == bit, c].to_numpy() for c in ("found", "ones", "total", "below")),
+                  range(SPLIT - 1, -1, -1), bit)[0] for bit in range(8)]
+
+
+def buckets_of(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """Where the counts of each stretch lie: with all of the same last ``SPLIT`` bytes before the byte."""
+    return ((grams >> 8 & ((1 << 8 * SPLIT) - 1)) * 2654435761 >> 16) % buckets
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -327,19 +206,25 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def count_words(training: DataFrame) -> DataFrame:
-    """``word`` and its count ``n`` over all training texts, ends of texts included."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = Counter()
-            for text in batch.column("text"):
-                found.update(words_of(text.as_py()))
-                found[END] += 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+def sum_known(
+    logs: np.ndarray, place: np.ndarray, sizes: np.ndarray, bucket: np.ndarray
+) -> tuple[np.ndarray, pa.ListArray, np.ndarray]:
+    """Sums per text of what is known here, and what each text has to ask for.
 
-    return documents(training).mapInArrow(tally, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    ``logs`` has a value per different item, nan where a bucket must be asked;
+    ``place`` is the item at each position, and texts have ``sizes`` positions.
+    Returns the sums, for each text the numbers of its questions, and the items
+    asked for in the order of these numbers, which is that of their buckets."""
+    asked = np.flatnonzero(np.isnan(logs))
+    asked = asked[np.argsort(bucket[asked], kind="stable")]
+    number = np.full(len(logs), -1, np.int32)
+    number[asked] = np.arange(len(asked))
+    ends = np.append(0, np.cumsum(sizes))
+    total = np.append(0.0, np.cumsum(np.nan_to_num(logs)[place]))
+    open_at = np.append(0, np.cumsum(number[place] >= 0))[ends]
+    questions = number[place]
+    lists = pa.ListArray.from_arrays(pa.array(open_at.astype(np.int32)), pa.array(questions[questions >= 0]))
+    return np.diff(total[ends]), lists, asked
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -349,87 +234,120 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     the training texts), ``train_tokens``, ``base_score`` (log10 probability
     under smoothed word frequencies), ``score`` (log10 probability under all
     contexts) and ``bits_per_byte`` (its code length).  Null texts count
-    as empty; with no training texts every byte is equally likely.
+    as empty; repeated rows are scored each; no documents give no rows; with no
+    training texts every byte is equally likely.
     """
     spark = docs.sparkSession
     words = keep(count_words(training), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # Frequent words, at most SHARE of them, go to every task; all others are joined.
-    frequent = {bytes(w): n for w, n in words.where(F.col("n") >= max(total / SHARE, 1)).collect()}
+    end = words.where(F.col("word") == F.lit(END)).select("n").first()
+    frequent = words.where(F.col("n") >= total / COMMON_WORDS).toPandas()
+    word_buckets = 8 + distinct // BUCKET
     grams = keep(count_stretches(training), "byte-stretches")
-    buckets = 32 + grams.count() // COUNTS_AT_ONCE
-    tree = spark.sparkContext.broadcast(tuple(frequent_tree(grams)))
-    common_words = spark.sparkContext.broadcast({w: float(np.log10(n + 0.1)) for w, n in frequent.items()})
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the texts of each block (bucket -1), and one with the stretches it asks of each bucket."""
-        model, part, row = Tree(*tree.value), TaskContext.get().partitionId() << 33, 0
-        for batch in slices(batches, BLOCK):
-            whole = [b" ".join(words_of(t)) for t in batch.column("text").to_pylist()]
-            block = pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(whole, pa.binary())], ["doc_id", "text"])
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                writer.write_batch(block)
-            run, starts, _ = lay_out(whole)
-            _, _, wanted, bucket = questions(run, starts, trace(model.steps, model.logs, run)[1], model, buckets)
-            asked, first = np.unique(bucket, return_index=True)
-            data = [pack(g) for g in np.split(wanted, first[1:])] if len(asked) else []
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part + row] * (len(asked) + 1), pa.int64()), pa.array([-1, *asked.tolist()], pa.int64()),
-                 pa.array([sink.getvalue().to_pybytes(), *data], pa.binary())], ["block", "bucket", "data"])
-            row += len(whole)
+    different, positions = grams.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    buckets = 8 + different // BUCKET
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Tree(*tree.value)
         for batch in batches:
-            gram = batch.column("gram").to_numpy()
-            size = model.sizes[states_of(gram, model)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(buckets_of(gram, size, buckets)), batch.column("gram"), batch.column("n")],
-                ["bucket", "gram", "n"]).filter(pa.array(size < DEPTH))
+            yield batch.append_column("bucket", pa.array(buckets_of(batch.column("gram").to_numpy(), buckets)))
+
+    grams = grams.mapInArrow(place, "gram bigint, n bigint, bucket bigint")
+    short = spark.sparkContext.broadcast(weigh_short(grams))
 
-    def answer(counts: pa.Table, asked: pa.Table) -> pa.Table:
+    def common(counts: pa.Table) -> pa.Table:
+        gram, n = counts.column("gram").to_numpy(), counts.column("n").to_numpy()
+        wanted = gram[n >= positions / COMMON_STRETCHES]
+        return pa.table({"gram": wanted, "log": probabilities(wanted, short.value, weigh_long(gram, n)[0])})
+
+    answered = grams.groupBy("bucket").applyInArrow(common, "gram bigint, log double").toPandas().sort_values("gram")
+    known = spark.sparkContext.broadcast((
+        answered["gram"].to_numpy(), answered["log"].to_numpy(),
+        {bytes(w): float(x) for w, x in zip(frequent["word"], np.log10(frequent["n"].to_numpy(float) + 0.1))}))
+    end_log = float(np.log10((end[0] if end else 0) + 0.1))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per text, and one for all that its block asks of a bucket (of words: -1 and less)."""
+        grams_here, logs_here, words_here = known.value
+        block = TaskContext.get().partitionId() << 33
+        for batch in slices(batches, BLOCK):
+            texts = [words_of(t) for t in batch.column("text").to_pylist()]
+            whole = [b" ".join(t) for t in texts]
+            wanted, at = np.unique(stretches(whole), return_inverse=True)
+            near = np.minimum(np.searchsorted(grams_here, wanted), max(len(grams_here) - 1, 0))
+            logs = np.where(grams_here[near] == wanted, logs_here[near], np.nan) if len(grams_here) else np.full(len(wanted), np.nan)
+            bucket = buckets_of(wanted, buckets)
+            score, stretch_lists, asked = sum_known(logs, at, np.array([len(t) + 1 for t in whole]), bucket)
+            names, first = np.unique(bucket[asked], return_index=True)
+            data = [pack(g) for g in np.split(wanted[asked], first[1:])] if len(asked) else []
+
+            index: dict[bytes, int] = {}
+            at = np.array([index.setdefault(w, len(index)) for t in texts for w in t], np.int64)
+            different_words = list(index)
+            logs = np.array([words_here.get(w, np.nan) for w in different_words], float)
+            bucket = np.array([crc32(w) % word_buckets for w in different_words], np.int64)
+            sizes = np.array([len(t) for t in texts])
+            base, word_lists, asked = sum_known(logs, at, sizes, bucket)
+            word_names, first = np.unique(bucket[asked], return_index=True)
+            for part in np.split(asked, first[1:]) if len(asked) else []:
+                joined = b"\n".join([different_words[i] for i in part])
+                data.append(len(joined).to_bytes(8, "little") + pa.compress(joined, "zstd", asbytes=True))
+
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array(np.full(len(texts), block)), "doc_id": batch.column("doc_id"), "n_words": sizes,
+                "n_bytes": pa.array([len(t) + 1 for t in whole], pa.int64()), "base": base, "score": score, "words": word_lists,
+                "stretches": stretch_lists, "bucket": pa.nulls(len(texts), pa.int64()), "data": pa.nulls(len(texts), pa.binary())})
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array(np.full(len(data), block)),
+                **{c: pa.nulls(len(data), pa.int64()) for c in ("doc_id", "n_words", "n_bytes")},
+                **{c: pa.nulls(len(data), pa.float64()) for c in ("base", "score")},
+                **{c: pa.nulls(len(data), pa.list_(pa.int32())) for c in ("words", "stretches")},
+                "bucket": pa.array(np.append(names, -1 - word_names).astype(np.int64)), "data": pa.array(data, pa.binary())})
+            block += 1
+
+    def answer_stretches(counts: pa.Table, asked: pa.Table) -> pa.Table:
         lists = [unpack(d, np.int64) for d in asked.column("data").to_pylist()]
-        wanted, at = np.unique(np.concatenate([*lists, np.empty(0, np.int64)]), return_inverse=True)
-        logs = refine(wanted, counts.column("gram").to_numpy(), counts.column("n").to_numpy(), Tree(*tree.value)).astype(np.float32)[at]
+        wanted, at = np.unique(np.concatenate([np.empty(0, np.int64), *lists]), return_inverse=True)
+        long, _ = weigh_long(counts.column("gram").to_numpy(), counts.column("n").to_numpy()) if lists else ([], [])
+        logs = probabilities(wanted, short.value, long)[at].astype(np.float32) if lists else []
         parts = np.split(logs, np.cumsum([len(x) for x in lists])[:-1]) if lists else []
-        return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"),
-                         "data": pa.array([pack(p) for p in parts], pa.binary())})
-
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        model, block = Tree(*tree.value), pa.ipc.open_stream(texts.column("data")[0].as_py()).read_all()
-        whole = block.column("text").to_pylist()
-        run, starts, ends = lay_out(whole)
-        logs, states = trace(model.steps, model.logs, run)
-        at, which, _, _ = questions(run, starts, states, model, buckets)
+        return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"), "data": pa.array(map(pack, parts), pa.binary())})
+
+    def answer_words(counts: pa.Table, asked: pa.Table) -> pa.Table:
+        n = dict(zip(counts.column("word").to_pylist(), counts.column("n").to_pylist()))
+        parts = []
+        for data in asked.column("data").to_pylist():
+            wanted = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True).split(b"\n")
+            parts.append(pack(np.array([n.get(w, 0) for w in wanted], np.int64)))
+        return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"), "data": pa.array(parts, pa.binary())})
+
+    def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
         found = dict(zip(answers.column("bucket").to_pylist(), answers.column("data").to_pylist()))
-        logs[at] = np.concatenate([np.empty(0, np.float32), *(unpack(found[k], np.float32) for k in sorted(found))])[which]
-        known, words = common_words.value, [text.split() for text in whole]
-        rare = [[w for w in text if w not in known] for text in words]
-        sizes = np.array([len(w) for w in words])
+        logs = np.concatenate([np.empty(0, np.float32), *(unpack(found[b], np.float32) for b in sorted(found) if b >= 0)])
+        n = np.concatenate([np.empty(0, np.int64), *(unpack(found[b], np.int64) for b in sorted(found, reverse=True) if b < 0)])
+
+        def per_text(column: str, values: np.ndarray) -> np.ndarray:
+            lists = texts.column(column).combine_chunks()
+            sizes = np.diff(lists.offsets.to_numpy())
+            return np.bincount(np.repeat(np.arange(len(lists)), sizes), values[lists.flatten().to_numpy()], len(lists))
+
+        sizes = texts.column("n_words").to_numpy()
         return pa.table({
-            "doc_id": block.column("doc_id"), "row": pa.array(texts.column("block")[0].as_py() + np.arange(len(whole))),
-            "n_tokens": pa.array(sizes + 1), "common": pa.array(sizes - [len(r) for r in rare]),
-            "common_log": pa.array([float(sum(known[w] for w in text if w in known)) for text in words]),
-            "n_bytes": pa.array([sum(map(len, w)) + max(len(w), 1) for w in words], pa.int64()),
-            "rare": pa.array(rare, pa.list_(pa.binary())), "score": pa.array(per_text(logs, starts, ends))})
-
-    blocks = keep(documents(docs).mapInArrow(ask, "block bigint, bucket bigint, data binary"), "text-blocks")
-    counts = grams.mapInArrow(place, "bucket bigint, gram bigint, n bigint")
-    answers = counts.groupBy("bucket").cogroup(blocks.where("bucket >= 0").groupBy("bucket")).applyInArrow(
-        answer, "block bigint, bucket bigint, data binary")
-    scored = keep(blocks.where("bucket < 0").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        score, "doc_id bigint, row bigint, n_tokens bigint, common bigint, common_log double, n_bytes bigint, "
-               "rare array<binary>, score double"), "tree-scores")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row").agg(
-        F.count("*").alias("rare"), F.sum(F.log10(F.col("n") + 0.1)).alias("rare_log"))
-    end = words.where(F.col("word") == F.lit(END)).select("n").first()
-    end_log = float(np.log10((end[0] if end else 0) + 0.1))
-    found = scored.drop("rare").join(rare, "row", "left").fillna(0, ["rare", "rare_log"])
-    n_known = F.col("common") + F.col("rare") + int(end is not None)
-    unseen = F.col("n_tokens") - n_known - int(end is None)
-    return found.select(
-        "doc_id", "n_tokens", n_known.cast("bigint").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("common_log") + F.col("rare_log") + end_log - unseen
-         - F.col("n_tokens") * float(np.log10(total + 0.1 * (distinct + 1)))).alias("base_score"),
+            "doc_id": texts.column("doc_id"), "n_tokens": sizes + 1,
+            "n_known": sizes + int(end is not None) - per_text("words", n == 0).astype(np.int64),
+            "base": texts.column("base").to_numpy() + per_text("words", np.log10(n + 0.1)) + end_log,
+            "score": texts.column("score").to_numpy() + per_text("stretches", logs), "n_bytes": texts.column("n_bytes")})
+
+    parts = keep(documents(docs).mapInArrow(
+        ask, "block bigint, doc_id bigint, n_words bigint, n_bytes bigint, base double, score double, words array<int>, "
+             "stretches array<int>, bucket bigint, data binary"), "text-blocks")
+    asked, answer = parts.where("bucket IS NOT NULL").select("block", "bucket", "data"), "block bigint, bucket bigint, data binary"
+    by_bucket = words.withColumn("bucket", -1 - F.crc32("word") % word_buckets).groupBy("bucket")
+    answers = grams.groupBy("bucket").cogroup(asked.where("bucket >= 0").groupBy("bucket")).applyInArrow(answer_stretches, answer).union(
+        by_bucket.cogroup(asked.where("bucket < 0").groupBy("bucket")).applyInArrow(answer_words, answer))
+    texts = parts.where("bucket IS NULL").drop("bucket", "data")
+    scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        add_up, "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, n_bytes bigint")
+    return scored.select(
+        "doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * float(np.log10(total + 0.1 * (distinct + 1)))).alias("base_score"),
         "score", (-F.col("score") / F.col("n_bytes") * float(np.log2(10))).alias("bits_per_byte"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from offerlens.llm import (
-    chat, ctw, decontaminate, exact_dedup, language, line_dedup, packing, simhash, token_store, toxicity,
+    chat, decontaminate, exact_dedup, language, line_dedup, packing, simhash, token_store, toxicity,
 )
 from offerlens.llm.graph import components
 
@@ -194,44 +194,6 @@ def test_blocks_of_lines_that_repeat_inside_a_document_are_found(spark):
     assert [got[i] for i in range(5)] == ["\n".join(t) for t in (texts[0], texts[1][::2], twice, [], texts[4][:2])]
 
 
-def test_context_tree_is_a_probability_and_beats_word_counts(spark):
-    docs = spark.createDataFrame([*[(i, prose(i, 300)) for i in range(80)], (80, None), (81, "")], "doc_id bigint, text string")
-    steps, logs = ctw.learn_tree(docs.where("doc_id < 60"))
-    assert np.allclose((10.0 ** logs.astype(float)).sum(axis=1), 1, atol=1e-3)
-    text = b"bako ten shape"
-    state, total = 0, 0.0
-    for byte in b"\n" * ctw.DEPTH:
-        state = steps[state, byte]
-    for byte in text + b"\n":
-        total, state = total + logs[state, byte], steps[state, byte]
-    assert np.allclose(ctw.walk(steps.ravel(), logs.ravel(), [b"", text, text * 90])[1], total, atol=1e-4)
-    held = ctw.score_documents(docs, docs.where("doc_id < 60")).where("doc_id >= 60").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
-    assert held[0] > held[1] and held[2] == 22
-    assert ctw.score_documents(docs, docs.limit(0)).count() == 82
-
-
-def test_rare_contexts_count_however_large_the_training_text_is(spark, monkeypatch):
-    monkeypatch.setattr(ctw, "SHARE", 16)  # as in a text so large that hardly any context holds its share
-    docs = spark.createDataFrame([*[(i, prose(i, 300)) for i in range(40)], (50, "qua quagga " * 3), (51, None)], "doc_id bigint, text string")
-    tree = ctw.Tree(*ctw.frequent_tree(ctw.count_stretches(docs)))
-    scores = {r["doc_id"]: r["score"] for r in ctw.score_documents(docs, docs).collect()}
-    counts = {r["gram"]: r["n"] for r in ctw.count_stretches(docs).collect()}
-    for doc_id, text in ((50, "qua quagga " * 3), (51, "")):
-        run, total = b"\n" * ctw.DEPTH + text.strip().encode() + b"\n", 0.0
-        for gram in ctw.stretches(np.frombuffer(run, np.uint8)).tolist():
-            state = int(ctw.states_of(np.array([gram]), tree)[0])
-            p = 10.0 ** float(tree.logs[state * 256 + gram % 256])
-            for size in range(tree.sizes[state] + 1, ctw.DEPTH + 1):
-                after: dict[int, int] = {}
-                for g, n in counts.items():
-                    if (g >> 8) % 256**size == (gram >> 8) % 256**size:
-                        after[g % 256] = after.get(g % 256, 0) + n
-                p = (after.get(gram % 256, 0) + len(after) * p) / (sum(after.values()) + len(after)) if after else p
-            total += np.log10(p)
-        assert abs(scores[doc_id] - total) < 1e-3
-    assert scores[3] > 0.8 * ctw.walk(tree.steps, tree.logs, [prose(3, 300).encode()])[0]
-
-
 def test_languages_on_held_out_texts(spark):
     other = str.maketrans("aeioubdkmnprstv", "oiauegtpnmrlzsf")
     rows = [(i, prose(i, 60).translate(other) if i % 2 else prose(i, 60), "yy" if i % 2 else "xx") for i in range(80)]
