@@ -19,8 +19,8 @@ buckets only for the others, for each different one once.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -88,13 +88,10 @@ def count_words(training: DataFrame) -> DataFrame:
     """``word`` and its count ``n`` over all training texts, ends of texts included."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = Counter()
-            for text in batch.column("text"):
-                found.update(words_of(text.as_py()))
-                found[END] += 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+        for batch in slices(batches, 2 * BLOCK):
+            texts = [words_of(t) for t in batch.column("text").to_pylist()]
+            found = pa.array([*chain(*texts), *[END] * len(texts)], pa.binary()).value_counts()
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
 
     return documents(training).mapInArrow(tally, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -221,12 +218,18 @@ def sum_known(
     number[asked] = np.arange(len(asked))
     ends = np.append(0, np.cumsum(sizes))
     total = np.append(0.0, np.cumsum(np.nan_to_num(logs)[place]))
-    open_at = np.append(0, np.cumsum(number[place] >= 0))[ends]
     questions = number[place]
-    lists = pa.ListArray.from_arrays(pa.array(open_at.astype(np.int32)), pa.array(questions[questions >= 0]))
+    open_at = np.flatnonzero(questions >= 0)
+    lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(open_at, ends).astype(np.int32)), pa.array(questions[open_at]))
     return np.diff(total[ends]), lists, asked
 
 
+def different(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The different values, and which of them is at each position."""
+    found = values.dictionary_encode()
+    return found.dictionary, found.indices.to_numpy()
+
+
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Scores of every row of ``docs`` by what ``training`` teaches.
 
@@ -244,8 +247,8 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = words.where(F.col("n") >= total / COMMON_WORDS).toPandas()
     word_buckets = 8 + distinct // BUCKET
     grams = keep(count_stretches(training), "byte-stretches")
-    different, positions = grams.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    buckets = 8 + different // BUCKET
+    kinds, positions = grams.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    buckets = 8 + kinds // BUCKET
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,7 +275,8 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
         for batch in slices(batches, BLOCK):
             texts = [words_of(t) for t in batch.column("text").to_pylist()]
             whole = [b" ".join(t) for t in texts]
-            wanted, at = np.unique(stretches(whole), return_inverse=True)
+            wanted, at = different(pa.array(stretches(whole)))
+            wanted = wanted.to_numpy()
             near = np.minimum(np.searchsorted(grams_here, wanted), max(len(grams_here) - 1, 0))
             logs = np.where(grams_here[near] == wanted, logs_here[near], np.nan) if len(grams_here) else np.full(len(wanted), np.nan)
             bucket = buckets_of(wanted, buckets)
@@ -280,16 +284,15 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             names, first = np.unique(bucket[asked], return_index=True)
             data = [pack(g) for g in np.split(wanted[asked], first[1:])] if len(asked) else []
 
-            index: dict[bytes, int] = {}
-            at = np.array([index.setdefault(w, len(index)) for t in texts for w in t], np.int64)
-            different_words = list(index)
-            logs = np.array([words_here.get(w, np.nan) for w in different_words], float)
-            bucket = np.array([crc32(w) % word_buckets for w in different_words], np.int64)
+            found, at = different(pa.array(list(chain(*texts)), pa.binary()))
+            vocabulary = found.to_pylist()
+            logs = np.array([words_here.get(w, np.nan) for w in vocabulary], float)
+            bucket = np.array([crc32(w) % word_buckets for w in vocabulary], np.int64)
             sizes = np.array([len(t) for t in texts])
             base, word_lists, asked = sum_known(logs, at, sizes, bucket)
             word_names, first = np.unique(bucket[asked], return_index=True)
             for part in np.split(asked, first[1:]) if len(asked) else []:
-                joined = b"\n".join([different_words[i] for i in part])
+                joined = b"\n".join([vocabulary[i] for i in part])
                 data.append(len(joined).to_bytes(8, "little") + pa.compress(joined, "zstd", asbytes=True))
 
             yield pa.RecordBatch.from_pydict({
