@@ -24,3 +24,8 @@ def test_stages_drop_what_they_should(spark):
         kept.append(sorted(r["doc_id"] for r in docs.collect()))
     assert kept == [[0, 1, 2, 3, 4, 5], [0, 1, 3, 4, 5], [0, 1, 3, 4, 5], [0, 1, 3, 4]]
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()} == {0, 1, 3, 4}
+
+
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, prose(1, 20), None), (2, None, None)], "doc_id bigint, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 2
