@@ -19,8 +19,11 @@ from offerlens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without text in any language the labelled ones teach."""
-    found = language.identify(docs, language.sample_languages(docs))
+    """Drops documents without text in any language the labelled ones teach; keeps all if none is labelled."""
+    samples = language.sample_languages(docs)
+    if not samples:
+        return docs
+    found = language.identify(docs, samples)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("doc.*")
 
 
