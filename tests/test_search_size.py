@@ -36,7 +36,7 @@ def folder(spark):
     return path
 
 
-@pytest.mark.parametrize("job", [searches.count_matches])
+@pytest.mark.parametrize("job", [searches.count_matches, searches.lookup_offers_contains])
 def test_id_lookups_broadcast_only_what_is_small(spark, folder, job):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
