@@ -10,8 +10,9 @@ import tempfile
 import pytest
 
 from offerlens.operators.search import substring_matches
-from offerlens.plans import searches
+from offerlens.plans import deals, searches, suggestions
 from offerlens.session import shared_dir
+from offerlens.streaming.searches import answer_requests_stream
 from tests.builders import DAY, data_folder, feed
 
 NOON = dt.datetime(2026, 9, 2, 12)
@@ -36,6 +37,15 @@ def folder(spark):
     return path
 
 
+@pytest.mark.parametrize("job, rows", [
+    (deals.notify_price_drops, 100),
+], ids=lambda x: getattr(x, "__name__", None))
+def test_search_writes_no_texts(spark, folder, job, rows):
+    before = _written(spark)
+    assert job(spark, folder).count() == rows
+    assert _written(spark) - before < SMALL
+
+
 @pytest.mark.parametrize("job", [searches.count_matches, searches.lookup_offers_contains])
 def test_id_lookups_broadcast_only_what_is_small(spark, folder, job):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
