@@ -46,6 +46,14 @@ def test_search_writes_no_texts(spark, folder, job, rows):
     assert _written(spark) - before < SMALL
 
 
+def test_answering_stream_writes_no_index(spark, folder):
+    before, out = _written(spark), tempfile.mkdtemp(prefix="answers-")
+    answers = answer_requests_stream(spark, f"{folder}/search_requests.parquet", folder, f"{out}/answers", f"{out}/checkpoint")
+    assert answers.where("n_items = 1").count() == 100
+    # The texts themselves are kept for all batches.
+    assert _written(spark) - before < 2_000_000
+
+
 @pytest.mark.parametrize("job", [searches.count_matches, searches.lookup_offers_contains])
 def test_id_lookups_broadcast_only_what_is_small(spark, folder, job):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
