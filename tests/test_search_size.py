@@ -38,7 +38,8 @@ def folder(spark):
 
 
 @pytest.mark.parametrize("job, rows", [
-    (searches.search_term_results, 100), (searches.answer_search_requests, 101), (deals.notify_price_drops, 100), (suggestions.suggest_search_terms, 1),
+    (searches.search_term_results, 100), (searches.answer_search_requests, 101), (searches.zero_result_searches, 1),
+    (deals.notify_price_drops, 100), (suggestions.suggest_search_terms, 1),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_search_writes_no_texts(spark, folder, job, rows):
     before = _written(spark)
