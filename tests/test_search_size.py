@@ -9,7 +9,7 @@ import tempfile
 
 import pytest
 
-from offerlens.operators.search import substring_matches
+from offerlens.operators.search import sets_by_rarest_words, substring_matches
 from offerlens.plans import deals, searches, suggestions
 from offerlens.session import shared_dir
 from offerlens.streaming.searches import answer_requests_stream
@@ -73,3 +73,12 @@ def test_long_terms_and_more_terms_than_one_pass_takes(spark, monkeypatch):
     found = substring_matches(docs, "text", spark.createDataFrame([(t,) for t in terms], "term string")).collect()
     assert sorted((r["id"], r["term"]) for r in found) == sorted(
         (i, t) for i, text in enumerate(texts) for t in terms if None not in (text, t) and t in text)
+
+
+def test_common_words_bring_in_only_rows_that_hold_both(spark):
+    rows = {i: {"even" if i % 2 else "odd", "all"} for i in range(40)} | {99: {"even", "odd", "all"}}
+    sets = [["even", "odd"], ["all", "even", "odd"], ["odd"], ["missing", "odd"]]
+    held = spark.createDataFrame([(i, w) for i, words in rows.items() for w in words], "id int, word string")
+    found = sets_by_rarest_words(held, spark.createDataFrame([(x,) for x in sets], "asked array<string>"), "asked", "id").collect()
+    assert sorted((r["id"], r["asked"]) for r in found) == sorted(
+        (i, x) for i, words in rows.items() for x in sets if words >= set(x))
