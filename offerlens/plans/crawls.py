@@ -12,7 +12,7 @@ from offerlens.functions.text import WHITE_SPACE
 from offerlens.operators.catalog import latest_books
 from offerlens.operators.feeds import BASE_STORE
 from offerlens.operators.pick import first_per_key, newest_first_order
-from offerlens.operators.search import substring_matches
+from offerlens.operators.search import sets_by_rarest_words, substring_matches
 from offerlens.plans.feeds import CURRENT_OFFER_COLUMNS, merge_current_offers
 from offerlens.plans.offers import OK_OFFERS_SQL, offer_lines, offers
 from offerlens.session import materialize, run_folder
@@ -68,7 +68,7 @@ def plan_next_crawl(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFr
 
     A request asks for a book if all its words occur in the book's id, title or
     author.  Searches with the same words count together, and each takes the books
-    that hold its rarest word as candidates."""
+    that hold its two rarest words as candidates."""
     seen = offers(spark, data_dir).where(F.col("store") == BASE_STORE).groupBy(F.col("item_id").alias("asin")).agg(
         F.max("crawl_date").alias("last_crawl"))
     newest = offer_lines(spark, data_dir).agg(F.max("crawl_date")).first()[0]
@@ -82,9 +82,7 @@ def plan_next_crawl(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFr
     searches = materialize(searches.distinct().groupBy("asked").agg(F.count("*").alias("n")), "asked_words")
     words = searches.select("asked", F.explode("asked").alias("word"))
     held = materialize(substring_matches(due.select("asin", "text"), "text", words.select("word"), "word").select("word", "asin"), "held_words")
-    rarest = words.join(held.groupBy("word").agg(F.count("*").alias("books")), "word", "left").groupBy("asked").agg(
-        F.min(F.struct(F.coalesce("books", F.lit(0)).alias("books"), "word")).alias("rarest"))
-    candidates = rarest.where("rarest.books > 0").select("asked", "rarest.word").join(held, "word").join(searches, "asked")
+    candidates = sets_by_rarest_words(held, searches, "asked", "asin").join(searches, "asked")
     counts = candidates.join(due.select("asin", "text"), "asin").where(
         F.forall("asked", lambda w: F.col("text").contains(w))).groupBy("asin").agg(F.sum("n").alias("n_requests"))
     order = [F.desc("n_requests"), F.asc_nulls_first("last_crawl"), F.asc("asin")]
