@@ -55,3 +55,8 @@ def test_answers_are_counted_without_feed_order(spark, searched):
     got = searches.answer_search_requests(spark, searched).collect()
     assert sorted((r["request_id"], r["status"], r["n_items"], r["n_complete"]) for r in got) == [
         (0, "ok", 2, 1), (1, "ok", 1, 1), (2, "ok", 0, 0), (3, "rejected", 0, 0)]
+
+
+def test_empty_searches_are_found_without_feed_order(spark, searched):
+    assert tables_written(spark, lambda: searches.zero_result_searches(spark, searched)) == {"search_terms"}
+    assert [r["term"] for r in searches.zero_result_searches(spark, searched).collect()] == ["nothing"]
