@@ -60,3 +60,14 @@ def test_answers_are_counted_without_feed_order(spark, searched):
 def test_empty_searches_are_found_without_feed_order(spark, searched):
     assert tables_written(spark, lambda: searches.zero_result_searches(spark, searched)) == {"search_terms"}
     assert [r["term"] for r in searches.zero_result_searches(spark, searched).collect()] == ["nothing"]
+
+
+def test_offers_of_hits_meet_them_in_one_join(spark, no_broadcasts):
+    folder = data_folder(
+        spark, books=[(b, "A Lantern", "Author", "u", WRITTEN) for b in ("B1", "B3")],
+        offer_summaries=[(b, "new", True, 100, WRITTEN) for b in ("B1", "B3")],
+        offer_lines=[*feed("amazon", [line("B1")] * 3), *feed("walmart", [line("B1"), line("B3")])])
+    found = searches.all_offers_for_hits(spark, folder, "lantern")
+    # Of several joins in a row, Spark splits none for an item that has many offers.
+    assert plan(found).count("Join ") == 1
+    assert sorted((r["store"], r["line_no"]) for r in found.collect()) == [("amazon", 0), ("amazon", 1), ("amazon", 2), ("walmart", 0)]
