@@ -42,10 +42,16 @@ def write_ingested(labelled: DataFrame, offers_dir: str, quarantine_dir: str) ->
         replace_rows(target, rows, labelled, ["path"], ["store", "crawl_date"])
 
 
+def labelled_lines(lines: DataFrame) -> DataFrame:
+    """Labelled ``lines`` as they are stored: the raw line only where it goes to
+    quarantine, as the fields of an ok line hold its text."""
+    return label_lines(lines).withColumn("line", F.when(F.col("status").isin(*QUARANTINED), F.col("line")))
+
+
 def _ingest(lines: DataFrame, out: str) -> DataFrame:
     """Label ``lines`` once into ``labelled`` (overwritten on a rerun), write the
     offers and quarantine tables from it and return it."""
-    label_lines(lines).write.mode("overwrite").parquet(f"{out}/labelled")
+    labelled_lines(lines).write.mode("overwrite").parquet(f"{out}/labelled")
     labelled = lines.sparkSession.read.parquet(f"{out}/labelled")
     write_ingested(labelled, f"{out}/offers", f"{out}/quarantine")
     return labelled.select(*LABELLED_COLUMNS)

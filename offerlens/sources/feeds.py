@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerlens.functions.lines import FEED_HEADER, offer_text
+from offerlens.session import materialize
 from offerlens.sources.stored import qualified
 
 # A store's feed: <store>.csv, <store>.txt/part-NNNNN, or a store=<store> folder.
 STORE_FROM_PATH = r"(?:^|/)(?:store=(?=[^/]+/)|(?=[^/]+\.(?:csv|txt)(?:[./]|$)))([^/]+?)(?:\.csv|\.txt|/)"
 CRAWL_FROM_PATH = r"dt=(\d{4}-\d{2}-\d{2})"
+BLOCK_LIMIT = 200_000  # file blocks that a task can hold
 
 
 def read_feed_files(spark: SparkSession, root: str, any_line_end: bool = False) -> DataFrame:
@@ -46,7 +48,10 @@ def read_feed_files(spark: SparkSession, root: str, any_line_end: bool = False)
     blocks = raw.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     # One row per file block: the running sum per file is over blocks, not lines.
     w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+    # Written first, so that their true size is known: few enough blocks go to every task, and no line is shuffled.
+    blocks = materialize(blocks.select(
+        "_file", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")), "file_blocks")
+    blocks = F.broadcast(blocks) if blocks.count() <= BLOCK_LIMIT else blocks
     # File names come URL-encoded and qualified; below the root they are compared by length, not by pattern.
     decoded = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
     scheme = r"^[A-Za-z0-9+.-]+:(//[^/]*)?"

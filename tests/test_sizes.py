@@ -71,3 +71,12 @@ def test_offers_of_hits_meet_them_in_one_join(spark, no_broadcasts):
     # Of several joins in a row, Spark splits none for an item that has many offers.
     assert plan(found).count("Join ") == 1
     assert sorted((r["store"], r["line_no"]) for r in found.collect()) == [("amazon", 0), ("amazon", 1), ("amazon", 2), ("walmart", 0)]
+
+
+def test_numbering_feed_lines_shuffles_none(spark, no_broadcasts):
+    root = tempfile.mkdtemp(prefix="offerlens-feeds-")
+    with open(f"{root}/amazon.csv", "w") as f:
+        f.write("a\nb\nc\n")
+    lines = read_feed_files(spark, root)
+    assert "Exchange hashpartitioning" not in plan(lines)
+    assert sorted((r["line_no"], r["line"]) for r in lines.collect()) == [(0, "a"), (1, "b"), (2, "c")]
