@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.timeparts import MICROS_PER_DAY, utc_midnight
 from offerlens.operators.feeds import label_lines, ok_offers
-from offerlens.operators.pick import FEED_ORDER
-from offerlens.plans.feeds import CURRENT_OFFER_COLUMNS, LABELLED_COLUMNS, QUARANTINED, merge_current_offers
+from offerlens.operators.pick import FEED_ORDER, first_per_key
+from offerlens.plans.feeds import CURRENT_OFFER_COLUMNS, LABELLED_COLUMNS, QUARANTINED, labelled_lines, merge_current_offers
 from offerlens.plans.offers import price_changes
 from offerlens.sources.stored import last_batch, read_stored, replace_rows, upsert
-from offerlens.streaming.common import OFFER_LINES_SCHEMA, batch_folder, file_stream, run_until_idle
+from offerlens.streaming.common import OFFER_LINES_SCHEMA, batch_folder, file_stream, run_merging, run_until_idle
 
 
 def ingest_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, files_per_batch: int = 0) -> DataFrame:
@@ -73,29 +73,26 @@ def price_alerts_stream(spark: SparkSession, landing: str, out_dir: str, checkpo
     """Keep the alerts table equal to the price changes between consecutive
     crawls of every store's item, as files arrive.
 
-    Each micro-batch merges its lines into a table of first prices per
-    (store, item, crawl) (lowest path and line number wins, so a late file
-    can change an earlier crawl's first price), then recomputes the alerts
-    of just the items it touched and replaces theirs in the alerts table.
+    The first prices per (store, item, crawl) of each micro-batch (lowest path
+    and line number wins, so a late file can change an earlier crawl's first
+    price) are merged into a table, several small batches at a time.  Each merge
+    recomputes the alerts of just the items it touched and replaces theirs in the
+    alerts table.
     """
     firsts_path, alerts_path = f"{out_dir}/first_prices", f"{out_dir}/alerts"
+    crawl = ["store", "item_id", "crawl_date"]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = last_batch(spark, alerts_path)
-        if prev is not None and batch_id <= prev:
-            return
-        o = ok_offers(batch)
-        firsts_in = o.groupBy("store", "item_id", "crawl_date").agg(
-            F.min(F.struct(*FEED_ORDER, "price_cents")).alias("_w")
-        ).select("store", "item_id", "crawl_date", F.col("_w.path").alias("path"), F.col("_w.line_no").alias("line_no"),
-                 F.col("_w.price_cents").alias("first_price_cents"))
-        firsts = upsert(spark, firsts_path, firsts_in, ["store", "item_id", "crawl_date"],
-                        lambda: [F.col("path"), F.col("line_no")], batch_id=batch_id)
-        touched = firsts_in.select("store", "item_id").distinct()
+    def first_prices(batch: DataFrame) -> DataFrame:
+        return first_per_key(ok_offers(batch), crawl, [*FEED_ORDER, "price_cents"]).withColumnRenamed("price_cents", "first_price_cents")
+
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        firsts = upsert(spark, firsts_path, rows, crawl, lambda: [F.col("path"), F.col("line_no")], batch_id=batch_id)
+        touched = rows.select("store", "item_id").distinct()
         fresh = price_changes(firsts.join(touched, ["store", "item_id"], "left_semi")).select(*ALERT_COLUMNS)
         replace_rows(alerts_path, fresh, touched, ["store", "item_id"], batch_id=batch_id)
 
-    run_until_idle(file_stream(spark, landing, OFFER_LINES_SCHEMA, files_per_batch), handle, checkpoint, "price_alerts")
+    run_merging(file_stream(spark, landing, OFFER_LINES_SCHEMA, files_per_batch), first_prices, merge,
+                alerts_path, f"{out_dir}/waiting", checkpoint, "price_alerts")
     alerts = read_stored(spark, alerts_path)
     if alerts is None:
         return spark.createDataFrame([], "store string, item_id string, prev_crawl_date date, crawl_date date, "

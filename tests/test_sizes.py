@@ -80,3 +80,33 @@ def test_numbering_feed_lines_shuffles_none(spark, no_broadcasts):
     lines = read_feed_files(spark, root)
     assert "Exchange hashpartitioning" not in plan(lines)
     assert sorted((r["line_no"], r["line"]) for r in lines.collect()) == [(0, "a"), (1, "b"), (2, "c")]
+
+
+# Eight files that arrive one by one; the price of B1 changes with every crawl.
+CRAWLS = [feed("amazon", [line("B1", 100 + i), line(f"C{i}"), "cut short"], day=DAY + dt.timedelta(days=i),
+               written=WRITTEN + dt.timedelta(days=i)) for i in range(8)]
+
+
+@pytest.fixture(scope="module")
+def landing(spark):
+    folder = tempfile.mkdtemp(prefix="offerlens-landing-") + "/lines"
+    for rows in CRAWLS:
+        spark.createDataFrame(rows, OFFER_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def same(a, b) -> bool:
+    return sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.select(a.columns).collect()), key=repr)
+
+
+@pytest.mark.parametrize("stream, job, table", [
+    (streams.price_alerts_stream, offers.price_changes_between_crawls, "out/alerts"),
+], ids=["price_alerts"])
+def test_small_batches_are_merged_together(spark, landing, stream, job, table):
+    base = tempfile.mkdtemp(prefix="offerlens-stream-")
+    got = stream(spark, landing, f"{base}/out", f"{base}/checkpoint", files_per_batch=1)
+    assert same(got, job(spark, data_folder(spark, offer_lines=[r for rows in CRAWLS for r in rows])))
+    # Batches 0, 1, 2-3 and 4-7.
+    assert len([n for n in os.listdir(f"{base}/{table}/log") if n.endswith(".json")]) == 4
+    # Another run without new files changes nothing.
+    assert same(stream(spark, landing, f"{base}/out", f"{base}/checkpoint", files_per_batch=1), got)
