@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.timeparts import MICROS_PER_DAY, utc_midnight
 from offerlens.operators.feeds import label_lines, ok_offers
-from offerlens.operators.pick import FEED_ORDER, first_per_key
+from offerlens.operators.pick import FEED_ORDER, first_per_key, newest_first_order
 from offerlens.plans.feeds import CURRENT_OFFER_COLUMNS, LABELLED_COLUMNS, QUARANTINED, labelled_lines, merge_current_offers
 from offerlens.plans.offers import price_changes
-from offerlens.sources.stored import last_batch, read_stored, replace_rows, upsert
+from offerlens.sources.stored import read_stored, replace_rows, upsert
 from offerlens.streaming.common import OFFER_LINES_SCHEMA, batch_folder, file_stream, run_merging, run_until_idle
 
 
@@ -35,12 +35,16 @@ def ingest_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: s
 
 
 def current_offers_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 0) -> DataFrame:
-    """Upsert each micro-batch's ok offers into the current-offer table (the
-    newest written line per store and item wins); returns the table."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_current_offers(spark, table, ok_offers(batch), batch_id=batch_id)
-
-    run_until_idle(file_stream(spark, landing, OFFER_LINES_SCHEMA, files_per_batch), handle, checkpoint, "current_offers")
+    """Upsert the micro-batches' ok offers into the current-offer table (the
+    newest written line per store and item wins), several small ones at a time;
+    returns the table."""
+    def newest(batch: DataFrame) -> DataFrame:
+        values = [c for c in CURRENT_OFFER_COLUMNS if c not in ("store", "item_id")]
+        return first_per_key(ok_offers(batch), ["store", "item_id"], values, newest_first_order())
+
+    run_merging(file_stream(spark, landing, OFFER_LINES_SCHEMA, files_per_batch), newest,
+                lambda rows, batch_id: merge_current_offers(spark, table, rows, batch_id=batch_id),
+                table, f"{table}/waiting", checkpoint, "current_offers")
     return read_stored(spark, table).select(*CURRENT_OFFER_COLUMNS)
 
 

@@ -100,8 +100,9 @@ def same(a, b) -> bool:
 
 
 @pytest.mark.parametrize("stream, job, table", [
+    (streams.current_offers_stream, feeds.current_offers_upsert, "out"),
     (streams.price_alerts_stream, offers.price_changes_between_crawls, "out/alerts"),
-], ids=["price_alerts"])
+], ids=["current_offers", "price_alerts"])
 def test_small_batches_are_merged_together(spark, landing, stream, job, table):
     base = tempfile.mkdtemp(prefix="offerlens-stream-")
     got = stream(spark, landing, f"{base}/out", f"{base}/checkpoint", files_per_batch=1)
