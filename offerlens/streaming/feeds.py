@@ -20,15 +20,16 @@ def ingest_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: s
     writes its own folder, so a replay after a restart overwrites instead of
     appending twice.  Returns the labelled table after the run."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled = label_lines(batch).persist()
-        labelled.select(*LABELLED_COLUMNS).write.mode("overwrite").parquet(batch_folder(f"{out_dir}/labelled", batch_id))
+        # Read back from the written rows, which Spark splits over tasks however large a landed file is.
+        folder = batch_folder(f"{out_dir}/labelled", batch_id)
+        labelled_lines(batch).select(*LABELLED_COLUMNS, "line", "written_at").write.mode("overwrite").parquet(folder)
+        labelled = spark.read.parquet(folder)
         labelled.where(F.col("status") == "ok").select(
             "store", "crawl_date", "path", "line_no", "item_id", "title", "author", "url", "price_cents", "written_at"
         ).write.mode("overwrite").partitionBy("store", "crawl_date").parquet(batch_folder(f"{out_dir}/offers", batch_id))
         labelled.where(F.col("status").isin(*QUARANTINED)).select(
             "store", "crawl_date", "path", "line_no", "line", "status"
         ).write.mode("overwrite").parquet(batch_folder(f"{out_dir}/quarantine", batch_id))
-        labelled.unpersist()
 
     run_until_idle(file_stream(spark, landing, OFFER_LINES_SCHEMA, files_per_batch), handle, checkpoint, "ingest_feeds")
     return spark.read.parquet(f"{out_dir}/labelled").select(*LABELLED_COLUMNS)

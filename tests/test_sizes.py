@@ -111,3 +111,12 @@ def test_small_batches_are_merged_together(spark, landing, stream, job, table):
     assert len([n for n in os.listdir(f"{base}/{table}/log") if n.endswith(".json")]) == 4
     # Another run without new files changes nothing.
     assert same(stream(spark, landing, f"{base}/out", f"{base}/checkpoint", files_per_batch=1), got)
+
+
+def test_landed_lines_are_not_kept_in_memory(spark, landing, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda *_: pytest.fail("a landed file is cached by one task"))
+    base = tempfile.mkdtemp(prefix="offerlens-stream-")
+    got = streams.ingest_stream(spark, landing, f"{base}/out", f"{base}/checkpoint", files_per_batch=4)
+    assert got.count() == 24
+    assert spark.read.parquet(f"{base}/out/offers").count() == 16
+    assert spark.read.parquet(f"{base}/out/quarantine").where(F.col("line") == "cut short").count() == 8
