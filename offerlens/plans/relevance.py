@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerlens.functions.text import trim_ws, words
 from offerlens.operators.catalog import latest_books, new_and_available
 from offerlens.operators.feeds import BASE_STORE, ok_offers
+from offerlens.operators.search import BROADCAST_LIMIT
 from offerlens.plans.offers import OK_OFFERS_SQL
 from offerlens.session import materialize
 from offerlens.sources.tables import read_table
@@ -18,6 +19,12 @@ def _title_and_author():
     return F.concat_ws(" ", "title", "author")
 
 
+def pairs_of(column: str) -> Column:
+    """Every two items of an array column, in their order."""
+    return F.flatten(F.transform(column, lambda x, i: F.transform(
+        F.slice(column, i + 2, F.size(column)), lambda y: F.array(x, y))))
+
+
 # ------------------------------------------------------------ similar texts
 
 
@@ -76,16 +83,42 @@ def match_offers_by_text(spark: SparkSession, data_dir: str, least: float = 0.7)
 # ---------------------------------------------------------------- relevance
 
 
+def best_of_few_words(weights: DataFrame, word_sets: DataFrame, k: int) -> DataFrame:
+    """(asked, asin, score) with the ``k`` best books, and few others, for every set ``asked`` of one or two words.
+
+    A book among the best for a set is among the best for those of its words that the
+    book has.  So each word and each pair that is asked for keeps ``k`` books, found
+    in one pass over the books, and a set looks at no more than three such lists.
+    Another book's score may lack a word, but then ``k`` better ones are there."""
+    pairs = word_sets.where(F.size("asked") == 2)
+    words_of = lambda sets: sets.select(F.explode("asked").alias("word")).distinct()
+    alone = weights.join(words_of(word_sets), "word", "left_semi").select(F.array("word").alias("part"), "asin", F.round("weight", 6).alias("score"))
+    of_book = weights.join(words_of(pairs), "word", "left_semi").groupBy("asin").agg(
+        F.array_sort(F.collect_list(F.struct("word", "weight"))).alias("held"))
+    both = of_book.select("asin", F.explode(pairs_of("held")).alias("two")).select(
+        F.col("two.word").alias("part"), "asin", F.round(F.col("two")[0]["weight"] + F.col("two")[1]["weight"], 6).alias("score"))
+    # Spark's size estimate leaves out that a book has many pairs: they must not be taken for small.
+    how = "broadcast" if pairs.count() <= BROADCAST_LIMIT else "merge"
+    both = both.join(pairs.select(F.col("asked").alias("part")).hint(how), "part", "left_semi")
+    by_score = Window.partitionBy("part").orderBy(F.desc("score"), "asin")
+    best = alone.unionByName(both).withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= k)
+    parts = F.array_distinct(F.concat(F.transform("asked", lambda x: F.array(x)), F.array("asked")))
+    return word_sets.select("asked", F.explode(parts).alias("part")).join(best, "part").groupBy("asked", "asin").agg(
+        F.max("score").alias("score"))
+
+
 def rank_catalog_hits(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most relevant new and available books for every distinct keyword search.
 
     A book's relevance is the sum of its weights for the words of the search:
     rare words weigh more, and so do words that fill much of a short text.
 
-    The k-th best weight of a single word is a relevance that k books reach.  A
-    book that does too has some word whose weight, with the greatest weights of
-    the other words, gets there; only such books are scored, so a common word
-    beside a rarer one brings in no books of its own.
+    Searches of one or two words take the best books of each word and of both
+    together (``best_of_few_words``).  For longer ones, the k-th best weight of a
+    single word is a relevance that k books reach.  A book that does too has some
+    word whose weight, with the greatest weights of the other words, gets there; only
+    such books are scored, so a common word beside a rarer one brings in no books of
+    its own.
     """
     catalog = latest_books(read_table(spark, data_dir, "books")).join(
         new_and_available(read_table(spark, data_dir, "offer_summaries")), "asin", "left_semi")
@@ -105,7 +138,8 @@ def rank_catalog_hits(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
         trim_ws(F.col("term")).alias("term")).distinct().select("term", F.array_sort(F.array_distinct(words(F.col("term")))).alias("asked"))
     searches = materialize(searches.where(F.size("asked") > 0), "keyword_searches")
     # Searches with the same words have the same answer.
-    word_sets = searches.select("asked").distinct()
+    every_set = searches.select("asked").distinct()
+    word_sets = every_set.where(F.size("asked") > 2)
     one = Window.partitionBy("asked")
     asked = word_sets.select("asked", F.explode("asked").alias("word")).join(top, "word").select(
         "asked", "word", "most", F.coalesce(F.max("kth").over(one), F.lit(0.0)).alias("reached"), F.sum("most").over(one).alias("all"))
@@ -117,6 +151,7 @@ def rank_catalog_hits(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
         F.col("weight") >= F.col("needed")).select("asked", "asin").distinct()
     scores = found.select("asked", "asin", F.explode("asked").alias("word")).join(weights, ["word", "asin"]).groupBy(
         "asked", "asin").agg(F.round(F.sum("weight"), 6).alias("score"))
+    scores = scores.unionByName(best_of_few_words(weights, every_set.where(F.size("asked") <= 2), k))
     best = Window.partitionBy("asked").orderBy(F.desc("score"), "asin")
     ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.join(catalog.drop("words"), "asin").join(searches, "asked").select(

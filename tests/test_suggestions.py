@@ -119,3 +119,14 @@ def test_forecasts_ignore_the_newest_crawl_and_beat_the_last_price(spark):
     error = lambda column, store: sum(abs(r[column] - r["actual_cents"]) for r in found.values() if r["store"] == store)
     assert error("forecast_cents", "ebay") < 0.9 * error("previous_cents", "ebay")
     assert error("forecast_cents", "amazon") == 0
+
+
+def test_common_words_bring_in_few_books(spark):
+    """Of fifty books that are equally good for both words, a search looks at the first few only."""
+    weights = spark.createDataFrame(
+        [(w, f"A{i:02d}", 1.0) for i in range(50) for w in ("glass", "the")] + [("glass", "B", 1.5)], "word string, asin string, weight double")
+    sets = spark.createDataFrame([(["glass", "the"],), (["glass"],)], "asked array<string>")
+    found = {}
+    for r in relevance.best_of_few_words(weights, sets, 2).collect():
+        found.setdefault(tuple(r["asked"]), set()).add((r["asin"], r["score"]))
+    assert found == {("glass", "the"): {("A00", 2.0), ("A01", 2.0), ("B", 1.5)}, ("glass",): {("B", 1.5), ("A00", 1.0)}}
