@@ -15,6 +15,9 @@ from offerlens.session import materialize
 from offerlens.sources.tables import read_table
 
 
+MARKS = 8  # numbers of 64 bits, a power of two: fewer tell long texts apart less well
+
+
 def _title_and_author():
     return F.concat_ws(" ", "title", "author")
 
@@ -28,38 +31,65 @@ def pairs_of(column: str) -> Column:
 # ------------------------------------------------------------ similar texts
 
 
+def keys_of(items: Column, n: int) -> Column:
+    """A number for every ``n`` items of an array of numbers, in their order."""
+    none = F.array().cast("array<bigint>")
+
+    def add(keys: Column, x: Column) -> Column:
+        """The keys of 1 to ``n`` items, with those that end in ``x``."""
+        longer = [F.concat(keys[f"of{i}"], F.transform(keys[f"of{i - 1}"], lambda y: F.xxhash64(y, x))) for i in range(2, n + 1)]
+        return F.struct(*[k.alias(f"of{i}") for i, k in enumerate([F.concat(keys["of1"], F.array(x)), *longer], 1)])
+
+    return F.aggregate(items, F.struct(*[none.alias(f"of{i}") for i in range(1, n + 1)]), add, lambda keys: keys[f"of{n}"])
+
+
+def meeting_keys(sets: DataFrame, name: str, counts: DataFrame, least: float) -> DataFrame:
+    """The keys that a set shares with every set of which it is ``least`` similar, in rows of ``name``, ``size``, ``marks`` and ``key``.
+
+    A key stands for up to three words.  ``counts`` has the number ``n`` of sets that
+    hold a ``word``.  ``marks`` are numbers with a bit for each word, so bits that
+    differ between two sets are words that only one of them has."""
+    held = sets.select(name, F.size("words").alias("size"), F.explode("words").alias("word")).join(counts, "word").select(
+        name, "size", "n", F.xxhash64("word").alias("w"))
+    marks = [F.expr(f"bit_or(if(shiftright(w, 6) & {MARKS - 1} = {i}, shiftleft(1L, int(w & 63)), 0L))") for i in range(MARKS)]
+    ranked = held.groupBy(name, "size").agg(F.array_sort(F.collect_list(F.struct("n", "w")))["w"].alias("ranked"), F.array(*marks).alias("marks"))
+    shared = lambda size: F.ceil(size * least - 1e-9).cast("int")
+    # The larger set of a pair says how many words make a key: long texts have too many threes.
+    words_of_key = lambda size: F.when(size > 100, 1).when(size > 20, 2).otherwise(F.least(F.lit(3), shared(size)))
+    size = F.col("size")
+    larger = F.sequence(size, F.floor(size / least + 1e-9).cast("int"))
+    # Two sets share so many words that some are among the rarest of each.
+    rarest = lambda n: F.slice("ranked", F.lit(1), F.greatest(F.lit(0), F.size("ranked") - shared(size) + n))
+    keys = [F.when(F.exists(larger, lambda x: words_of_key(x) == n), keys_of(rarest(n), n)).otherwise(F.array().cast("array<bigint>")) for n in (1, 2, 3)]
+    return ranked.select(name, "size", "marks", F.explode(F.concat(*keys)).alias("key"))
+
+
 def similar_sets(left: DataFrame, right: DataFrame, least: float) -> DataFrame:
     """The most similar right set of every left set, if it reaches ``least``.
 
-    ``left`` has distinct ``words``; ``right`` has distinct ``words`` and an
+    ``left`` has distinct ``words``; ``right`` has distinct ``words``, each with its own
     ``id``.  Similarity is the number of shared words over the number in either
     set; ties go to the lowest id.  Returns ``words``, ``id`` and ``similarity``.
 
-    Two sets that similar share one of the few rarest words of each, and their
-    sizes are close.  So the sets meet on a rare word and a size, and a word that
-    most sets have brings no pairs together.
+    Two sets that similar share several of the rarest words of each.  So the sets
+    meet on up to three words together: even where all texts are made of the same
+    few words, and each word is in many of them, few others meet.
     """
     # Equal sets first: nothing is more similar.
     same = left.join(right, "words").select("words", "id", F.lit(1.0).alias("similarity"))
-    rest = left.join(right, "words", "left_anti")
-    counts = right.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-
-    def rare_words(sets: DataFrame) -> DataFrame:
-        """Each set with those of its words, rarest first, that a similar set cannot all lack."""
-        ranked = sets.select("words", F.explode("words").alias("word")).join(counts, "word", "left").groupBy("words").agg(
-            F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("ranked"))
-        size = F.size("words")
-        lacking = size - F.ceil(size * least - 1e-9) + 1
-        return ranked.select("words", size.alias("size"), F.explode(F.slice("ranked", F.lit(1), lacking.cast("int"))).alias("rare"))
-
-    sizes = F.sequence(F.ceil(F.col("size") * least - 1e-9), F.floor(F.col("size") / least + 1e-9))
-    asked = rare_words(rest).where("rare.n > 0").select("words", F.col("rare.word").alias("word"), F.explode(sizes).alias("size"))
-    held = rare_words(right).select(F.col("words").alias("others"), F.col("rare.word").alias("word"), F.col("size").cast("bigint").alias("size"))
+    rest = materialize(left.join(right, "words", "left_anti").withColumn("no", F.monotonically_increasing_id()), "other_sets")
+    counts = materialize(right.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")), "word_counts")
+    asked, held = meeting_keys(rest, "no", counts, least).alias("a"), meeting_keys(right, "id", counts, least).alias("h")
+    differing = F.greatest(F.abs(F.col("a.size") - F.col("h.size")), sum(
+        F.bit_count(F.col("a.marks")[i].bitwiseXOR(F.col("h.marks")[i])) for i in range(MARKS)))
+    allowed = (F.col("a.size") + F.col("h.size")) * ((1 - least) / (1 + least)) + 1e-9
+    # Spark's size estimate leaves out that a set has many keys: they must not be taken for small.
+    met = asked.join(held.hint("merge"), (F.col("a.key") == F.col("h.key")) & (differing <= allowed)).select("no", "id").distinct()
     shared = F.size(F.array_intersect("words", "others"))
-    pairs = asked.join(held, ["word", "size"]).select(
-        "words", "others", (shared / (F.size("words") + F.size("others") - shared)).alias("similarity"))
-    close = pairs.where(F.col("similarity") >= least).join(right.withColumnRenamed("words", "others"), "others")
-    best = close.groupBy("words").agg(F.min(F.struct((-F.col("similarity")).alias("far"), "id")).alias("best"))
+    pairs = met.join(rest, "no").join(right.withColumnRenamed("words", "others"), "id").select(
+        "words", "id", (shared / (F.size("words") + F.size("others") - shared)).alias("similarity"))
+    best = pairs.where(F.col("similarity") >= least).groupBy("words").agg(
+        F.min(F.struct((-F.col("similarity")).alias("far"), "id")).alias("best"))
     return same.unionByName(best.select("words", "best.id", (-F.col("best.far")).alias("similarity")))
 
 

@@ -58,6 +58,33 @@ def test_offers_match_books_like_by_brute_force(spark):
         assert found == ((best[1], -best[0]) if best[1] else (None, None))
 
 
+@pytest.mark.parametrize("least", [0.4, 0.7, 0.9])
+def test_similar_sets_of_all_sizes_like_by_brute_force(spark, least):
+    rng = random.Random(8)
+    known = [f"w{i}" for i in range(170)]
+    sets = {tuple(sorted(rng.sample(known[:n + 4], n))) for n in [1, 2, 3, 4, 5, 8, 15, 20, 21, 28, 70, 99, 101, 140] for _ in range(6)}
+    # Up to a third of the words of each set go, and some others come in.
+    asked = {tuple(sorted({w for w in s if rng.random() > i / 12} | set(rng.sample([*known, "new"], i % 3)))) for s in sets for i in range(5)} - {()}
+    right = {s: f"B{i:03d}" for i, s in enumerate(sorted(sets))}
+    got = {tuple(r["words"]): (r["id"], round(r["similarity"], 9)) for r in relevance.similar_sets(
+        spark.createDataFrame([(list(s),) for s in asked], "words array<string>"),
+        spark.createDataFrame([(list(s), i) for s, i in right.items()], "words array<string>, id string"), least).collect()}
+    near = lambda a, b: len(set(a) & set(b)) / len(set(a) | set(b))
+    best = {s: min((-near(s, o), i) for o, i in right.items()) for s in asked}
+    assert got == {s: (i, round(-far, 9)) for s, (far, i) in best.items() if -far >= least}
+
+
+def test_texts_of_the_same_few_words_seldom_meet(spark):
+    """Each word is in a fiftieth of the books at least, but few books meet an offer."""
+    rng = random.Random(9)
+    made = sorted({tuple(sorted({"the", *(f"{part}{rng.randrange(50)}" for part in ("red", "lake", "ann", "lee"))})) for _ in range(4000)})
+    books = spark.createDataFrame([(list(s), f"B{i}") for i, s in enumerate(made[::2])], "words array<string>, id string")
+    asked = spark.createDataFrame([(list(s), i) for i, s in enumerate(made[1::2])], "words array<string>, no bigint")
+    counts = books.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    met = relevance.meeting_keys(asked, "no", counts, 0.7).join(relevance.meeting_keys(books, "id", counts, 0.7), "key")
+    assert met.count() < 2 * len(made)
+
+
 def test_close_terms_are_all_pairs_within_two_edits(spark):
     rng = random.Random(5)
     made = {"".join(rng.choices("ab\u00e9", k=rng.randint(1, 7))) for _ in range(120)}
