Search only base-store offers for empty searches (zero_result_searches)

Symptom: finding searches without a result took far more CPU than reading the offers, and sent all offer texts through a shuffle.
Evidence: every store's offers were searched for every term, 28 million matches on 0.09 GB, though only the base store decides whether a comparison is empty. Offers repeated in later crawls were searched again each time.
Fix: keep other stores' lines out at the scan, and search each different base-store text once. The pairs of terms and items are no longer grouped first, as only the terms are used.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1348 -> 287 s, shuffle 1.98 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.37 GB, longest task 98 -> 16 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 11082 -> 1302 s, shuffle 12.70 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 2.24 GB, longest task 213 -> 24 s, peak JVM execution memory of a task 271 -> 269 MB; with hot keys, at 1 GB of input CPU 1213 -> 319 s, shuffle 1.73 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.32 GB, longest task 107 -> 17 s, peak JVM execution memory of a task 269 -> 173 MB.

@@ -3,6 +3,7 @@ every logged request in one job instead of one run per request."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -175,18 +176,25 @@ def search_term_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons_for_terms(_searchable_offers(spark, data_dir), _logged_terms(spark, data_dir))
 
 
-def items_of_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(term, item_id) of the comparison of every logged term, and which stores
-    have a match: all that counting needs, so no prices and no feed order are kept.
+def items_of_terms(spark: SparkSession, data_dir: str, stores: Sequence[str] = STORES) -> DataFrame:
+    """(term, item_id) of the comparison of every logged term, and which of the
+    ``stores`` have a match: all that counting needs, so no prices and no feed order
+    are kept.  The base store must be among them, as it decides which items a
+    comparison lists; it is enough for who only asks for these.
 
     On rare occasions ``term`` is a part of an offer that nobody searched (see
     ``terms_in_texts``); joining counts with requests drops it, which spares a
     join of all pairs."""
-    texts = ok_offers(read_table(spark, data_dir, "offer_lines")).select("store", "item_id", offer_text().alias("text"))
+    lines = read_table(spark, data_dir, "offer_lines").where(F.col("store").isin(*stores))
+    texts = ok_offers(lines).select("store", "item_id", offer_text().alias("text"))
     terms = materialize(_logged_terms(spark, data_dir), "search_terms")
+    if set(stores) == {BASE_STORE}:
+        # Later crawls list many offers unchanged: each different text is searched once.
+        found = terms_in_texts(texts.select("item_id", "text").distinct(), "text", terms)
+        return found.select("term", "item_id", F.lit(True).alias(BASE_STORE)).distinct()
     # Rebalancing splits an item that has a large share of all offers.
     found = terms_in_texts(texts.hint("rebalance", "item_id"), "text", terms)
-    return found.groupBy("term", "item_id").agg(*[F.max(F.col("store") == s).alias(s) for s in STORES]).where(BASE_STORE)
+    return found.groupBy("term", "item_id").agg(*[F.max(F.col("store") == s).alias(s) for s in stores]).where(BASE_STORE)
 
 
 def answer_search_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -217,7 +225,7 @@ def answer_requests(requests: DataFrame, per_term: DataFrame) -> DataFrame:
 def zero_result_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged terms whose comparison is empty, with request counts and times."""
     reqs = term_requests(spark, data_dir).where(F.col("t") != "")
-    hits = items_of_terms(spark, data_dir).select(F.col("term").alias("t")).distinct()
+    hits = items_of_terms(spark, data_dir, [BASE_STORE]).select(F.col("term").alias("t")).distinct()
     return reqs.join(hits, "t", "left_anti").groupBy(F.col("t").alias("term")).agg(
         F.count(F.lit(1)).alias("n_requests"), F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at")
     )

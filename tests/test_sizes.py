@@ -62,6 +62,22 @@ def test_empty_searches_are_found_without_feed_order(spark, searched):
     assert [r["term"] for r in searches.zero_result_searches(spark, searched).collect()] == ["nothing"]
 
 
+def test_empty_searches_read_each_base_offer_once(spark):
+    asked = [(i, t, "term", dt.datetime(2026, 9, 2)) for i, t in enumerate(["B1", "B3", "B4", None, "B3", "+90", " "])]
+    again = DAY + dt.timedelta(days=1)
+    folder = data_folder(spark, search_requests=asked, offer_lines=[
+        *feed("amazon", [line("B1"), line("B1"), None, ""]), *feed("amazon", [line("B1"), line("B1", 90)], day=again),
+        *feed("walmart", [line("B1"), line("B3")]), *feed(None, [line("B4")])])
+    found = searches.zero_result_searches(spark, folder)
+    # What only another store offers, or a line of no known store, is not in a comparison.
+    assert sorted((r["term"], r["n_requests"]) for r in found.collect()) == [("B3", 2), ("B4", 1)]
+    assert "EqualTo(store,amazon)" in plan(found)
+    base = searches.items_of_terms(spark, folder, ["amazon"])
+    assert sorted(base.collect()) == sorted(searches.items_of_terms(spark, folder).select(*base.columns).collect())
+    searched_texts = plan(found).partition("ArrowEvalPython")[2]
+    assert "HashAggregate(keys=[item_id" in searched_texts
+
+
 def test_offers_of_hits_meet_them_in_one_join(spark, no_broadcasts):
     folder = data_folder(
         spark, books=[(b, "A Lantern", "Author", "u", WRITTEN) for b in ("B1", "B3")],
