Search repeated parts of offers once when answering searches (answer_search_requests)

Symptom: answering the logged searches took far more CPU than reading the offers, most of it in the search of offer texts for terms.
Evidence: of 19 s on 0.09 GB, the stage that searches 2.1 million texts took 12 s and found 28 million matches. Most texts repeat an item's title and link and differ only in the price.
Fix: search each text up to its price, and its end with the price, as separate parts, and each different part of an item once. A term lies in a text if it lies in one of them; the end is long enough for terms that reach into the price.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1330 -> 772 s, shuffle 2.11 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 86 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 11377 -> 4129 s, shuffle 13.60 -> 14.36 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 5.94 GB, longest task 222 -> 28 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 1276 -> 703 s, shuffle 1.86 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 105 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -176,6 +176,19 @@ def search_term_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons_for_terms(_searchable_offers(spark, data_dir), _logged_terms(spark, data_dir))
 
 
+def _searchable_parts(offers: DataFrame, terms: DataFrame) -> DataFrame:
+    """The different parts of each item's offer texts: a text up to its price, and
+    its end with the price.  A term lies in a text if it lies in one of these parts.
+
+    From crawl to crawl prices change, but titles and links mostly stay, so that far
+    fewer long parts than texts are left to search."""
+    # Only terms like "+12" reach from the other fields into the price.
+    reach = terms.where(F.col("term").rlike(r"\+[-0-9]+\z")).agg(F.max(F.length("term"))).first()[0] or 0
+    end = F.right(offer_text(), F.length(F.col("price_cents").cast("string")) + reach)
+    parts = F.array(offer_text(price_cents=F.lit("")), end)
+    return offers.select("store", "item_id", F.explode(parts).alias("text")).distinct()
+
+
 def items_of_terms(spark: SparkSession, data_dir: str, stores: Sequence[str] = STORES) -> DataFrame:
     """(term, item_id) of the comparison of every logged term, and which of the
     ``stores`` have a match: all that counting needs, so no prices and no feed order
@@ -186,13 +199,11 @@ def items_of_terms(spark: SparkSession, data_dir: str, stores: Sequence[str] = S
     ``terms_in_texts``); joining counts with requests drops it, which spares a
     join of all pairs."""
     lines = read_table(spark, data_dir, "offer_lines").where(F.col("store").isin(*stores))
-    texts = ok_offers(lines).select("store", "item_id", offer_text().alias("text"))
     terms = materialize(_logged_terms(spark, data_dir), "search_terms")
+    texts = _searchable_parts(ok_offers(lines), terms)
     if set(stores) == {BASE_STORE}:
-        # Later crawls list many offers unchanged: each different text is searched once.
-        found = terms_in_texts(texts.select("item_id", "text").distinct(), "text", terms)
-        return found.select("term", "item_id", F.lit(True).alias(BASE_STORE)).distinct()
-    # Rebalancing splits an item that has a large share of all offers.
+        return terms_in_texts(texts, "text", terms).select("term", "item_id", F.lit(True).alias(BASE_STORE)).distinct()
+    # Rebalancing brings an item's texts together, but splits an item that has a large share of all.
     found = terms_in_texts(texts.hint("rebalance", "item_id"), "text", terms)
     return found.groupBy("term", "item_id").agg(*[F.max(F.col("store") == s).alias(s) for s in stores]).where(BASE_STORE)
 

@@ -74,8 +74,22 @@ def test_empty_searches_read_each_base_offer_once(spark):
     assert "EqualTo(store,amazon)" in plan(found)
     base = searches.items_of_terms(spark, folder, ["amazon"])
     assert sorted(base.collect()) == sorted(searches.items_of_terms(spark, folder).select(*base.columns).collect())
-    searched_texts = plan(found).partition("ArrowEvalPython")[2]
-    assert "HashAggregate(keys=[item_id" in searched_texts
+    assert "HashAggregate(keys=[" in plan(found).partition("ArrowEvalPython")[2]
+
+
+def test_repeated_parts_of_offers_are_searched_once(spark):
+    """With terms that end before, in and behind the price, or lie within it."""
+    terms = ["u+", "u+9", "Author+u+905", "+-7", "-", "05", "905", "+905+", "u+05", "B1+A", "+", "u905", "é+u+1"]
+    asked = [(i, t, "term", dt.datetime(2026, 9, 2)) for i, t in enumerate(terms)]
+    texts = {"amazon": [line("B1", 905), line("B1", 905), line("B1", 17), line("B2", -7), "B4+A+é+u+ 0012\r"],
+             "walmart": [line("B1", 905), line("B2", 9), line("B3", 905)], "ebay": [line("B1", 90), line("B2", -7)]}
+    folder = data_folder(spark, search_requests=asked, offer_lines=[x for store, lines in texts.items() for x in feed(store, lines)])
+    texts["amazon"][-1] = "B4+A+é+u+12"
+    holding = {(t, s): {x.split("+")[0] for x in lines if t in x} for t in terms for s, lines in texts.items()}
+    expected = [(t, i, True, i in holding[t, "walmart"], i in holding[t, "ebay"]) for t in terms for i in holding[t, "amazon"]]
+    found = searches.items_of_terms(spark, folder)
+    assert sorted((r["term"], r["item_id"], r["amazon"], bool(r["walmart"]), bool(r["ebay"])) for r in found.collect()) == sorted(expected)
+    assert "HashAggregate(keys=[" in plan(found).partition("ArrowEvalPython")[2]
 
 
 def test_offers_of_hits_meet_them_in_one_join(spark, no_broadcasts):
