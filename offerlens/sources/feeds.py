Read store, crawl and path once per file block, not per line (ingest_feed_folder)

Symptom: loading raw feed folders took most of its time in the step that labels and writes the lines.
Evidence: that step took 48 task seconds of the load on 0.09 GB. For every line it decoded the file name again and matched it against several patterns, though all lines of a file share the result.
Fix: work out path, store and crawl date in the small table of file blocks that already joins the lines to number them.
Effect: at 1 GB of input CPU 1162 -> 903 s, shuffle 4.03 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 10.59 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5501 -> 3769 s, shuffle 24.19 -> 24.19 GB, spill 0.00 -> 0.00 GB, read 63.93 -> 63.93 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 252 -> 268 MB; with hot keys, at 1 GB of input CPU 1121 -> 781 s, shuffle 3.52 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 10.03 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -48,23 +48,23 @@ def read_feed_files(spark: SparkSession, root: str, any_line_end: bool = False)
     blocks = raw.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     # One row per file block: the running sum per file is over blocks, not lines.
     w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # Written first, so that their true size is known: few enough blocks go to every task, and no line is shuffled.
-    blocks = materialize(blocks.select(
-        "_file", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")), "file_blocks")
-    blocks = F.broadcast(blocks) if blocks.count() <= BLOCK_LIMIT else blocks
     # File names come URL-encoded and qualified; below the root they are compared by length, not by pattern.
     decoded = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
     scheme = r"^[A-Za-z0-9+.-]+:(//[^/]*)?"
     depth = len(re.sub(scheme, "", qualified(spark, root)).rstrip("/"))
     rel = F.substring(F.regexp_replace(decoded, scheme, ""), F.lit(depth + 2), F.length(decoded))
-    return raw.join(blocks, ["_file", "_block"]).withColumn("_day", F.regexp_extract(rel, CRAWL_FROM_PATH, 1)).select(
-        F.nullif(F.regexp_extract(rel, STORE_FROM_PATH, 1), F.lit("")).alias("store"),
-        rel.alias("path"),
-        (F.col("_id") - F.col("_first") + F.col("_before")).alias("line_no"),
-        "line",
-        F.when(F.col("_day") != "", F.to_date(F.col("_day"))).alias("crawl_date"),
-        "written_at",
-    )
+    day = F.regexp_extract("path", CRAWL_FROM_PATH, 1)
+    # What a path says is worked out here, once per block and not per line.
+    blocks = blocks.select(
+        "_file", "_block", (F.coalesce(F.sum("_n").over(w), F.lit(0)) - F.col("_first")).alias("_shift"), rel.alias("path")
+    ).select(
+        "*", F.nullif(F.regexp_extract("path", STORE_FROM_PATH, 1), F.lit("")).alias("store"),
+        F.when(day != "", F.to_date(day)).alias("crawl_date"))
+    # Written first, so that their true size is known: few enough blocks go to every task, and no line is shuffled.
+    blocks = materialize(blocks, "file_blocks")
+    blocks = F.broadcast(blocks) if blocks.count() <= BLOCK_LIMIT else blocks
+    return raw.join(blocks, ["_file", "_block"]).select(
+        "store", "path", (F.col("_id") + F.col("_shift")).alias("line_no"), "line", "crawl_date", "written_at")
 
 
 def exportable(c: Column) -> Column:

@@ -112,6 +112,19 @@ def test_numbering_feed_lines_shuffles_none(spark, no_broadcasts):
     assert sorted((r["line_no"], r["line"]) for r in lines.collect()) == [(0, "a"), (1, "b"), (2, "c")]
 
 
+def test_paths_are_read_once_per_file_block(spark):
+    root = tempfile.mkdtemp(prefix="offerlens-feeds-")
+    os.makedirs(f"{root}/dt=2026-09-04/a+b é.txt")
+    for name, text in (("dt=2026-09-04/a+b é.txt/part-00000", "a\nb\n"), ("notes", "c\n"), ("empty.csv", "")):
+        with open(f"{root}/{name}", "w") as f:
+            f.write(text)
+    lines = read_feed_files(spark, root)
+    assert "regexp" not in plan(lines) and "url_decode" not in plan(lines).lower()
+    path = "dt=2026-09-04/a+b é.txt/part-00000"
+    assert sorted((r["path"], r["line_no"], r["line"], r["store"], str(r["crawl_date"])) for r in lines.collect()) == [
+        (path, 0, "a", "a+b é", "2026-09-04"), (path, 1, "b", "a+b é", "2026-09-04"), ("notes", 0, "c", None, "None")]
+
+
 # Eight files that arrive one by one; the price of B1 changes with every crawl.
 CRAWLS = [feed("amazon", [line("B1", 100 + i), line(f"C{i}"), "cut short"], day=DAY + dt.timedelta(days=i),
                written=WRITTEN + dt.timedelta(days=i)) for i in range(8)]
